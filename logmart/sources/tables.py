@@ -62,3 +62,40 @@ def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "overwrite",
 
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None) -> DataFrame:
     return spark.read.jdbc(url=url, table=table, properties=properties or {})
+
+
+class Serving:
+    """Where published tables go: a JDBC database or a folder of Parquet tables.
+
+    ``Serving.jdbc(url, properties)`` publishes to a relational database (the
+    driver class must be on the classpath); ``Serving.folder(path)`` keeps
+    each serving table as a Parquet folder.
+    """
+
+    def __init__(self, url: str | None = None, folder: str | None = None,
+                 properties: dict[str, str] | None = None):
+        if (url is None) == (folder is None):
+            raise ValueError("give exactly one of a JDBC url or a folder")
+        self.url = url
+        self.root = folder.rstrip("/") if folder else None
+        self.properties = properties or {}
+
+    @classmethod
+    def jdbc(cls, url: str, properties: dict[str, str] | None = None) -> "Serving":
+        return cls(url=url, properties=properties)
+
+    @classmethod
+    def folder(cls, path: str) -> "Serving":
+        return cls(folder=path)
+
+    def write(self, df: DataFrame, table: str, mode: str = "overwrite") -> None:
+        """Replace (default) or append to one serving table."""
+        if self.url:
+            write_jdbc(df, self.url, table, mode, self.properties)
+        else:
+            df.write.mode(mode).parquet(f"{self.root}/{table}")
+
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        if self.url:
+            return read_jdbc(spark, self.url, table, self.properties)
+        return spark.read.parquet(f"{self.root}/{table}")
