@@ -468,6 +468,20 @@ SELECT CAST(CASE WHEN referer = '-' THEN 1 WHEN contains(referer, 'baidu') THEN
 FROM (SELECT DISTINCT referer FROM clean)
 """)
 
+STREAM_DETAIL_UPSERT = _with_chain("""
+SELECT file_name, line_no, ip, sessionid, time, request, status, referer, user_agent, district, source, year, month,
+    day FROM detail
+""")
+
+STREAM_HOURLY_PAGE_VIEWS = _with_chain("""
+SELECT date_trunc('hour', time) AS window_start, count(*) AS views FROM clean GROUP BY 1
+""")
+
+STREAM_TOPIC_VIEWS_HOURLY = _with_chain("""
+SELECT date_trunc('hour', f.time) AS window_start, e.label AS topic, count(*) AS views
+FROM fact f JOIN entries e ON e.dimension = 'topic' AND e.id = f.topic_id GROUP BY 1, 2
+""")
+
 # Query name -> statement.
 BY_QUERY = {
     "ingest_access_log": INGEST_ACCESS_LOG,
@@ -522,4 +536,9 @@ BY_QUERY = {
     "unclassified_requests": UNCLASSIFIED_REQUESTS,
     "redelivered_lines": REDELIVERED_LINES,
     "landing_batch_summary": LANDING_BATCH_SUMMARY,
+    "stream_ingest_access_log": INGEST_ACCESS_LOG,
+    "stream_detail_upsert": STREAM_DETAIL_UPSERT,
+    "stream_hourly_page_views": STREAM_HOURLY_PAGE_VIEWS,
+    "stream_topic_views_hourly": STREAM_TOPIC_VIEWS_HOURLY,
+    "stream_sessionize_visits": VISIT_METRICS,
 }
