@@ -17,13 +17,23 @@ from logmart.plans.layers import (
     PARSED_COLUMNS,
     Warehouse,
 )
-from logmart.session import work_folder
+from logmart.session import input_fingerprint, work_folder
 from logmart.sources.tables import export_csv, read_table, write_days, write_table
 
 
+INPUT_TABLES = ["access_log", "ip_ranges", "agent_dictionary", "topic_rules", "dim_lines"]
+
+
 def warehouse(spark: SparkSession, source: str, job: str) -> Warehouse:
-    """A Warehouse over ``source`` writing under this job's work folder."""
-    return Warehouse(spark, source, work_folder(spark, job, source))
+    """A Warehouse over ``source`` writing under this job's work folder.
+
+    Shared layers (parsed lines, clean hits, time dimension, IP segments) go
+    to a folder keyed by the fingerprint of the input files, so jobs over an
+    unchanged input read the layers instead of re-parsing the raw log.
+    """
+    fingerprint = input_fingerprint(spark, [f"{source.rstrip('/')}/{t}.parquet" for t in INPUT_TABLES])
+    shared = f"{work_folder(spark, 'layers', source)}/{fingerprint[:16]}"
+    return Warehouse(spark, source, work_folder(spark, job, source), shared=shared)
 
 
 def ingest(wh: Warehouse) -> DataFrame:

@@ -11,6 +11,8 @@ raw parse from running twice.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,6 +32,7 @@ from logmart.operators.parse import PARSED_FIELDS, add_hit_time, parse_lines, re
 from logmart.operators.visits import sessionize, visit_metrics
 from logmart.sources import landing, lookups
 from logmart.plans.sizing import broadcast_if_small
+from logmart.session import path_exists, read_marker, write_marker
 from logmart.sources.tables import read_table, write_table
 
 MAX_BROADCAST_ROWS = 5_000_000
@@ -62,10 +65,11 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, source: str, folder: str | None = None,
-                 landed: DataFrame | None = None):
+                 landed: DataFrame | None = None, shared: str | None = None):
         self.spark = spark
         self.source = source.rstrip("/")
         self.folder = folder.rstrip("/") if folder else None
+        self.shared = shared.rstrip("/") if shared else None
         self._landed = landed
         self._cache: dict[str, DataFrame] = {}
 
@@ -102,8 +106,9 @@ class Warehouse:
             lookups.read_lookup(self.spark, self.path("topic_rules"))))
 
     def range_buckets(self) -> DataFrame:
-        """Disjoint IP segments by /16 bucket, cached and size-checked for broadcast."""
-        return self._memo("range_buckets", lambda: self._small(segment_buckets(range_segments(self.ip_ranges()))))
+        """Disjoint IP segments by /16 bucket, stored, cached and size-checked for broadcast."""
+        return self._memo("range_buckets", lambda: self._small(
+            self._persist("range_buckets", segment_buckets(range_segments(self.ip_ranges())))))
 
     def agent_winners(self) -> DataFrame:
         """One dictionary entry per agent key, cached and size-checked for broadcast."""
@@ -198,6 +203,22 @@ class Warehouse:
         return broadcast_if_small(df.cache(), MAX_BROADCAST_ROWS)
 
     def _persist(self, name: str, plan: DataFrame) -> DataFrame:
+        """Write a layer and read it back.
+
+        With a ``shared`` folder (keyed by the input's fingerprint) a layer
+        already built from the same input is read instead of rebuilt; a new
+        layer is written to a fresh folder and only then named in a marker,
+        so readers never see a half-written layer.
+        """
+        if self.shared:
+            marker = f"{self.shared}/{name}.ready"
+            ready = read_marker(self.spark, marker)
+            if ready and path_exists(self.spark, ready):
+                return read_table(self.spark, ready, plan.schema)
+            path = f"{self.shared}/{name}-{uuid.uuid4().hex}"
+            write_table(plan, path)
+            write_marker(self.spark, marker, path)
+            return read_table(self.spark, path, plan.schema)
         if not self.folder:
             return plan
         path = self.out(name)

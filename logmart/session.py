@@ -53,3 +53,59 @@ def configure(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     return spark
+
+
+def _filesystem(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of every file under ``paths``: name, length and modification time.
+
+    Layers derived from an input are reused only while this digest is unchanged.
+    """
+    digest = hashlib.sha1()
+    for path in paths:
+        hadoop_path, fs = _filesystem(spark, path)
+        if not fs.exists(hadoop_path):
+            digest.update(f"{path}:missing".encode("utf-8"))
+            continue
+        files = fs.listFiles(hadoop_path, True)
+        entries = []
+        while files.hasNext():
+            status = files.next()
+            entries.append(f"{status.getPath().toString()}:{status.getLen()}:{status.getModificationTime()}")
+        for entry in sorted(entries):
+            digest.update(entry.encode("utf-8"))
+    return digest.hexdigest()
+
+
+def read_marker(spark: SparkSession, path: str) -> str | None:
+    """The text of a small marker file, or None when it does not exist."""
+    hadoop_path, fs = _filesystem(spark, path)
+    if not fs.exists(hadoop_path):
+        return None
+    stream = fs.open(hadoop_path)
+    try:
+        reader = spark.sparkContext._jvm.java.io.BufferedReader(
+            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        return reader.readLine()
+    finally:
+        stream.close()
+
+
+def write_marker(spark: SparkSession, path: str, text: str) -> None:
+    """Write a one-line marker file, replacing an earlier one."""
+    hadoop_path, fs = _filesystem(spark, path)
+    stream = fs.create(hadoop_path, True)
+    try:
+        stream.write(bytearray(text.encode("utf-8")))
+    finally:
+        stream.close()
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hadoop_path, fs = _filesystem(spark, path)
+    return bool(fs.exists(hadoop_path))
