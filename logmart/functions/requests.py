@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Static-asset extensions, in the order the original filter lists them.
+# Static-asset extensions.
 ASSET_EXTENSIONS = ["png", "jpg", "css", "js", "ico", "gif"]
 
 
@@ -24,8 +24,8 @@ def is_static_asset(path: Column, loose: bool = False) -> Column:
     one of the asset extensions; or ``/wp-`` and at least one more non-space
     character; or exactly ``/css/``.  The test is case-sensitive and a query
     string defeats the extension test.  ``loose=True`` lets any character
-    stand for the dot, which is how the original filter behaved (so
-    ``/tech/nodejs`` counts as a script).  A null path is never an asset.
+    stand for the dot, so ``/tech/nodejs`` counts as a script.  A null path
+    is never an asset.
     """
     dot = "." if loose else r"\."
     extensions = "|".join(ASSET_EXTENSIONS)

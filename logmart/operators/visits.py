@@ -84,7 +84,7 @@ def visit_metrics(sessionized: DataFrame, visitor: str = "sessionid", time: str
 
 
 def drop_last_visit(visits: DataFrame, visitor: str = "sessionid") -> DataFrame:
-    """The original visit-length rows: a visitor with k >= 2 visits loses visit k.
+    """Visit rows without the last visit: a visitor with k >= 2 visits loses visit k.
 
     Visits per visitor are bounded by the time span over the 31-minute gap,
     so the per-visitor window is small even for the busiest visitor.

@@ -363,7 +363,7 @@ SELECT sessionid, visit_no, start_time, end_time, step_length, duration_ms,
 FROM visits
 """)
 
-VISIT_LENGTHS_REFERENCE_MODE = _with_chain("""
+VISIT_LENGTHS_WITHOUT_LAST_VISIT = _with_chain("""
 SELECT sessionid, visit_no, step_length,
     CAST(duration_ms // 60000 AS VARCHAR) || 'm' || CAST((duration_ms % 60000) // 1000 AS VARCHAR) || 's'
         AS time_length
@@ -481,64 +481,3 @@ STREAM_TOPIC_VIEWS_HOURLY = _with_chain("""
 SELECT date_trunc('hour', f.time) AS window_start, e.label AS topic, count(*) AS views
 FROM fact f JOIN entries e ON e.dimension = 'topic' AND e.id = f.topic_id GROUP BY 1, 2
 """)
-
-# Query name -> statement.
-BY_QUERY = {
-    "ingest_access_log": INGEST_ACCESS_LOG,
-    "rejected_log_lines": REJECTED_LOG_LINES,
-    "enrich_access_detail": ENRICH_ACCESS_DETAIL,
-    "clean_access_detail": CLEAN_ACCESS_DETAIL,
-    "load_star_fact": LOAD_STAR_FACT,
-    "build_time_dimension": BUILD_TIME_DIMENSION,
-    "parse_ip_ranges": PARSE_IP_RANGES,
-    "parse_agent_dictionary": PARSE_AGENT_DICTIONARY,
-    "parse_topic_rules": PARSE_TOPIC_RULES,
-    "load_dimension_files": LOAD_DIMENSION_FILES,
-    "ip_to_number": IP_TO_NUMBER,
-    "geolocate_hits": GEOLOCATE_HITS,
-    "classify_devices": CLASSIFY_DEVICES,
-    "classify_topics": CLASSIFY_TOPICS,
-    "referer_sources": REFERER_SOURCES,
-    "views_by_device": VIEWS_BY_DEVICE,
-    "views_by_topic": VIEWS_BY_TOPIC,
-    "views_by_location": VIEWS_BY_LOCATION,
-    "views_by_source": VIEWS_BY_SOURCE,
-    "views_by_hour": VIEWS_BY_HOUR,
-    "top_topics": TOP_TOPICS,
-    "top_hours": TOP_HOURS,
-    "top_topics_daily": TOP_TOPICS_DAILY,
-    "count_hits": COUNT_HITS,
-    "count_by_dimension_outer": COUNT_BY_DIMENSION_OUTER,
-    "count_by_dimension": COUNT_BY_DIMENSION,
-    "distinct_referer_ids": DISTINCT_REFERER_IDS,
-    "daily_page_views": DAILY_PAGE_VIEWS,
-    "hourly_page_views": HOURLY_PAGE_VIEWS,
-    "daily_topic_views": DAILY_TOPIC_VIEWS,
-    "daily_unique_visitors": DAILY_UNIQUE_VISITORS,
-    "unique_visitors_by_topic": UNIQUE_VISITORS_BY_TOPIC,
-    "source_views_daily": SOURCE_VIEWS_DAILY,
-    "status_summary_daily": STATUS_SUMMARY_DAILY,
-    "top_error_paths": TOP_ERROR_PATHS,
-    "drop_static_assets": DROP_STATIC_ASSETS,
-    "views_by_topic_without_assets": VIEWS_BY_TOPIC_WITHOUT_ASSETS,
-    "sessionize_hits": SESSIONIZE_HITS,
-    "visit_metrics": VISIT_METRICS,
-    "visit_lengths_reference_mode": VISIT_LENGTHS_REFERENCE_MODE,
-    "visit_depth_histogram": VISIT_DEPTH_HISTOGRAM,
-    "daily_visit_summary": DAILY_VISIT_SUMMARY,
-    "bounce_rate_by_landing_topic": BOUNCE_RATE_BY_LANDING_TOPIC,
-    "topic_transitions": TOPIC_TRANSITIONS,
-    "late_lines": LATE_LINES,
-    "parse_yield_by_file": PARSE_YIELD_BY_FILE,
-    "lookup_coverage": LOOKUP_COVERAGE,
-    "unknown_agents": UNKNOWN_AGENTS,
-    "unmapped_ips": UNMAPPED_IPS,
-    "unclassified_requests": UNCLASSIFIED_REQUESTS,
-    "redelivered_lines": REDELIVERED_LINES,
-    "landing_batch_summary": LANDING_BATCH_SUMMARY,
-    "stream_ingest_access_log": INGEST_ACCESS_LOG,
-    "stream_detail_upsert": STREAM_DETAIL_UPSERT,
-    "stream_hourly_page_views": STREAM_HOURLY_PAGE_VIEWS,
-    "stream_topic_views_hourly": STREAM_TOPIC_VIEWS_HOURLY,
-    "stream_sessionize_visits": VISIT_METRICS,
-}

@@ -21,9 +21,9 @@ def visit_metrics(spark: SparkSession, source: str) -> DataFrame:
     return warehouse(spark, source, "visit_metrics").visits()
 
 
-def visit_lengths_reference_mode(spark: SparkSession, source: str) -> DataFrame:
-    """The original visit-length rows: each visitor's last visit dropped when it has several."""
-    visits = warehouse(spark, source, "visit_lengths_reference_mode").visits()
+def visit_lengths_without_last_visit(spark: SparkSession, source: str) -> DataFrame:
+    """Visit-length rows with each visitor's last visit dropped when it has several."""
+    visits = warehouse(spark, source, "visit_lengths_without_last_visit").visits()
     return drop_last_visit(visits).select("sessionid", "visit_no", "step_length", "time_length")
 
 
