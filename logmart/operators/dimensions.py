@@ -127,11 +127,14 @@ def extend_labels(existing: DataFrame, hits: DataFrame) -> DataFrame:
 
 
 def resolve_keys(clean: DataFrame, entries: DataFrame, time_dim: DataFrame,
-                 max_broadcast_rows: int = 5_000_000) -> DataFrame:
+                 max_broadcast_rows: int = 5_000_000, broadcast: bool | None = None) -> DataFrame:
     """Add location_id, device_id, topic_id and time_id by left joins on label.
 
     Dimensions must be validated first; each join then matches at most one
-    row, so the fact keeps exactly one row per clean hit.
+    row, so the fact keeps exactly one row per clean hit.  ``broadcast``
+    states that the label dimensions are known to be small (the caller
+    checked); otherwise each is size-checked here.  The time dimension is
+    left to the caller's own marking (one row per calendar hour).
     """
     out = clean
     for dimension, label_col, key in (
@@ -140,7 +143,12 @@ def resolve_keys(clean: DataFrame, entries: DataFrame, time_dim: DataFrame,
         ("topic", "topic", "topic_id"),
     ):
         dim = label_dimension(entries, dimension).select(F.col("id").alias(key), F.col("label").alias(f"_{key}_label"))
-        dim = broadcast_if_small(dim, max_broadcast_rows)
+        if broadcast is None:
+            dim = broadcast_if_small(dim, max_broadcast_rows)
+        elif broadcast:
+            dim = F.broadcast(dim)
         out = out.join(dim, out[label_col] == dim[f"_{key}_label"], "left").drop(f"_{key}_label")
-    times = broadcast_if_small(time_dim.select(F.col("id").alias("time_id"), *TIME_KEYS), max_broadcast_rows)
+    times = time_dim.select(F.col("id").alias("time_id"), *TIME_KEYS)
+    if broadcast is None:
+        times = broadcast_if_small(times, max_broadcast_rows)
     return out.join(times, TIME_KEYS, "left")

@@ -108,7 +108,7 @@ class Warehouse:
     def range_buckets(self) -> DataFrame:
         """Disjoint IP segments by /16 bucket, stored, cached and size-checked for broadcast."""
         return self._memo("range_buckets", lambda: self._small(
-            self._persist("range_buckets", segment_buckets(range_segments(self.ip_ranges())))))
+            self._persist("range_buckets", lambda: segment_buckets(range_segments(self.ip_ranges())))))
 
     def agent_winners(self) -> DataFrame:
         """One dictionary entry per agent key, cached and size-checked for broadcast."""
@@ -131,6 +131,13 @@ class Warehouse:
             return dims.validate_dimensions(entries) if validate else entries
         return self._memo(f"dimension_entries_{validate}", build)
 
+    def dimensions_broadcastable(self) -> bool:
+        """Whether the label dimensions are small enough to broadcast (checked once)."""
+        if "dimensions_broadcastable" not in self._cache:
+            rows = self.dimension_entries().limit(MAX_BROADCAST_ROWS + 1).count()
+            self._cache["dimensions_broadcastable"] = rows <= MAX_BROADCAST_ROWS
+        return self._cache["dimensions_broadcastable"]
+
     # -- layers ---------------------------------------------------------------
 
     def positions(self) -> DataFrame:
@@ -142,7 +149,7 @@ class Warehouse:
         Written once (the parsed layer with its outcome) so the layout regex
         runs once per line; later filters and projections read stored columns.
         """
-        return self._memo("lines", lambda: self._persist("lines", add_hit_time(parse_lines(self.positions()))))
+        return self._memo("lines", lambda: self._persist("lines", lambda: add_hit_time(parse_lines(self.positions()))))
 
     def parsed(self) -> DataFrame:
         return self.lines().where("layout_ok").select(*PARSED_COLUMNS)
@@ -161,7 +168,7 @@ class Warehouse:
 
     def clean(self) -> DataFrame:
         """Successful hits (status below 400) with device and site section."""
-        def build():
+        def plan():
             ok = self.detail().where(F.col("status").try_cast("int") < 400)
             with_device = classify_device_with(ok, self.agent_winners())
             rows = self.topic_rule_rows()
@@ -169,18 +176,18 @@ class Warehouse:
                 with_topic = classify_topic_by_join(with_device, self.topic_rules())
             else:
                 with_topic = classify_topic_with(with_device, rows)
-            plan = with_topic.select(*CLEAN_COLUMNS, *CLEAN_EXTRAS)
-            return self._persist("clean", plan)
-        return self._memo("clean", build)
+            return with_topic.select(*CLEAN_COLUMNS, *CLEAN_EXTRAS)
+        return self._memo("clean", lambda: self._persist("clean", plan))
 
     def time_dimension(self) -> DataFrame:
         return self._memo("time_dimension", lambda: self._small(
-            self._persist("time_dimension", dims.time_dimension(self.clean()))))
+            self._persist("time_dimension", lambda: dims.time_dimension(self.clean()))))
 
     def fact(self) -> DataFrame:
         """One row per clean hit with integer keys; also ``date`` and ``path`` for reports."""
         def build():
-            keyed = dims.resolve_keys(self.clean(), self.dimension_entries(), self.time_dimension())
+            keyed = dims.resolve_keys(self.clean(), self.dimension_entries(), self.time_dimension(),
+                                      broadcast=self.dimensions_broadcastable())
             return keyed.select(
                 *FACT_COLUMNS[:8],
                 referer_source_id(F.col("referer")).alias("source_id"),
@@ -202,7 +209,7 @@ class Warehouse:
         """Cache a lookup-sized table and mark it for broadcast if its size allows."""
         return broadcast_if_small(df.cache(), MAX_BROADCAST_ROWS)
 
-    def _persist(self, name: str, plan: DataFrame) -> DataFrame:
+    def _persist(self, name: str, build) -> DataFrame:
         """Write a layer and read it back.
 
         With a ``shared`` folder (keyed by the input's fingerprint) a layer
@@ -213,12 +220,14 @@ class Warehouse:
         if self.shared:
             marker = f"{self.shared}/{name}.ready"
             ready = read_marker(self.spark, marker)
-            if ready and path_exists(self.spark, ready):
-                return read_table(self.spark, ready, plan.schema)
+            if ready and path_exists(self.spark, f"{ready}/_SUCCESS"):
+                return self.spark.read.parquet(ready)
+            plan = build()
             path = f"{self.shared}/{name}-{uuid.uuid4().hex}"
             write_table(plan, path)
             write_marker(self.spark, marker, path)
             return read_table(self.spark, path, plan.schema)
+        plan = build()
         if not self.folder:
             return plan
         path = self.out(name)

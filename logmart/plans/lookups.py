@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 from logmart.functions.network import ipv4_to_number
 from logmart.functions.referers import referer_source_id, referer_source_label
 from logmart.operators.dimensions import dimension_conflicts
-from logmart.operators.enrich import classify_device, classify_topic, geolocate
+from logmart.operators.enrich import (
+    classify_device_with,
+    classify_topic_by_join,
+    classify_topic_with,
+    locate_in_segments,
+)
 from logmart.plans.jobs import warehouse
 from logmart.plans.layers import Warehouse
 from logmart.sources import lookups
@@ -51,7 +56,7 @@ def geolocate_hits(spark: SparkSession, source: str) -> DataFrame:
     """Every distinct client IP with its district, whether a range matched, and hits."""
     wh = warehouse(spark, source, "geolocate_hits")
     per_ip = wh.parsed().groupBy("ip").agg(F.count(F.lit(1)).alias("hits"))
-    located = geolocate(per_ip, wh.ip_ranges())
+    located = locate_in_segments(per_ip, wh.range_buckets())
     return located.select("ip", "district", F.col("district_matched").alias("matched"), "hits")
 
 
@@ -59,7 +64,7 @@ def classify_devices(spark: SparkSession, source: str) -> DataFrame:
     """Every distinct user agent with its device class (or itself), match flag and hits."""
     wh = warehouse(spark, source, "classify_devices")
     per_agent = wh.parsed().groupBy("user_agent").agg(F.count(F.lit(1)).alias("hits"))
-    classified = classify_device(per_agent, wh.agent_dictionary())
+    classified = classify_device_with(per_agent, wh.agent_winners())
     return classified.select("user_agent", "device", F.col("device_matched").alias("matched"), "hits")
 
 
@@ -67,7 +72,11 @@ def classify_topics(spark: SparkSession, source: str) -> DataFrame:
     """Every distinct request line with its path, site section (or itself), match flag and hits."""
     wh = warehouse(spark, source, "classify_topics")
     per_request = wh.parsed().groupBy("request").agg(F.count(F.lit(1)).alias("hits"))
-    classified = classify_topic(per_request, wh.topic_rules())
+    rows = wh.topic_rule_rows()
+    if rows is None:
+        classified = classify_topic_by_join(per_request, wh.topic_rules())
+    else:
+        classified = classify_topic_with(per_request, rows)
     return classified.select("request", "path", "topic", F.col("topic_matched").alias("matched"), "hits")
 
 
