@@ -92,7 +92,7 @@ class IncrementalFact:
         new_rows.write.mode("overwrite").parquet(staged)
         added = read_table(self.spark, staged, FACT_SCHEMA)
         count = added.count()
-        added.repartition(*DAY_PARTITIONS).write.mode("append").partitionBy(*DAY_PARTITIONS).parquet(
+        added.hint("rebalance", *DAY_PARTITIONS).write.mode("append").partitionBy(*DAY_PARTITIONS).parquet(
             f"{self.folder}/fact")
         self.spark.createDataFrame([(up_to_batch, 1)], PROGRESS_SCHEMA).write.mode("append").parquet(
             f"{self.folder}/progress")

@@ -46,3 +46,24 @@ def distinct_positions(landed: DataFrame) -> DataFrame:
             F.col("first.received_at").alias("received_at"),
         )
     )
+
+
+def read_log_files(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
+    """Land raw log files as rows: one row per line with its file and 1-based line number.
+
+    Each file is read whole (log files are cut per server and hour, so a file
+    is a natural unit of work) and split into lines; ``received_at`` is the
+    landing time and ``batch_id`` names this delivery.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.input_file_name().alias("file_name"), F.col("value"))
+    # A final line break ends the last line; it does not start another one.
+    body = F.regexp_replace(F.col("value"), r"\r?\n\z", "")
+    lines = files.select("file_name", F.posexplode(F.split(body, "\r?\n", -1)).alias("pos", "line"))
+    return lines.select(
+        F.lit(batch_id).cast("bigint").alias("batch_id"),
+        "file_name",
+        (F.col("pos") + 1).cast("bigint").alias("line_no"),
+        F.current_timestamp().alias("received_at"),
+        "line",
+    )

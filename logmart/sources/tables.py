@@ -21,10 +21,12 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 def write_days(df: DataFrame, path: str, partitions: list[str] = DAY_PARTITIONS) -> None:
     """Replace only the day partitions present in ``df``.
 
-    Rows are clustered by day before the write so each task writes few files.
+    Rows are rebalanced by day before the write: adaptive execution groups a
+    day's rows into few tasks but splits a large day into advisory-sized
+    pieces, so a busy day never lands in one task and days get few files.
     """
     (
-        df.repartition(*partitions)
+        df.hint("rebalance", *partitions)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partitions)
