@@ -30,3 +30,29 @@ def test_pagerank_matches_power_iteration(spark):
         p = 0.15 / n + 0.85 * (p @ trans + p[out == 0].sum() / n)
     assert max(abs(got[x] - p[idx[x]]) for x in nodes) < 1e-12
     assert abs(sum(got.values()) - 1) < 1e-12
+
+
+def test_components_match_union_find_on_input(spark, small):
+    from logmart.plans import graphs
+    from logmart.plans.layers import Warehouse
+
+    edges = {(r.sessionid, r.ip) for r in Warehouse(spark, small).clean().where("sessionid != '-'")
+             .select("sessionid", "ip").collect()}
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for s, ip in edges:
+        a, b = find(("s", s)), find(("i", ip))
+        if a != b:
+            parent[a] = b
+    members = {}
+    for s, _ in edges:
+        members.setdefault(find(("s", s)), set()).add(s)
+    expected = {m: (min(group), len(group)) for group in members.values() for m in group}
+    got = {r.sessionid: (r.group_id, r.group_size) for r in graphs.visitor_identity_groups(spark, small).collect()}
+    assert got == expected
