@@ -16,6 +16,7 @@ from pyspark.sql import SparkSession
 
 from logmart.plans import estimates, graphs, jobs, lookups, models, pageviews, publish, quality, visits
 from logmart.plans.layers import Warehouse
+from logmart.session import configure
 from logmart.sources.landing import read_log_files
 from logmart.sources.tables import Serving
 
@@ -47,7 +48,7 @@ def main(argv: list[str] | None = None) -> None:
     land.add_argument("--out", required=True)
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"logmart-{args.command}").getOrCreate()
+    spark = configure(SparkSession.builder.appName(f"logmart-{args.command}").getOrCreate())
     if args.command == "refresh":
         serving = Serving.jdbc(args.jdbc_url) if args.jdbc_url else Serving.folder(f"{args.folder}/serving")
         publish.refresh(Warehouse(spark, args.source, args.folder), serving).show(100, truncate=False)

@@ -15,7 +15,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from logmart.functions.referers import referer_source_id, referer_source_label
 from logmart.operators import dimensions as dims

@@ -109,3 +109,23 @@ def write_marker(spark: SparkSession, path: str, text: str) -> None:
 def path_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path, fs = _filesystem(spark, path)
     return bool(fs.exists(hadoop_path))
+
+
+def cluster_settings(input_bytes: int, executor_cores: int = 8, partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Session settings sized for an input of ``input_bytes``.
+
+    Shuffle partitions are sized so each holds about ``partition_bytes`` of
+    the raw input (adaptive execution coalesces small ones and splits skewed
+    ones); scan splits stay at 128 MiB so a task's input fits in memory.
+    """
+    shuffle = max(executor_cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.files.maxPartitionBytes": str(128 << 20),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }

@@ -1,6 +1,5 @@
 """Parsing and quarantine of raw lines (made-up lines shaped like real ones)."""
 
-from pyspark.sql import functions as F
 
 from logmart.operators.parse import add_hit_time, parse_lines, rejected
 
