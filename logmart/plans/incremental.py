@@ -2,12 +2,9 @@
 
 Progress is a small table holding the last committed batch.  Each step takes
 the next range of batches, keeps the first landed copy of each position,
-drops positions the fact already holds (an anti-join restricted to the days
-the new lines fall on), extends the time dimension without renumbering, and
-appends the new fact rows, which touches only their day partitions.  The
-progress record is written after the fact, so a stop at any point is
-repaired by the next run: a step that was appended but not recorded finds
-its positions already loaded and adds nothing.
+drops positions consumed by earlier steps (an anti-join that reads only the
+file days of the step), extends the time dimension without renumbering, and
+writes the new fact rows into their day partitions.
 """
 
 from __future__ import annotations
@@ -18,27 +15,51 @@ from pyspark.sql import types as T
 
 from logmart.functions.referers import referer_source_id
 from logmart.operators import dimensions as dims
-from logmart.session import work_folder
+from logmart.session import path_exists, work_folder
 from logmart.plans.layers import FACT_COLUMNS, Warehouse
 from logmart.sources.tables import DAY_PARTITIONS, read_table
 
 PROGRESS_SCHEMA = T.StructType([T.StructField("last_batch", T.LongType()), T.StructField("steps", T.LongType())])
-FACT_SCHEMA = T.StructType([
+FACT_FIELDS = [
     T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
     T.StructField("ip", T.StringType()), T.StructField("sessionid", T.StringType()),
     T.StructField("time", T.TimestampType()), T.StructField("location_id", T.IntegerType()),
     T.StructField("device_id", T.IntegerType()), T.StructField("topic_id", T.IntegerType()),
     T.StructField("source_id", T.IntegerType()), T.StructField("time_id", T.IntegerType()),
     T.StructField("year", T.StringType()), T.StructField("month", T.StringType()), T.StructField("day", T.StringType()),
-])
+]
+STEP = T.StructField("step", T.LongType())
+FACT_SCHEMA = T.StructType(FACT_FIELDS + [STEP])
 TIME_SCHEMA = T.StructType([
     T.StructField("id", T.IntegerType()), T.StructField("year", T.StringType()), T.StructField("month", T.StringType()),
-    T.StructField("day", T.StringType()), T.StructField("hour", T.IntegerType()),
+    T.StructField("day", T.StringType()), T.StructField("hour", T.IntegerType()), STEP,
+])
+SEEN_SCHEMA = T.StructType([
+    T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
+    T.StructField("file_day", T.StringType()), STEP,
 ])
 
 
+def file_day(file_name) -> F.Column:
+    """The yyyyMMdd of an ``access-yyyyMMddHH.log`` file name (``none`` when absent).
+
+    Every copy of a line position shares its file name, so positions are
+    partitioned by this day and a new step only reads the days it touches.
+    """
+    day = F.regexp_extract(file_name, r"access-([0-9]{8})[0-9]{2}\.log$", 1)
+    return F.when(day != "", day).otherwise(F.lit("none"))
+
+
 class IncrementalFact:
-    """Resumable fact load over ``source`` with its state in ``folder``."""
+    """Resumable fact load over ``source`` with its state in ``folder``.
+
+    Every step is named by the last batch it covers and writes only its own
+    partitions (``step=<batch>``) of three tables: the fact (by day), the
+    positions it consumed (by file day) and the time-dimension hours it added.
+    A step that stopped half-way is rerun with the same boundaries and
+    overwrites exactly what it wrote, so nothing is lost or counted twice;
+    the progress record is appended last.
+    """
 
     def __init__(self, spark: SparkSession, source: str, folder: str):
         self.spark = spark
@@ -46,9 +67,7 @@ class IncrementalFact:
         self.folder = folder.rstrip("/")
 
     def _exists(self, name: str) -> bool:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}")
-        fs = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        return fs.exists(path)
+        return path_exists(self.spark, f"{self.folder}/{name}")
 
     def last_committed(self) -> int | None:
         """The last batch whose lines are in the fact, or None before the first commit."""
@@ -57,11 +76,26 @@ class IncrementalFact:
         row = read_table(self.spark, f"{self.folder}/progress", PROGRESS_SCHEMA).agg(F.max("last_batch")).first()
         return row[0]
 
+    def _table(self, name: str, schema: T.StructType, before: int | None = None) -> DataFrame | None:
+        if not self._exists(name):
+            return None
+        df = read_table(self.spark, f"{self.folder}/{name}", schema)
+        committed = self.last_committed()
+        df = df.where(F.col("step") <= F.lit(committed if committed is not None else -1))
+        return df if before is None else df.where(F.col("step") < F.lit(before))
+
     def fact(self) -> DataFrame:
-        return read_table(self.spark, f"{self.folder}/fact", FACT_SCHEMA)
+        """The loaded fact: every committed step's rows."""
+        table = self._table("fact", FACT_SCHEMA)
+        if table is None:
+            return self.spark.createDataFrame([], T.StructType(FACT_FIELDS))
+        return table.select(*FACT_COLUMNS)
 
     def time_dimension(self) -> DataFrame:
-        return read_table(self.spark, f"{self.folder}/time_dimension", TIME_SCHEMA)
+        table = self._table("time_dimension", TIME_SCHEMA)
+        if table is None:
+            return self.spark.createDataFrame([], TIME_SCHEMA).drop("step")
+        return table.drop("step")
 
     def pending_batches(self) -> DataFrame:
         """Distinct batch ids after the last committed one, ascending."""
@@ -72,46 +106,52 @@ class IncrementalFact:
             ids = ids.where(F.col("batch_id") > F.lit(last))
         return ids.orderBy("batch_id")
 
-    def step(self, up_to_batch: int) -> int:
-        """Load every batch after the last committed one up to ``up_to_batch``; returns new fact rows."""
+    def step(self, up_to_batch: int) -> None:
+        """Load every batch after the last committed one up to ``up_to_batch``."""
         last = self.last_committed()
         landed = Warehouse(self.spark, self.source).landed().where(F.col("batch_id") <= F.lit(up_to_batch))
         if last is not None:
             landed = landed.where(F.col("batch_id") > F.lit(last))
         step_folder = f"{self.folder}/steps/{up_to_batch}"
         wh = Warehouse(self.spark, self.source, step_folder, landed=landed)
-        clean = wh.clean()
-        if self._exists("fact"):
-            loaded = self.fact().select("file_name", "line_no")
-            clean = clean.join(loaded, ["file_name", "line_no"], "left_anti")
-        times = self._extend_time_dimension(clean)
+        here = wh.lines().select("file_name", "line_no", file_day(F.col("file_name")).alias("file_day"))
+        # Calendar days of the files in this step: a short list that prunes the position table.
+        days = [r[0] for r in here.select("file_day").distinct().collect()]
+        earlier = self._table("seen", SEEN_SCHEMA, before=up_to_batch)
+        fresh = here
+        if earlier is not None:
+            fresh = here.join(earlier.where(F.col("file_day").isin(days)).select("file_name", "line_no"),
+                              ["file_name", "line_no"], "left_anti")
+        clean = wh.clean().join(fresh.select("file_name", "line_no"), ["file_name", "line_no"], "left_semi")
+        times = self._extend_time_dimension(clean, up_to_batch)
         keyed = dims.resolve_keys(clean, wh.dimension_entries(), times)
         new_rows = keyed.select(
-            *FACT_COLUMNS[:8], referer_source_id(F.col("referer")).alias("source_id"), *FACT_COLUMNS[9:])
-        staged = f"{step_folder}/new_fact"
-        new_rows.write.mode("overwrite").parquet(staged)
-        added = read_table(self.spark, staged, FACT_SCHEMA)
-        count = added.count()
-        added.hint("rebalance", *DAY_PARTITIONS).write.mode("append").partitionBy(*DAY_PARTITIONS).parquet(
-            f"{self.folder}/fact")
+            *FACT_COLUMNS[:8], referer_source_id(F.col("referer")).alias("source_id"), *FACT_COLUMNS[9:],
+            F.lit(up_to_batch).cast("bigint").alias("step"))
+        (new_rows.hint("rebalance", *DAY_PARTITIONS).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(*DAY_PARTITIONS, "step")
+         .parquet(f"{self.folder}/fact"))
+        (fresh.withColumn("step", F.lit(up_to_batch).cast("bigint")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("file_day", "step")
+         .parquet(f"{self.folder}/seen"))
         self.spark.createDataFrame([(up_to_batch, 1)], PROGRESS_SCHEMA).write.mode("append").parquet(
             f"{self.folder}/progress")
-        return count
 
-    def _extend_time_dimension(self, clean: DataFrame) -> DataFrame:
+    def _extend_time_dimension(self, clean: DataFrame, step: int) -> DataFrame:
         """Add hours not yet in the time dimension with ids after the current maximum."""
         hours = clean.select(*dims.TIME_KEYS).distinct()
-        if self._exists("time_dimension"):
-            current = self.time_dimension()
+        current = self._table("time_dimension", TIME_SCHEMA, before=step)
+        top = 0
+        new = hours
+        if current is not None:
             new = hours.join(current.select(*dims.TIME_KEYS), dims.TIME_KEYS, "left_anti")
             top = current.agg(F.max("id")).first()[0] or 0
-        else:
-            current = None
-            new = hours
-            top = 0
-        numbered = dims.time_dimension(new).select((F.col("id") + F.lit(top)).cast("int").alias("id"), *dims.TIME_KEYS)
-        numbered.write.mode("append").parquet(f"{self.folder}/time_dimension")
-        return self.time_dimension()
+        numbered = dims.time_dimension(new).select(
+            (F.col("id") + F.lit(top)).cast("int").alias("id"), *dims.TIME_KEYS, F.lit(step).cast("bigint").alias("step"))
+        (numbered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("step")
+         .parquet(f"{self.folder}/time_dimension"))
+        everything = read_table(self.spark, f"{self.folder}/time_dimension", TIME_SCHEMA)
+        return everything.where(F.col("step") <= F.lit(step)).drop("step")
 
     def next_step_end(self, batches_per_step: int) -> int | None:
         """The batch id that closes the next step, or None when nothing is pending."""
