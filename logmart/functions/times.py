@@ -40,3 +40,13 @@ def hour_text_parts(time_raw: Column) -> dict[str, Column]:
         "day": F.substring(time_raw, 9, 2),
         "hour": F.substring(time_raw, 12, 2).cast("int"),
     }
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
+
+
+def utc_hour_start(ts: Column) -> Column:
+    """The first instant of a timestamp's UTC hour, whatever the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / F.lit(3600)) * F.lit(3600))

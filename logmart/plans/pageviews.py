@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logmart.functions.times import utc_date
 from logmart.functions.referers import referer_source_id, referer_source_label
 from logmart.functions.requests import is_static_asset
 from logmart.operators import reports
@@ -108,7 +109,7 @@ def daily_page_views(spark: SparkSession, source: str) -> DataFrame:
     """Per date with a clean hit: views and visits started that date."""
     wh = warehouse(spark, source, "daily_page_views")
     views = wh.clean().groupBy("date").agg(F.count(F.lit(1)).alias("views"))
-    started = wh.visits().groupBy(F.to_date("start_time").alias("date")).agg(
+    started = wh.visits().groupBy(utc_date(F.col("start_time")).alias("date")).agg(
         F.count(F.lit(1)).alias("visits_started"))
     return views.join(started, "date", "left").select(
         "date", "views", F.coalesce("visits_started", F.lit(0)).cast("bigint").alias("visits_started"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logmart.functions.times import utc_date
 from logmart.operators.visits import consecutive_pairs, drop_last_visit, sessionize
 from logmart.plans.jobs import warehouse
 from logmart.plans.layers import Warehouse
@@ -36,7 +37,7 @@ def visit_depth_histogram(spark: SparkSession, source: str) -> DataFrame:
 def daily_visit_summary(spark: SparkSession, source: str) -> DataFrame:
     """Per start date: visits, hits, mean depth and duration, single-hit visits."""
     visits = warehouse(spark, source, "daily_visit_summary").visits()
-    return visits.groupBy(F.to_date("start_time").alias("date")).agg(
+    return visits.groupBy(utc_date(F.col("start_time")).alias("date")).agg(
         F.count(F.lit(1)).alias("visits"),
         F.sum("step_length").cast("bigint").alias("hits"),
         F.avg("step_length").alias("avg_steps"),
