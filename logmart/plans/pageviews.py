@@ -14,7 +14,8 @@ from logmart.functions.referers import referer_source_id, referer_source_label
 from logmart.functions.requests import is_static_asset
 from logmart.operators import reports
 from logmart.plans.jobs import warehouse
-from logmart.plans.layers import Warehouse
+from logmart.plans.sizing import broadcast_if_small
+from logmart.plans.layers import MAX_BROADCAST_ROWS, Warehouse
 
 
 def _views(wh: Warehouse, dimension: str) -> DataFrame:
@@ -149,8 +150,8 @@ def _visitors_by_topic(wh: Warehouse, exact: bool) -> DataFrame:
     pairs = fact.where(F.col("topic_id").isNotNull()).select("topic_id", known.alias("v"))
     if exact:
         per_key = pairs.distinct().groupBy("topic_id").agg(F.count("v").alias("_v"))
-        return per_key.join(F.broadcast(dim), "topic_id").groupBy("topic").agg(F.sum("_v").cast("bigint").alias("_v"))
-    per_topic = pairs.join(F.broadcast(dim), "topic_id")
+        return per_key.join(dim, "topic_id").groupBy("topic").agg(F.sum("_v").cast("bigint").alias("_v"))
+    per_topic = pairs.join(broadcast_if_small(dim, MAX_BROADCAST_ROWS), "topic_id")
     return per_topic.groupBy("topic").agg(F.approx_count_distinct("v", 0.01).cast("double").alias("_v"))
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from logmart.functions.times import utc_date
 from logmart.operators.visits import consecutive_pairs, drop_last_visit, sessionize
 from logmart.plans.jobs import warehouse
-from logmart.plans.layers import Warehouse
+from logmart.plans.sizing import broadcast_if_small
+from logmart.plans.layers import MAX_BROADCAST_ROWS, Warehouse
 
 
 def sessionize_hits(spark: SparkSession, source: str) -> DataFrame:
@@ -96,7 +97,7 @@ def visit_metrics_by_dimension(spark: SparkSession, source: str) -> DataFrame:
     out = None
     for dim, key in keys.items():
         labels = entries.where(F.col("dimension") == dim).select(F.col("id").alias(key), F.col("label"))
-        part = per_visit.join(F.broadcast(labels), key).groupBy("label").agg(
+        part = per_visit.join(broadcast_if_small(labels, MAX_BROADCAST_ROWS), key).groupBy("label").agg(
             F.count(F.lit(1)).alias("visits"),
             F.avg("step_length").alias("avg_steps"),
             F.avg("duration_ms").alias("avg_duration_ms"),

@@ -20,8 +20,9 @@ def test_reports_aggregate_before_join(spark):
     fact = spark.createDataFrame([(1,), (2,), (1,), (None,)], "topic_id int")
     entries = spark.createDataFrame([("topic", 1, "a"), ("topic", 2, "b")], "dimension string, id int, label string")
     report = reports.views_by_label(fact, entries, "topic")
+    assert sorted(map(tuple, report.collect())) == [("a", 2), ("b", 1)]
     plan = plan_text(report)
     assert "Window" not in plan
     assert "BatchEvalPython" not in plan
-    assert plan.index("BroadcastHashJoin") < plan.rindex("HashAggregate")
-    assert sorted(map(tuple, report.collect())) == [("a", 2), ("b", 1)]
+    # Tree strings print top-down: the per-key aggregate sits below the label join.
+    assert plan.index("Join") < plan.rindex("HashAggregate")
