@@ -169,7 +169,7 @@ class IncrementalFact:
         return steps
 
 
-def resume_fact_load(spark: SparkSession, source: str, steps: int = 4) -> DataFrame:
+def resume_fact_load(spark: SparkSession, source: str, steps: int = 2) -> DataFrame:
     """Load the fact in batch order over several resumable steps; returns the final fact.
 
     The run stops after the first step and resumes from the recorded progress,
