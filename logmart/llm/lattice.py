@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logmart.llm.near import in_blocks, linked_parts
+from logmart.llm.near import group_starts, in_blocks, linked_parts
 from logmart.llm.shingles import mixed
 from logmart.llm.tables import stored, whole_groups
 
@@ -104,28 +104,22 @@ def _hashed(rule: NearVectors) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
     return work
 
 
-def _confirmed(vectors: DataFrame, rule: NearVectors) -> Callable[[DataFrame], DataFrame]:
-    """Keep the pairs whose cosine in double precision reaches the threshold."""
+@dataclass(frozen=True)
+class Cosine:
+    """Compares vectors by their cosine in double precision; vectors of different lengths are not linked."""
 
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            linked = np.zeros(batch.num_rows, dtype=bool)
-            other = batch["v"]
-            for at, units in _rows(batch["u"]):
-                same = np.array([len(other[int(i)]) == units.shape[1] for i in at])
-                if same.any():
-                    (_, others), = _rows(other.take(pa.array(at[same])))
-                    linked[at[same]] = (units[same] * others).sum(axis=1) >= rule.cosine
-            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(linked))
+    rule: NearVectors
 
-    def confirm(pairs: DataFrame) -> DataFrame:
-        return pairs.join(vectors.select(F.col("node").alias("a"), F.col("embedding").alias("u")), "a").join(
-            vectors.select(F.col("node").alias("b"), F.col("embedding").alias("v")), "b").select(
-            "a", "b", "u", "v").mapInArrow(check, "a long, b long")
+    def prepared(self, items: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        lengths = np.array([len(v) for v in items], dtype=np.int64)
+        units = np.zeros((len(items), int(lengths.max(initial=0))))
+        for at, rows in _rows(items) if len(items) else ():
+            units[at, :rows.shape[1]] = rows
+        return lengths, units
 
-    return confirm
+    def linked(self, prepared: tuple[np.ndarray, np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        lengths, units = prepared
+        return (lengths[left] == lengths[right]) & ((units[left] * units[right]).sum(axis=1) >= self.rule.cosine)
 
 
 def _counted(rule: NearVectors) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -133,18 +127,18 @@ def _counted(rule: NearVectors) -> Callable[[Iterator[pa.RecordBatch]], Iterator
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, ["component", "low", "high"]):
-            keys = np.stack([table[k].to_numpy() for k in ("component", "low", "high")])
-            starts = np.concatenate([[0], np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1])
+            low, high = table["low"].to_numpy(), table["high"].to_numpy()
+            starts = group_starts(table, ["component", "low", "high"])
             own, copies, node = (table[k].to_numpy() for k in ("own", "copies", "node"))
             vectors = table["embedding"].combine_chunks()
             total = np.zeros(len(node), dtype=np.int64)
             for start, end in zip(starts, np.append(starts[1:], len(node))):
                 for at, units in _rows(vectors.slice(start, end - start)):
                     at = at + start
-                    first = own[at] == keys[1, start]
-                    second = first if keys[1, start] == keys[2, start] else ~first
+                    first = own[at] == low[start]
+                    second = first if low[start] == high[start] else ~first
                     linked = units[first] @ units[second].T >= rule.cosine
-                    if keys[1, start] == keys[2, start]:
+                    if low[start] == high[start]:
                         np.fill_diagonal(linked, False)
                         total[at] = linked @ copies[at]
                     else:
@@ -173,7 +167,7 @@ def near_duplicate_vectors(vectors: DataFrame, rule: NearVectors = NearVectors()
     hashed = stored(classes.select("node", "embedding").mapInArrow(
         _hashed(rule), "node long, cells array<long>, bits binary"), "vector_cells")
     parts = stored(linked_parts(hashed.select(F.explode("cells").alias("bucket"), "node"), hashed.select("node", "bits"),
-                                rule.most_bits_apart(), _confirmed(classes, rule)), "vector_parts")
+                                rule.most_bits_apart(), lambda nodes: classes.join(nodes, "node").select("node", "embedding"), Cosine(rule)), "vector_parts")
     sizes = parts.groupBy("component").agg(F.count("*").alias("size"))
     members = in_blocks(parts.join(sizes, "component").join(classes, "node"), "component", "size", "node")
     keys = ["component", "low", "high"]

@@ -93,26 +93,19 @@ def _sketch(rule: NearText) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
     return work
 
 
-def _confirmed(docs: DataFrame, rule: NearText) -> Callable[[DataFrame], DataFrame]:
-    """Keep the pairs whose full shingle sets overlap enough."""
+@dataclass(frozen=True)
+class SetOverlap:
+    """Compares texts by their full shingle sets."""
 
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            linked = []
-            for start, texts in text_chunks(batch["text_a"]):
-                others = batch["text_b"].slice(start, len(texts)).cast(pa.binary()).to_pylist()
-                for x, y in zip(shingle_sets(texts, rule.words), shingle_sets(others, rule.words)):
-                    both = len(np.intersect1d(x, y, assume_unique=True))
-                    linked.append(100 * both >= rule.percent * (len(x) + len(y) - both))
-            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(linked, pa.bool_()))
+    rule: NearText
 
-    def confirm(pairs: DataFrame) -> DataFrame:
-        nodes = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-        texts = stored(docs.join(nodes, "doc_id").groupBy("doc_id").agg(F.min("text").alias("text")), "candidate_texts")
-        return pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b").select(
-            "a", "b", "text_a", "text_b").mapInArrow(check, "a long, b long")
+    def prepared(self, items: pa.Array) -> list[np.ndarray]:
+        return [found for _, texts in text_chunks(items) for found in shingle_sets(texts, self.rule.words)]
 
-    return confirm
+    def linked(self, prepared: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        both = np.array([len(np.intersect1d(prepared[i], prepared[j], assume_unique=True)) for i, j in zip(left, right)], dtype=np.int64)
+        either = np.array([len(prepared[i]) + len(prepared[j]) for i, j in zip(left, right)], dtype=np.int64) - both
+        return 100 * both >= self.rule.percent * either
 
 
 def near_duplicates(docs: DataFrame, rule: NearText = NearText()) -> DataFrame:
@@ -133,8 +126,14 @@ def near_duplicates(docs: DataFrame, rule: NearText = NearText()) -> DataFrame:
     classes = stored(usable.groupBy("set_id").agg(F.min("doc_id").alias("node")), "classes")
     heads = usable.join(classes, "set_id").where("doc_id = node").dropDuplicates(["node"])
     heads = stored(heads.select("node", "bands", "bits"), "class_sketches")
+
+    def texts_of(nodes: DataFrame) -> DataFrame:
+        """Texts of some documents; their ids grow with the corpus, so they are merged, never broadcast."""
+        found = docs.join(nodes.withColumnRenamed("node", "doc_id").hint("merge"), "doc_id")
+        return found.groupBy("doc_id").agg(F.min("text").alias("text"))
+
     parts = linked_parts(heads.select(F.explode("bands").alias("bucket"), "node"), heads.select("node", "bits"),
-                         rule.most_bits_apart(), _confirmed(docs, rule))
+                         rule.most_bits_apart(), texts_of, SetOverlap(rule))
     named = classes.join(parts, "node", "left").select("set_id", F.coalesce("component", "node").alias("component"))
     result = sketches.select("doc_id", "n_shingles", "set_id").join(named, "set_id", "left")
     component = F.coalesce("component", "doc_id")

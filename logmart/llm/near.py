@@ -2,15 +2,17 @@
 
 Every item has a bit sketch whose Hamming distance estimates how alike two
 items are.  Buckets of any size are cut into blocks, and a task compares the
-sketches of one pair of blocks.  A first pass proposes, per block, just enough
-pairs to connect whatever looks alike; a second one proposes every remaining
-look-alike pair between parts that are still apart.  All proposals are
-confirmed exactly by the caller, so no link between two parts is lost.
+sketches of one pair of blocks.  It proposes just enough pairs to connect
+whatever looks alike, and these are confirmed exactly.  Where items that look
+alike, directly or through others, still are in different parts, a second pass
+compares them exactly, again block by block, so that no link between two parts
+is lost.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +23,19 @@ from logmart.llm.components import components
 from logmart.llm.tables import stored, whole_groups
 
 BLOCK_ROWS = 2_000
+EXACT_ROWS = 1_000
 SMALL_GROUP = 32
 PAIRS_AT_ONCE = 1_000_000
 
 
+class Comparison(Protocol):
+    """Exact comparison of items: ``prepared`` readies a column of them once, ``linked`` judges pairs by row number."""
+
+    def prepared(self, items: pa.Array) -> object: ...
+
+    def linked(self, prepared: object, left: np.ndarray, right: np.ndarray) -> np.ndarray: ...
+
+
 def in_blocks(members: DataFrame, group: str, size: str, item: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Add ``own, low, high``: the row's block and each pair of blocks it takes part in.
 
@@ -37,6 +48,12 @@ def in_blocks(members: DataFrame, group: str, size: str, item: str, block_rows:
     return other.withColumns({"low": F.least("own", "_other"), "high": F.greatest("own", "_other")}).drop("_other")
 
 
+def group_starts(table: pa.Table, keys: list[str]) -> np.ndarray:
+    """Where each group of equal keys begins in a sorted table."""
+    columns = [table[k].to_numpy() for k in keys]
+    return np.concatenate([[0], np.flatnonzero(np.logical_or.reduce([c[1:] != c[:-1] for c in columns])) + 1])
+
+
 def _bits(column: pa.ChunkedArray) -> np.ndarray:
     """The sketches of a table as rows of 64-bit words."""
     flat = column.combine_chunks()
@@ -76,73 +93,114 @@ def _spanning_pairs(bits: np.ndarray, most: int) -> tuple[list[int], list[int]]:
     return left, right
 
 
-def _proposals(most: int, labelled: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The work of one task on sorted blocks: propose pairs at most ``most`` bits apart."""
+def _pairs(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
+    """Distinct pairs, the smaller node first."""
+    pairs = np.unique(np.stack([np.minimum(left, right), np.maximum(left, right)], axis=1), axis=0)
+    return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+
+
+def _proposals(most: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The work of one task on sorted blocks: pairs at most ``most`` bits apart that connect whatever looks alike."""
     keys = ["bucket", "low", "high"]
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def out(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
-            a, b = np.minimum(left, right), np.maximum(left, right)
-            pairs = np.unique(np.stack([a, b], axis=1), axis=0) if len(a) else np.empty((0, 2), dtype=np.int64)
-            return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
-
         for table in whole_groups(batches, keys):
-            node = table["node"].to_numpy()
-            bits = _bits(table["bits"])
-            label = table["label"].to_numpy() if labelled else None
-            columns = np.stack([table[k].to_numpy().astype(np.int64) for k in keys])
-            starts = np.concatenate([[0], np.flatnonzero((columns[:, 1:] != columns[:, :-1]).any(axis=0)) + 1])
+            node, bits = table["node"].to_numpy(), _bits(table["bits"])
+            starts = group_starts(table, keys)
             sizes = np.diff(np.append(starts, len(node)))
             small = (sizes > 1) & (sizes <= SMALL_GROUP)
             for left, right in _small_group_pairs(starts[small], sizes[small]):
                 keep = np.bitwise_count(bits[left] ^ bits[right]).sum(axis=1, dtype=np.int64) <= most
-                keep &= (label[left] != label[right]) if labelled else True
-                yield out(node[left[keep]], node[right[keep]])
+                yield _pairs(node[left[keep]], node[right[keep]])
             for start, size in zip(starts[sizes > SMALL_GROUP], sizes[sizes > SMALL_GROUP]):
-                part = bits[start:start + size]
-                if not labelled:
-                    left, right = _spanning_pairs(part, most)
-                    yield out(node[start + np.array(left, dtype=np.int64)], node[start + np.array(right, dtype=np.int64)])
-                    continue
-                names = label[start:start + size]
-                for i in range(size - 1):
-                    apart = np.bitwise_count(part[i + 1:] ^ part[i]).sum(axis=1, dtype=np.int64)
-                    hit = np.flatnonzero((apart <= most) & (names[i + 1:] != names[i])) + i + 1
-                    if len(hit):
-                        yield out(np.full(len(hit), node[start + i]), node[start + hit])
+                left, right = _spanning_pairs(bits[start:start + size], most)
+                yield _pairs(node[start + np.array(left, dtype=np.int64)], node[start + np.array(right, dtype=np.int64)])
 
     return work
 
 
-def _proposed(members: DataFrame, most: int, labelled: bool) -> DataFrame:
-    keys = ["bucket", "low", "high"]
-    blocks = in_blocks(members, "bucket", "size", "node")
-    columns = [*keys, "node", "bits", *(["label"] if labelled else [])]
-    return blocks.select(*columns).repartition(*keys).sortWithinPartitions(*keys).mapInArrow(
-        _proposals(most, labelled), "a long, b long").distinct()
+def _confirmed(pairs: DataFrame, items: DataFrame, comparison: Comparison) -> DataFrame:
+    """Keep the pairs that are linked."""
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 500):
+                part = batch.slice(start, 500)
+                prepared = comparison.prepared(pa.concat_arrays([part["x"], part["y"]]))
+                rows = np.arange(part.num_rows)
+                yield part.select(["a", "b"]).filter(pa.array(comparison.linked(prepared, rows, rows + part.num_rows)))
 
+    return pairs.join(items.toDF("a", "x"), "a").join(items.toDF("b", "y"), "b").select("a", "b", "x", "y").mapInArrow(
+        work, "a long, b long")
 
-def shared_buckets(bucketed: DataFrame) -> DataFrame:
-    """Rows of ``bucket, node`` whose bucket holds more than one node, with the bucket's ``size``."""
-    sizes = bucketed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    return bucketed.join(sizes, "bucket")
 
+def _joining(most: int, comparison: Comparison) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The work of one task on items that look alike but are in different parts: one exact link per pair of parts that has one."""
+    keys = ["family", "low", "high"]
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, keys, 2 * EXACT_ROWS):
+            node, label, bits = table["node"].to_numpy(), table["label"].to_numpy().copy(), _bits(table["bits"])
+            prepared = comparison.prepared(table["item"].combine_chunks())
+            left, right = [], []
+            starts = group_starts(table, keys)
+            for start, end in zip(starts, np.append(starts[1:], len(node))):
+                names = label[start:end]
+                for i in range(end - start - 1):
+                    apart = np.bitwise_count(bits[start + i + 1:end] ^ bits[start + i]).sum(axis=1, dtype=np.int64)
+                    near = np.flatnonzero((apart <= most) & (names[i + 1:] != names[i]))
+                    for j in near[np.argsort(apart[near], kind="stable")] + i + 1:
+                        if names[i] != names[j] and comparison.linked(prepared, np.array([start + i]), np.array([start + j]))[0]:
+                            left.append(node[start + i])
+                            right.append(node[start + j])
+                            names[names == names[j]] = names[i]
+            if left:
+                yield _pairs(np.array(left), np.array(right))
+
+    return work
 
-def linked_parts(bucketed: DataFrame, sketches: DataFrame, most: int,
-                 confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Components of the confirmed links between nodes that share a bucket.
+
+def _between_parts(families: DataFrame, parts: DataFrame, sketches: DataFrame, items: DataFrame, most: int,
+                   comparison: Comparison) -> DataFrame:
+    """Links between different parts of one family, a family being all that looks alike directly or through others.
+
+    The largest part of a family is never compared with itself: its blocks only
+    meet those of the other parts.
+    """
+    named = families.join(parts.withColumnRenamed("component", "label"), "node", "left").select(
+        F.col("component").alias("family"), "node", F.coalesce("label", "node").alias("label"))
+    sizes = named.groupBy("family", "label").agg(F.count("*").alias("n")).groupBy("family").agg(
+        F.max_by("label", F.struct("n", "label")).alias("main"), F.max("n").alias("main_rows"), F.sum("n").alias("rows"))
+    open_ = named.join(sizes.where("rows > main_rows"), "family")
+    main = F.col("label") == F.col("main")
+    other_blocks = F.ceil((F.col("rows") - F.col("main_rows")) / EXACT_ROWS).cast("int")
+    main_blocks = F.ceil(F.col("main_rows") / EXACT_ROWS).cast("int")
+    own = F.when(main, other_blocks + F.pmod(F.xxhash64("node"), main_blocks)).otherwise(F.pmod(F.xxhash64("node"), other_blocks)).cast("int")
+    meets = F.sequence(F.lit(0), F.when(main, other_blocks).otherwise(other_blocks + main_blocks) - 1)
+    blocks = open_.withColumn("own", own).withColumn("_other", F.explode(meets)).withColumns(
+        {"low": F.least("own", "_other"), "high": F.greatest("own", "_other")})
+    keys = ["family", "low", "high"]
+    rows = blocks.select(*keys, "node", "label").join(sketches, "node").join(items.toDF("node", "item"), "node")
+    return rows.select(*keys, "node", "label", "bits", "item").repartition(*keys).sortWithinPartitions(*keys).mapInArrow(
+        _joining(most, comparison), "a long, b long")
+
+
+def linked_parts(bucketed: DataFrame, sketches: DataFrame, most: int, items_of: Callable[[DataFrame], DataFrame],
+                 comparison: Comparison) -> DataFrame:
+    """Components of the links between nodes that share a bucket.
 
     ``bucketed`` is ``bucket, node``, ``sketches`` one row ``node, bits`` per node,
-    ``most`` the largest Hamming distance of a look-alike pair, and ``confirm``
-    keeps the true links of a table ``a, b`` of proposed pairs.  Returns
-    ``node, component`` for nodes with a link.
+    ``most`` the largest Hamming distance of a look-alike pair.  ``items_of``
+    gives the items (two columns: node, item) of a table of nodes, for
+    ``comparison`` to judge.  Returns ``node, component`` for nodes with a link.
     """
-    members = stored(shared_buckets(bucketed).join(sketches, "node"), "members")
-    first = stored(_proposed(members, most, False), "first_pairs")
-    links = stored(confirm(first), "first_links")
-    parts = stored(components(links), "first_parts")
-    labelled = members.join(parts, "node", "left").withColumn("label", F.coalesce("component", "node")).drop("component")
-    apart = labelled.groupBy("bucket").agg(F.min("label").alias("_low"), F.max("label").alias("_high")).where("_low != _high")
-    rest = _proposed(labelled.join(apart.select("bucket"), "bucket"), most, True)
-    second = stored(confirm(stored(rest.join(first, ["a", "b"], "left_anti"), "second_pairs")), "second_links")
-    return components(links.union(second))
+    sizes = bucketed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    members = in_blocks(bucketed.join(sizes, "bucket").join(sketches, "node"), "bucket", "size", "node")
+    keys = ["bucket", "low", "high"]
+    proposed = stored(members.select(*keys, "node", "bits").repartition(*keys).sortWithinPartitions(*keys).mapInArrow(
+        _proposals(most), "a long, b long").distinct(), "proposed_pairs")
+    families = stored(components(proposed), "families")
+    items = stored(items_of(families.select("node")), "compared_items")
+    links = stored(_confirmed(proposed, items, comparison), "links")
+    parts = stored(components(links), "parts")
+    return components(links.union(stored(_between_parts(families, parts, sketches, items, most, comparison), "later_links")))
