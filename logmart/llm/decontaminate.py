@@ -51,6 +51,7 @@ def _built(search: str, blocks: list) -> list[ahocorasick.Automaton]:
         built = []
         for block in blocks:
             automaton = ahocorasick.Automaton()
+            automaton.add_word("\n", None)  # never occurs in words, but an automaton needs an entry
             for window, value in block.value.items():
                 automaton.add_word(window, value)
             automaton.make_automaton()
