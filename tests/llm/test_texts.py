@@ -91,7 +91,7 @@ def test_benchmark_passages(spark):
 
 
 def test_mixing_reaches_the_repeat_limit_and_keeps_documents(spark):
-    rows = [(i, "word " * (1 + i % 9), "big" if i < 2_000 else "small") for i in range(2_400)] + [(9_000, None, None), (9_001, "a b", None)]
+    rows = [(i, "word " * (1 + i % 9), "big" if i < 2_000 else "small") for i in range(2_400)] + [(9_000, None, None), (9_001, "", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("pass", F.lit("clash"))
     mixed = mix_sources(docs, repeats=1.5)
     words = {r.source: r.n for r in mixed.groupBy("source").agg(F.sum(F.regexp_count("text", F.lit(r"\S+"))).alias("n")).collect()}
