@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from logmart.session import checkpoint_root
 
 
-def bipartite_components(edges: DataFrame, node: str, via: str, max_rounds: int = 200) -> DataFrame:
+def bipartite_components(edges: DataFrame, node: str, via: str) -> DataFrame:
     """Connected components of ``node`` values linked through shared ``via`` values.
 
     Two nodes are linked when they share a ``via`` value, directly or through
@@ -28,7 +28,7 @@ def bipartite_components(edges: DataFrame, node: str, via: str, max_rounds: int
     checkpoint_root(edges.sparkSession)
     links = edges.select(F.col(node).alias("n"), F.col(via).alias("v")).distinct().checkpoint()
     labels = links.select("n").distinct().withColumn("label", F.col("n")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         via_labels = links.join(labels, "n").groupBy("v").agg(F.min("label").alias("via_label"))
         proposed = links.join(via_labels, "v").groupBy("n").agg(F.min("via_label").alias("proposed"))
         updated = (

@@ -21,44 +21,18 @@ from logmart.functions.durations import format_minutes_seconds
 
 VISIT_GAP_MS = 1_860_000
 SLICE_MS = 3_600_000
-HOT_SLICE_MS = 60_000
-HOT_MIN_HITS = 1_000_000
-HOT_VISITORS = 10_000
-
-
-def slice_widths(hits: DataFrame, visitor: str, slice_ms: int, hot_slice_ms: int, hot_min_hits: int,
-                 hot_visitors: int) -> DataFrame:
-    """Per-hit slice width: ``hot_slice_ms`` for the busiest visitors, ``slice_ms`` otherwise.
-
-    A visitor with at least ``hot_min_hits`` hits gets narrow slices so that
-    its hits spread over many tasks.  At most ``hot_visitors`` such visitors
-    are kept (the busiest), which bounds the broadcast side.
-    """
-    hot = (
-        hits.groupBy(visitor).agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") >= hot_min_hits)
-        .orderBy(F.col("_n").desc())
-        .limit(hot_visitors)
-        .select(visitor, F.lit(hot_slice_ms).cast("bigint").alias("_width"))
-    )
-    joined = hits.join(F.broadcast(hot), visitor, "left")
-    return joined.withColumn("_width", F.coalesce(F.col("_width"), F.lit(slice_ms).cast("bigint")))
 
 
 def sessionize(hits: DataFrame, visitor: str = "sessionid", time: str = "time",
-               gap_ms: int = VISIT_GAP_MS, slice_ms: int = SLICE_MS, hot_slice_ms: int = HOT_SLICE_MS,
-               hot_min_hits: int = HOT_MIN_HITS, hot_visitors: int = HOT_VISITORS) -> DataFrame:
+               gap_ms: int = VISIT_GAP_MS, slice_ms: int = SLICE_MS) -> DataFrame:
     """Add ``visit_no`` (1, 2, ... per visitor in time order) and ``gap_ms``.
 
     ``gap_ms`` is the time since the visitor's previous hit (null for the
     first).  Also keeps ``_slice`` and ``_t`` (epoch ms) for follow-up scans
-    that reuse the same slicing.  Slices are ``slice_ms`` wide, and
-    ``hot_slice_ms`` wide for visitors with at least ``hot_min_hits`` hits.
+    that reuse the same slicing.  Slices are ``slice_ms`` wide for every visitor,
+    so a busy one spreads over as many tasks as it has slices.
     """
-    widths = slice_widths(hits, visitor, slice_ms, hot_slice_ms, hot_min_hits, hot_visitors)
-    staged = widths.withColumn("_t", F.unix_millis(F.col(time))).withColumn(
-        "_slice", F.floor(F.col("_t") / F.col("_width"))
-    ).drop("_width")
+    staged = hits.withColumn("_t", F.unix_millis(F.col(time))).withColumn("_slice", F.floor(F.col("_t") / slice_ms))
     local = Window.partitionBy(visitor, "_slice").orderBy("_t")
     staged = staged.withColumn("_prev", F.lag("_t").over(local))
     staged = staged.withColumn(

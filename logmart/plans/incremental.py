@@ -9,6 +9,8 @@ writes the new fact rows into their day partitions.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,7 +21,7 @@ from logmart.session import path_exists, work_folder
 from logmart.plans.layers import FACT_COLUMNS, Warehouse
 from logmart.sources.tables import DAY_PARTITIONS, read_table
 
-PROGRESS_SCHEMA = T.StructType([T.StructField("last_batch", T.LongType()), T.StructField("steps", T.LongType())])
+PROGRESS_SCHEMA = T.StructType([T.StructField("last_batch", T.LongType()), T.StructField("step", T.LongType())])
 FACT_FIELDS = [
     T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
     T.StructField("ip", T.StringType()), T.StructField("sessionid", T.StringType()),
@@ -53,12 +55,12 @@ def file_day(file_name) -> F.Column:
 class IncrementalFact:
     """Resumable fact load over ``source`` with its state in ``folder``.
 
-    Every step is named by the last batch it covers and writes only its own
-    partitions (``step=<batch>``) of three tables: the fact (by day), the
+    Every attempt at a step has a number of its own and writes only its own
+    partitions (``step=<number>``) of three tables: the fact (by day), the
     positions it consumed (by file day) and the time-dimension hours it added.
-    A step that stopped half-way is rerun with the same boundaries and
-    overwrites exactly what it wrote, so nothing is lost or counted twice;
-    the progress record is appended last.
+    The progress record is appended last, and only recorded steps are ever read,
+    so what a stopped attempt left behind counts for nothing, whatever batches
+    the next attempt covers.
     """
 
     def __init__(self, spark: SparkSession, source: str, folder: str):
@@ -76,13 +78,15 @@ class IncrementalFact:
         row = read_table(self.spark, f"{self.folder}/progress", PROGRESS_SCHEMA).agg(F.max("last_batch")).first()
         return row[0]
 
-    def _table(self, name: str, schema: T.StructType, before: int | None = None) -> DataFrame | None:
+    def _table(self, name: str, schema: T.StructType, also: int | None = None) -> DataFrame | None:
+        """The rows of all recorded steps, and of the attempt ``also``."""
         if not self._exists(name):
             return None
         df = read_table(self.spark, f"{self.folder}/{name}", schema)
-        committed = self.last_committed()
-        df = df.where(F.col("step") <= F.lit(committed if committed is not None else -1))
-        return df if before is None else df.where(F.col("step") < F.lit(before))
+        recorded = self.spark.createDataFrame([(also,)], "step long")
+        if self._exists("progress"):
+            recorded = recorded.union(read_table(self.spark, f"{self.folder}/progress", PROGRESS_SCHEMA).select("step"))
+        return df.join(recorded.distinct(), "step", "left_semi")
 
     def fact(self) -> DataFrame:
         """The loaded fact: every committed step's rows."""
@@ -109,38 +113,39 @@ class IncrementalFact:
     def step(self, up_to_batch: int) -> None:
         """Load every batch after the last committed one up to ``up_to_batch``."""
         last = self.last_committed()
+        attempt = time.time_ns()
         landed = Warehouse(self.spark, self.source).landed().where(F.col("batch_id") <= F.lit(up_to_batch))
         if last is not None:
             landed = landed.where(F.col("batch_id") > F.lit(last))
-        step_folder = f"{self.folder}/steps/{up_to_batch}"
+        step_folder = f"{self.folder}/steps/{attempt}"
         wh = Warehouse(self.spark, self.source, step_folder, landed=landed)
         here = wh.lines().select("file_name", "line_no", file_day(F.col("file_name")).alias("file_day"))
         # Calendar days of the files in this step: a short list that prunes the position table.
         days = [r[0] for r in here.select("file_day").distinct().collect()]
-        earlier = self._table("seen", SEEN_SCHEMA, before=up_to_batch)
+        earlier = self._table("seen", SEEN_SCHEMA)
         fresh = here
         if earlier is not None:
             fresh = here.join(earlier.where(F.col("file_day").isin(days)).select("file_name", "line_no"),
                               ["file_name", "line_no"], "left_anti")
         clean = wh.clean().join(fresh.select("file_name", "line_no"), ["file_name", "line_no"], "left_semi")
-        times = self._extend_time_dimension(clean, up_to_batch)
+        times = self._extend_time_dimension(clean, attempt)
         keyed = dims.resolve_keys(clean, wh.dimension_entries(), times)
         new_rows = keyed.select(
             *FACT_COLUMNS[:8], referer_source_id(F.col("referer")).alias("source_id"), *FACT_COLUMNS[9:],
-            F.lit(up_to_batch).cast("bigint").alias("step"))
+            F.lit(attempt).cast("bigint").alias("step"))
         (new_rows.hint("rebalance", *DAY_PARTITIONS).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(*DAY_PARTITIONS, "step")
          .parquet(f"{self.folder}/fact"))
-        (fresh.withColumn("step", F.lit(up_to_batch).cast("bigint")).write.mode("overwrite")
+        (fresh.withColumn("step", F.lit(attempt).cast("bigint")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("file_day", "step")
          .parquet(f"{self.folder}/seen"))
-        self.spark.createDataFrame([(up_to_batch, 1)], PROGRESS_SCHEMA).write.mode("append").parquet(
+        self.spark.createDataFrame([(up_to_batch, attempt)], PROGRESS_SCHEMA).write.mode("append").parquet(
             f"{self.folder}/progress")
 
     def _extend_time_dimension(self, clean: DataFrame, step: int) -> DataFrame:
         """Add hours not yet in the time dimension with ids after the current maximum."""
         hours = clean.select(*dims.TIME_KEYS).distinct()
-        current = self._table("time_dimension", TIME_SCHEMA, before=step)
+        current = self._table("time_dimension", TIME_SCHEMA)
         top = 0
         new = hours
         if current is not None:
@@ -150,8 +155,7 @@ class IncrementalFact:
             (F.col("id") + F.lit(top)).cast("int").alias("id"), *dims.TIME_KEYS, F.lit(step).cast("bigint").alias("step"))
         (numbered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("step")
          .parquet(f"{self.folder}/time_dimension"))
-        everything = read_table(self.spark, f"{self.folder}/time_dimension", TIME_SCHEMA)
-        return everything.where(F.col("step") <= F.lit(step)).drop("step")
+        return self._table("time_dimension", TIME_SCHEMA, also=step).drop("step")
 
     def next_step_end(self, batches_per_step: int) -> int | None:
         """The batch id that closes the next step, or None when nothing is pending."""

@@ -13,14 +13,16 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Read from ``spark.checkpoint.dir``.  When the session names none (a local
-    test session), a folder under the session's warehouse is registered, so
+    Read from ``spark.checkpoint.dir``, which a cluster must set.  When a local
+    session names none, a folder under the session's warehouse is registered, so
     ``DataFrame.checkpoint()`` and the written work tables share one place.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_logmart_checkpoints"
         spark.sparkContext.setCheckpointDir(root)

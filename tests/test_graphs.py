@@ -56,3 +56,11 @@ def test_components_match_union_find_on_input(spark, small):
     expected = {m: (min(group), len(group)) for group in members.values() for m in group}
     got = {r.sessionid: (r.group_id, r.group_size) for r in graphs.visitor_identity_groups(spark, small).collect()}
     assert got == expected
+
+
+def test_components_of_a_chain_of_any_length(spark):
+    """Twelve visitors linked one to the next come out as one group."""
+    from logmart.operators.graphs import bipartite_components
+
+    edges = spark.createDataFrame([(f"v{i:02}", f"ip{j}") for i in range(12) for j in (i, i + 1)], "visitor string, ip string")
+    assert {r.component for r in bipartite_components(edges, "visitor", "ip").collect()} == {"v00"}

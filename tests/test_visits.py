@@ -82,14 +82,14 @@ def test_consecutive_pairs_cross_slices(spark):
     assert sorted(map(tuple, pairs), key=repr) == sorted(expected, key=repr)
 
 
-def test_hot_visitor_takes_narrow_slices(spark):
+def test_busy_visitor_spreads_over_narrow_slices(spark):
     rng = random.Random(13)
     rows, t = [], BASE
     for _ in range(500):
         t += datetime.timedelta(seconds=rng.choice([0, 20, 45, 1860, 4000]))
         rows.append(("hot", t, None))
     rows += [("cold", BASE + datetime.timedelta(minutes=40 * i), None) for i in range(5)]
-    out = sessionize(hits_frame(spark, rows), hot_min_hits=100, hot_slice_ms=120_000)
+    out = sessionize(hits_frame(spark, rows), slice_ms=120_000)
     got = {r.line_no: r.visit_no for r in out.collect()}
     assert got == brute_force(rows)
     assert out.where("sessionid = 'hot'").select("_slice").distinct().count() > 24
