@@ -63,10 +63,9 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     if branches is not None:
         leaves = leaves.where(F.col("branch") <= branches)
     path = leaves.select("tree", F.col("id").alias("leaf"), "branch", "id")
-    for jump in reversed(jumps):
-        above = path.join(jump.select(*TREE, "up"), TREE).where("up is not null").select(
-            "tree", "leaf", "branch", F.col("up").alias("id"))
-        path = path.union(above)
+    for jump in reversed(jumps):  # each row gives itself and its ancestor that many replies up, so the plan grows by one join
+        both = F.filter(F.array("id", "up"), lambda i: i.isNotNull())
+        path = path.join(jump.select(*TREE, "up"), TREE, "left").select("tree", "leaf", "branch", F.explode(both).alias("id"))
     return path.join(totals.select(*TREE, "depth"), TREE)
 
 
