@@ -39,9 +39,10 @@ def _jumps(messages: DataFrame) -> tuple[list[DataFrame], DataFrame]:
         last = steps[-1]
         above = last.select("tree", F.col("id").alias("up"), F.col("up").alias("_up"),
                             F.col("depth").alias("_depth"), F.col("score").alias("_score"))
-        steps.append(stored(last.join(above, ["tree", "up"], "left").select(
+        moved = last.where("up is not null").join(above, ["tree", "up"], "left").select(
             *TREE, F.col("_up").alias("up"), (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth"),
-            (F.col("score") + F.coalesce("_score", F.lit(0.0))).alias("score")), "replies"))
+            (F.col("score") + F.coalesce("_score", F.lit(0.0))).alias("score"))
+        steps.append(stored(moved.union(last.where("up is null").select(moved.columns)), "replies"))
     return steps[:-1], steps[-1].where("up is null")
 
 
