@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logmart.plans.sizing import broadcast_if_small
 from logmart.session import checkpoint_root
 
 TIME_KEYS = ["year", "month", "day", "hour"]
@@ -104,10 +103,12 @@ def extend_labels(existing: DataFrame, hits: DataFrame) -> DataFrame:
     """Upsert the topic, device and district values of ``hits`` into label dimensions.
 
     Existing entries keep their id.  New labels of a dimension are numbered after
-    its largest id in code point order.  Returns (dimension, id, label, is_new).
+    its largest id in code point order.  Returns (dimension, id, label, is_new);
+    an ``is_new`` that ``existing`` already has is kept.
     """
     dims = ["topic", "device", "location"]
-    current = existing.where(F.col("dimension").isin(dims)).select("dimension", "id", "label")
+    current = existing.where(F.col("dimension").isin(dims)).select(
+        "dimension", "id", "label", F.col("is_new") if "is_new" in existing.columns else F.lit(False).alias("is_new"))
     seen = hits.select(
         F.explode(F.array(
             F.struct(F.lit("topic").alias("dimension"), F.col("topic").alias("label")),
@@ -123,18 +124,15 @@ def extend_labels(existing: DataFrame, hits: DataFrame) -> DataFrame:
         .select("dimension", (F.coalesce("_top", F.lit(0)) + F.col("_pos")).cast("int").alias("id"), "label",
                 F.lit(True).alias("is_new"))
     )
-    return current.withColumn("is_new", F.lit(False)).unionByName(added)
+    return current.unionByName(added)
 
 
-def resolve_keys(clean: DataFrame, entries: DataFrame, time_dim: DataFrame,
-                 max_broadcast_rows: int = 5_000_000, broadcast: bool | None = None) -> DataFrame:
+def resolve_keys(clean: DataFrame, entries: DataFrame, time_dim: DataFrame) -> DataFrame:
     """Add location_id, device_id, topic_id and time_id by left joins on label.
 
     Dimensions must be validated first; each join then matches at most one
-    row, so the fact keeps exactly one row per clean hit.  ``broadcast``
-    states that the label dimensions are known to be small (the caller
-    checked); otherwise each is size-checked here.  The time dimension is
-    left to the caller's own marking (one row per calendar hour).
+    row, so the fact keeps exactly one row per clean hit.  Spark picks each join
+    from the size of the dimension.
     """
     out = clean
     for dimension, label_col, key in (
@@ -143,12 +141,6 @@ def resolve_keys(clean: DataFrame, entries: DataFrame, time_dim: DataFrame,
         ("topic", "topic", "topic_id"),
     ):
         dim = label_dimension(entries, dimension).select(F.col("id").alias(key), F.col("label").alias(f"_{key}_label"))
-        if broadcast is None:
-            dim = broadcast_if_small(dim, max_broadcast_rows)
-        elif broadcast:
-            dim = F.broadcast(dim)
         out = out.join(dim, out[label_col] == dim[f"_{key}_label"], "left").drop(f"_{key}_label")
     times = time_dim.select(F.col("id").alias("time_id"), *TIME_KEYS)
-    if broadcast is None:
-        times = broadcast_if_small(times, max_broadcast_rows)
     return out.join(times, TIME_KEYS, "left")

@@ -1,10 +1,9 @@
 """Lookups that enrich each hit: district by IP range, device class by user
 agent, site section by request path.
 
-Each lookup returns exactly one row per input row.  The lookup files are small
-and fixed, so each is reduced to a table with at most one match per key and
-joined by broadcast, once its size has been checked; the hits are never
-shuffled for a lookup.
+Each lookup returns exactly one row per input row.  A lookup is reduced to a
+table with at most one match per key and cached, so that Spark knows its bytes
+and broadcasts it when it is small; the hits are then not shuffled for it.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 
 from logmart.functions.network import ipv4_to_number
 from logmart.functions.requests import request_path
-from logmart.plans.sizing import broadcast_if_small
+from logmart.plans.sizing import measured
 
 BUCKET_BITS = 16  # IP ranges are bucketed by /16 block for an equi-join key.
 
@@ -65,13 +64,13 @@ def segment_buckets(segments: DataFrame) -> DataFrame:
     )
 
 
-def geolocate(df: DataFrame, ranges: DataFrame, ip_col: str = "ip", max_broadcast_rows: int = 5_000_000) -> DataFrame:
+def geolocate(df: DataFrame, ranges: DataFrame, ip_col: str = "ip") -> DataFrame:
     """Add ``district`` and ``district_matched``.
 
     The district is that of the winning range containing the IP's number; an
     IP with no number (not dotted IPv4) or no covering range keeps its own text.
     """
-    buckets = broadcast_if_small(segment_buckets(range_segments(ranges)), max_broadcast_rows)
+    buckets = measured(segment_buckets(range_segments(ranges)))
     return locate_in_segments(df, buckets, ip_col)
 
 
@@ -102,14 +101,13 @@ def dictionary_winners(dictionary: DataFrame) -> DataFrame:
     return dictionary.groupBy("user_agent").agg(F.min_by("device", "line_no").alias("device"))
 
 
-def classify_device(df: DataFrame, dictionary: DataFrame, agent_col: str = "user_agent",
-                    max_broadcast_rows: int = 5_000_000) -> DataFrame:
+def classify_device(df: DataFrame, dictionary: DataFrame, agent_col: str = "user_agent") -> DataFrame:
     """Add ``device`` and ``device_matched``.
 
     An agent equal to a dictionary key (exact text) takes that key's class; any
     other agent keeps its own text.
     """
-    winners = broadcast_if_small(dictionary_winners(dictionary), max_broadcast_rows)
+    winners = measured(dictionary_winners(dictionary))
     return classify_device_with(df, winners, agent_col)
 
 
@@ -124,70 +122,28 @@ def classify_device_with(df: DataFrame, winners: DataFrame, agent_col: str = "us
     )
 
 
-def topic_rule_expression(rules: DataFrame | list, path: Column, max_rules: int = 2000) -> Column:
-    """A CASE expression over ``path`` that returns the winning rule as struct(topic, line_no).
-
-    The last matching rule in file order wins, not the longest prefix.  The
-    rules file is a small lookup; its size is checked before it is compiled
-    into one expression so the match runs inside generated code with no join.
-    ``rules`` is the parsed rules DataFrame or its rows.
-    """
-    if isinstance(rules, DataFrame):
-        rules = rules.select("line_no", "topic", "prefix").limit(max_rules + 1).collect()
-    if len(rules) > max_rules:
-        raise ValueError(f"topic rules exceed {max_rules} lines; use classify_topic_by_join")
-    winner = F.lit(None).cast("struct<topic:string,line_no:int>")
-    for row in sorted(rules, key=lambda r: r["line_no"]):
-        hit = F.struct(F.lit(row["topic"]).alias("topic"), F.lit(row["line_no"]).cast("int").alias("line_no"))
-        winner = F.when(path.startswith(F.lit(row["prefix"])), hit).otherwise(winner)
-    return winner
-
-
-def classify_topic(df: DataFrame, rules: DataFrame, request_col: str = "request", max_rules: int = 2000) -> DataFrame:
+def classify_topic(df: DataFrame, rules: DataFrame, request_col: str = "request") -> DataFrame:
     """Add ``path``, ``topic`` and ``topic_matched``.
 
     ``path`` is the request's second token; the topic is that of the matching
-    rule with the highest line_no, or the whole request text when no rule
-    matches or there is no path.  Rule sets above ``max_rules`` take the join path.
-    """
-    rows = rules.select("line_no", "topic", "prefix").limit(max_rules + 1).collect()
-    if len(rows) > max_rules:
-        return classify_topic_by_join(df, rules, request_col)
-    return classify_topic_with(df, rows, request_col)
-
+    rule with the highest line_no (the last one in the file, not the longest
+    prefix), or the whole request text when no rule matches or there is no path.
 
-def classify_topic_with(df: DataFrame, rule_rows: list, request_col: str = "request") -> DataFrame:
-    """``classify_topic`` with the rule rows already read (at most a few thousand)."""
-    with_path = df.withColumn("path", request_path(F.col(request_col)))
-    staged = with_path.withColumn("_rule", topic_rule_expression(rule_rows, F.col("path")))
-    return staged.select(
-        *with_path.columns,
-        F.coalesce(F.col("_rule.topic"), F.col(request_col)).alias("topic"),
-        F.col("_rule").isNotNull().alias("topic_matched"),
-    )
-
-
-def classify_topic_by_join(df: DataFrame, rules: DataFrame, request_col: str = "request") -> DataFrame:
-    """Join form of ``classify_topic`` for rule sets too large for one expression.
-
-    Each distinct path is expanded to its prefixes at the distinct rule prefix
-    lengths (a short list, bounded by the longest prefix), equi-joined to the
-    rules, and the highest line_no wins; resolved paths are joined back.
+    Each distinct prefix length takes one left join on the path's beginning, so
+    any number of rules works, for batches and for streams alike.  The joins are
+    few: there are at most as many lengths as the longest prefix has characters.
     """
+    lengths = sorted(n for n, in rules.select(F.length("prefix")).distinct().collect() if n is not None)
     with_path = df.withColumn("path", request_path(F.col(request_col)))
-    lengths = sorted(r[0] for r in rules.select(F.length("prefix")).distinct().collect() if r[0])
-    paths = with_path.select("path").where(F.col("path").isNotNull()).distinct()
-    candidates = paths.select(
-        "path", F.explode(F.array_distinct(F.array(*[F.substring("path", 1, n) for n in lengths]))).alias("prefix")
-    )
-    winners = (
-        candidates.join(rules.select("prefix", "topic", "line_no"), "prefix")
-        .groupBy("path")
-        .agg(F.max_by("topic", "line_no").alias("_rule_topic"))
-    )
-    joined = with_path.join(winners, "path", "left")
-    return joined.select(
+    staged, candidates = with_path, []
+    for n in lengths:
+        last = rules.where(F.length("prefix") == n).groupBy(F.col("prefix").alias(f"_prefix_{n}")).agg(
+            F.max(F.struct("line_no", "topic")).alias(f"_rule_{n}"))
+        staged = staged.join(last, F.substring("path", 1, n) == F.col(f"_prefix_{n}"), "left")
+        candidates.append(F.col(f"_rule_{n}"))
+    winner = F.array_max(F.array(*candidates))["topic"] if candidates else F.lit(None).cast("string")
+    return staged.withColumn("_topic", winner).select(
         *with_path.columns,
-        F.coalesce(F.col("_rule_topic"), F.col(request_col)).alias("topic"),
-        F.col("_rule_topic").isNotNull().alias("topic_matched"),
+        F.coalesce(F.col("_topic"), F.col(request_col)).alias("topic"),
+        F.col("_topic").isNotNull().alias("topic_matched"),
     )

@@ -11,7 +11,7 @@ straightforward formulation.  Columns are cast to the Spark result types.
 WAREHOUSE_CHAIN = r"""
 WITH positions AS (
     SELECT file_name, line_no, line FROM (
-        SELECT *, row_number() OVER (PARTITION BY file_name, line_no ORDER BY batch_id, received_at) AS rn
+        SELECT *, row_number() OVER (PARTITION BY file_name, line_no ORDER BY batch_id, received_at, line NULLS LAST) AS rn
         FROM access_log) WHERE rn = 1
 ),
 lines AS (
@@ -481,3 +481,58 @@ STREAM_TOPIC_VIEWS_HOURLY = _with_chain("""
 SELECT date_trunc('hour', f.time) AS window_start, e.label AS topic, count(*) AS views
 FROM fact f JOIN entries e ON e.dimension = 'topic' AND e.id = f.topic_id GROUP BY 1, 2
 """)
+
+LANDING_TO_EXIT_PATHS = _with_chain("""
+SELECT landing_topic, exit_topic, count(*) AS visits, CAST(rank() OVER (ORDER BY count(*) DESC) AS INTEGER) AS rank
+FROM (SELECT arg_min_null(CASE WHEN topic_matched THEN topic END, (time, file_name, line_no)) AS landing_topic,
+          arg_max_null(CASE WHEN topic_matched THEN topic END, (time, file_name, line_no)) AS exit_topic
+      FROM sessionized GROUP BY sessionid, visit_no)
+GROUP BY landing_topic, exit_topic
+""")
+
+WEEKLY_VISITOR_RETENTION = _with_chain("""
+, active AS (SELECT DISTINCT sessionid, CAST(date_trunc('week', date) AS DATE) AS week FROM clean
+             WHERE sessionid <> '-'),
+firsts AS (SELECT sessionid, min(week) AS cohort_week FROM active GROUP BY sessionid),
+sizes AS (SELECT cohort_week, count(*) AS cohort_size FROM firsts GROUP BY cohort_week)
+SELECT cohort_week, CAST((week - cohort_week) // 7 AS INTEGER) AS weeks_since, count(*) AS visitors, cohort_size,
+    count(*) / cohort_size AS retention
+FROM active JOIN firsts USING (sessionid) JOIN sizes USING (cohort_week) GROUP BY cohort_week, week, cohort_size
+""")
+
+STRICT_INGEST_BY_FILE = _with_chain("""
+SELECT file_name, bool_and(layout_ok) AS loaded, count(*) AS lines,
+    CASE WHEN bool_and(layout_ok) THEN count(*) ELSE 0 END AS written_lines,
+    min(line_no) FILTER (WHERE NOT layout_ok) AS first_bad_line
+FROM lines GROUP BY file_name
+""")
+
+MONITOR_OUTAGES = _with_chain("""
+, probes AS (
+    SELECT time, file_name, line_no, CAST(status AS DOUBLE) >= 400 AS failed
+    FROM detail JOIN agent_winners USING (user_agent) WHERE device = '开启域名监控'),
+numbered AS (
+    SELECT *, count(*) FILTER (WHERE NOT failed) OVER (ORDER BY time, file_name, line_no) AS successes,
+        min(CASE WHEN NOT failed THEN time END) OVER (ORDER BY time, file_name, line_no
+            ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS next_ok
+    FROM probes)
+SELECT CAST(row_number() OVER (ORDER BY successes) AS INTEGER) AS outage_no, min(time) AS start_time,
+    max(time) AS last_failure, min(next_ok) AS recovered_at, count(*) AS failed_probes
+FROM numbered WHERE failed GROUP BY successes
+""")
+
+DAILY_PAGE_VIEW_CUBE = _with_chain("""
+, labelled AS (
+    SELECT c.date, f.sessionid, d.label AS device, t.label AS topic, l.label AS location, s.label AS source
+    FROM fact f JOIN clean c USING (file_name, line_no)
+    LEFT JOIN entries d ON d.dimension = 'device' AND d.id = f.device_id
+    LEFT JOIN entries t ON t.dimension = 'topic' AND t.id = f.topic_id
+    LEFT JOIN entries l ON l.dimension = 'location' AND l.id = f.location_id
+    LEFT JOIN entries s ON s.dimension = 'source' AND s.id = f.source_id)
+SELECT date, concat_ws(',', CASE WHEN grouping(device) = 0 THEN 'device' END,
+        CASE WHEN grouping(topic) = 0 THEN 'topic' END, CASE WHEN grouping(location) = 0 THEN 'location' END,
+        CASE WHEN grouping(source) = 0 THEN 'source' END) AS dims,
+    device, topic, location, source, count(*) AS views,
+    count(DISTINCT CASE WHEN sessionid <> '-' THEN sessionid END) AS visitors
+FROM labelled GROUP BY date, CUBE (device, topic, location, source)
+""")

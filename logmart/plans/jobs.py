@@ -2,7 +2,8 @@
 
 Each job reads the input folder, writes its layer under the work folder and
 returns the layer as written.  Whole tables are replaced; day-partitioned
-tables replace only the days present in the input.
+tables replace only the days present in the input, and a job returns and
+exports only those days.
 """
 
 from __future__ import annotations
@@ -14,11 +15,12 @@ from logmart.plans.layers import (
     CLEAN_COLUMNS,
     DETAIL_COLUMNS,
     FACT_COLUMNS,
+    LAYERS_VERSION,
     PARSED_COLUMNS,
     Warehouse,
 )
 from logmart.session import input_fingerprint, work_folder
-from logmart.sources.tables import export_csv, read_table, write_days, write_table
+from logmart.sources.tables import export_csv, read_days, read_table, write_days, write_table
 
 
 INPUT_TABLES = ["access_log", "ip_ranges", "agent_dictionary", "topic_rules", "dim_lines"]
@@ -32,7 +34,7 @@ def warehouse(spark: SparkSession, source: str, job: str) -> Warehouse:
     unchanged input read the layers instead of re-parsing the raw log.
     """
     fingerprint = input_fingerprint(spark, [f"{source.rstrip('/')}/{t}.parquet" for t in INPUT_TABLES])
-    shared = f"{work_folder(spark, 'layers', source)}/{fingerprint[:16]}"
+    shared = f"{work_folder(spark, 'layers', source)}/{LAYERS_VERSION}-{fingerprint[:16]}"
     return Warehouse(spark, source, work_folder(spark, job, source), shared=shared)
 
 
@@ -48,19 +50,25 @@ def enrich(wh: Warehouse) -> DataFrame:
     detail = wh.detail().select(*DETAIL_COLUMNS)
     write_days(detail, wh.out("detail"))
     write_table(wh.rejected().where(F.col("reason") == "bad_time"), wh.out("quarantine_time"))
-    return read_table(wh.spark, wh.out("detail"), detail.schema).select(*DETAIL_COLUMNS)
+    return read_days(wh.spark, wh.out("detail"), detail)
 
 
 def clean(wh: Warehouse) -> DataFrame:
-    """The clean detail table (written by the Warehouse when it has a folder)."""
-    return wh.clean().select(*CLEAN_COLUMNS)
+    """Write the clean detail table, replacing it."""
+    write_table(wh.clean().select(*CLEAN_COLUMNS), wh.out("clean_detail"))
+    return read_table(wh.spark, wh.out("clean_detail"))
 
 
-def star_fact(wh: Warehouse, csv_files: int = 1) -> DataFrame:
-    """Write the fact by day, export it as CSV, and return it as written."""
+def store_fact(wh: Warehouse) -> DataFrame:
+    """Write the fact by day and return this input's days as written."""
     fact = wh.fact().select(*FACT_COLUMNS)
     write_days(fact, wh.out("fact"))
-    stored = read_table(wh.spark, wh.out("fact"), fact.schema).select(*FACT_COLUMNS)
+    return read_days(wh.spark, wh.out("fact"), fact)
+
+
+def star_fact(wh: Warehouse, csv_files: int = 1) -> DataFrame:
+    """Write the fact by day, export it as CSV, and return it as written."""
+    stored = store_fact(wh)
     export_csv(stored, wh.out("fact_csv"), files=csv_files)
     return stored
 
@@ -95,4 +103,5 @@ def load_star_fact(spark: SparkSession, source: str) -> DataFrame:
 def build_time_dimension(spark: SparkSession, source: str) -> DataFrame:
     """Time dimension: every calendar hour with a clean hit, numbered in calendar order."""
     wh = warehouse(spark, source, "build_time_dimension")
-    return wh.time_dimension().select("id", "year", "month", "day", "hour")
+    write_table(wh.time_dimension().select("id", "year", "month", "day", "hour"), wh.out("dim_time"))
+    return read_table(spark, wh.out("dim_time"))

@@ -20,8 +20,7 @@ from logmart.functions.referers import referer_source_id, referer_source_label
 from logmart.operators import dimensions as dims
 from logmart.operators.enrich import (
     classify_device_with,
-    classify_topic_by_join,
-    classify_topic_with,
+    classify_topic,
     dictionary_winners,
     locate_in_segments,
     range_segments,
@@ -30,12 +29,12 @@ from logmart.operators.enrich import (
 from logmart.operators.parse import PARSED_FIELDS, add_hit_time, parse_lines, rejected
 from logmart.operators.visits import sessionize, visit_metrics
 from logmart.sources import landing, lookups
-from logmart.plans.sizing import broadcast_if_small
+from logmart.plans.sizing import measured
 from logmart.session import path_exists, read_marker, write_marker
 from logmart.sources.tables import read_table, write_table
 
-MAX_BROADCAST_ROWS = 5_000_000
-MAX_COMPILED_RULES = 2000
+# Part of the key of stored shared layers: raise it when the rows or columns of a layer change.
+LAYERS_VERSION = 2
 
 POSITION = ["file_name", "line_no"]
 PARSED_COLUMNS = POSITION + PARSED_FIELDS
@@ -82,6 +81,10 @@ class Warehouse:
             raise ValueError("this step writes tables; give the Warehouse a folder")
         return f"{self.folder}/{name}"
 
+    def use(self, layer: str, stored: DataFrame) -> None:
+        """Take a stored table as ``layer`` instead of building it."""
+        self._cache[layer] = stored
+
     def _memo(self, name: str, build) -> DataFrame:
         if name not in self._cache:
             self._cache[name] = build()
@@ -102,23 +105,16 @@ class Warehouse:
 
     def topic_rules(self) -> DataFrame:
         return self._memo("topic_rules", lambda: lookups.parse_topic_rules(
-            lookups.read_lookup(self.spark, self.path("topic_rules"))))
+            lookups.read_lookup(self.spark, self.path("topic_rules"))).cache())
 
     def range_buckets(self) -> DataFrame:
-        """Disjoint IP segments by /16 bucket, stored, cached and size-checked for broadcast."""
-        return self._memo("range_buckets", lambda: self._small(
+        """Disjoint IP segments by /16 bucket, stored and cached."""
+        return self._memo("range_buckets", lambda: measured(
             self._persist("range_buckets", lambda: segment_buckets(range_segments(self.ip_ranges())))))
 
     def agent_winners(self) -> DataFrame:
-        """One dictionary entry per agent key, cached and size-checked for broadcast."""
-        return self._memo("agent_winners", lambda: self._small(dictionary_winners(self.agent_dictionary())))
-
-    def topic_rule_rows(self) -> list | None:
-        """The rules as rows when few enough to compile into one expression, else None."""
-        if "topic_rule_rows" not in self._cache:
-            rows = self.topic_rules().limit(MAX_COMPILED_RULES + 1).collect()
-            self._cache["topic_rule_rows"] = rows if len(rows) <= MAX_COMPILED_RULES else None
-        return self._cache["topic_rule_rows"]
+        """One dictionary entry per agent key, cached."""
+        return self._memo("agent_winners", lambda: measured(dictionary_winners(self.agent_dictionary())))
 
     def dimension_lines(self) -> DataFrame:
         return lookups.read_dimension_lines(self.spark, self.path("dim_lines"))
@@ -130,13 +126,6 @@ class Warehouse:
             return dims.validate_dimensions(entries) if validate else entries
         return self._memo(f"dimension_entries_{validate}", build)
 
-    def dimensions_broadcastable(self) -> bool:
-        """Whether the label dimensions are small enough to broadcast (checked once)."""
-        if "dimensions_broadcastable" not in self._cache:
-            rows = self.dimension_entries().limit(MAX_BROADCAST_ROWS + 1).count()
-            self._cache["dimensions_broadcastable"] = rows <= MAX_BROADCAST_ROWS
-        return self._cache["dimensions_broadcastable"]
-
     # -- layers ---------------------------------------------------------------
 
     def positions(self) -> DataFrame:
@@ -170,23 +159,18 @@ class Warehouse:
         def plan():
             ok = self.detail().where(F.col("status").try_cast("int") < 400)
             with_device = classify_device_with(ok, self.agent_winners())
-            rows = self.topic_rule_rows()
-            if rows is None:
-                with_topic = classify_topic_by_join(with_device, self.topic_rules())
-            else:
-                with_topic = classify_topic_with(with_device, rows)
+            with_topic = classify_topic(with_device, self.topic_rules())
             return with_topic.select(*CLEAN_COLUMNS, *CLEAN_EXTRAS)
         return self._memo("clean", lambda: self._persist("clean", plan))
 
     def time_dimension(self) -> DataFrame:
-        return self._memo("time_dimension", lambda: self._small(
+        return self._memo("time_dimension", lambda: measured(
             self._persist("time_dimension", lambda: dims.time_dimension(self.clean()))))
 
     def fact(self) -> DataFrame:
         """One row per clean hit with integer keys; also ``date`` and ``path`` for reports."""
         def build():
-            keyed = dims.resolve_keys(self.clean(), self.dimension_entries(), self.time_dimension(),
-                                      broadcast=self.dimensions_broadcastable())
+            keyed = dims.resolve_keys(self.clean(), self.dimension_entries(), self.time_dimension())
             return keyed.select(
                 *FACT_COLUMNS[:8],
                 referer_source_id(F.col("referer")).alias("source_id"),
@@ -204,10 +188,6 @@ class Warehouse:
 
     # -- storage --------------------------------------------------------------
 
-    def _small(self, df: DataFrame) -> DataFrame:
-        """Cache a lookup-sized table and mark it for broadcast if its size allows."""
-        return broadcast_if_small(df.cache(), MAX_BROADCAST_ROWS)
-
     def _persist(self, name: str, build) -> DataFrame:
         """Write a layer and read it back.
 

@@ -15,8 +15,7 @@ from logmart.functions.referers import referer_source_id, referer_source_label
 from logmart.operators.dimensions import dimension_conflicts
 from logmart.operators.enrich import (
     classify_device_with,
-    classify_topic_by_join,
-    classify_topic_with,
+    classify_topic,
     locate_in_segments,
 )
 from logmart.plans.jobs import warehouse
@@ -72,11 +71,7 @@ def classify_topics(spark: SparkSession, source: str) -> DataFrame:
     """Every distinct request line with its path, site section (or itself), match flag and hits."""
     wh = warehouse(spark, source, "classify_topics")
     per_request = wh.parsed().groupBy("request").agg(F.count(F.lit(1)).alias("hits"))
-    rows = wh.topic_rule_rows()
-    if rows is None:
-        classified = classify_topic_by_join(per_request, wh.topic_rules())
-    else:
-        classified = classify_topic_with(per_request, rows)
+    classified = classify_topic(per_request, wh.topic_rules())
     return classified.select("request", "path", "topic", F.col("topic_matched").alias("matched"), "hits")
 
 

@@ -6,16 +6,22 @@ before joining labels, so the hits themselves are never shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import combinations
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logmart.functions.times import utc_date
 from logmart.functions.referers import referer_source_id, referer_source_label
 from logmart.functions.requests import is_static_asset
 from logmart.operators import reports
+from logmart.operators.dimensions import label_dimension
 from logmart.plans.jobs import warehouse
-from logmart.plans.sizing import broadcast_if_small
-from logmart.plans.layers import MAX_BROADCAST_ROWS, Warehouse
+from logmart.plans.layers import Warehouse
+from logmart.sources.tables import read_table
+
+# Dimensions of the daily cube, in the order of its columns.
+CUBE = ["device", "topic", "location", "source"]
 
 
 def _views(wh: Warehouse, dimension: str) -> DataFrame:
@@ -151,7 +157,7 @@ def _visitors_by_topic(wh: Warehouse, exact: bool) -> DataFrame:
     if exact:
         per_key = pairs.distinct().groupBy("topic_id").agg(F.count("v").alias("_v"))
         return per_key.join(dim, "topic_id").groupBy("topic").agg(F.sum("_v").cast("bigint").alias("_v"))
-    per_topic = pairs.join(broadcast_if_small(dim, MAX_BROADCAST_ROWS), "topic_id")
+    per_topic = pairs.join(dim, "topic_id")
     return per_topic.groupBy("topic").agg(F.approx_count_distinct("v", 0.01).cast("double").alias("_v"))
 
 
@@ -197,3 +203,39 @@ def views_by_topic_without_assets(spark: SparkSession, source: str) -> DataFrame
     wh = warehouse(spark, source, "views_by_topic_without_assets")
     pages = wh.fact().where(~is_static_asset(F.col("path")))
     return reports.views_by_label(pages, wh.dimension_entries(), "topic").select("topic", "sum_pv")
+
+
+def weekly_visitor_retention(spark: SparkSession, source: str) -> DataFrame:
+    """Per week of first visit (its Monday) and week since: visitors who came, and their share of the cohort."""
+    hits = warehouse(spark, source, "weekly_visitor_retention").clean().where(F.col("sessionid") != "-")
+    monday = F.date_sub("date", F.weekday("date"))
+    visitors = hits.groupBy("sessionid").agg(F.min(monday).alias("cohort_week"), F.collect_set(monday).alias("weeks"))
+    active = visitors.select("cohort_week", F.explode("weeks").alias("week")).groupBy(
+        "cohort_week", (F.date_diff("week", "cohort_week") / 7).cast("int").alias("weeks_since")).agg(
+        F.count(F.lit(1)).alias("visitors"))
+    # Everyone of a cohort is active in week 0.
+    size = F.max(F.when(F.col("weeks_since") == 0, F.col("visitors"))).over(Window.partitionBy("cohort_week"))
+    return active.withColumn("cohort_size", size).withColumn("retention", F.col("visitors") / F.col("cohort_size"))
+
+
+def daily_page_view_cube(spark: SparkSession, source: str) -> DataFrame:
+    """Views and distinct visitors per date for all 16 combinations of the four label dimensions.
+
+    Hits are first folded to one row per date, keys and visitor; only those rows
+    are repeated for the combinations.  The cube is stored by date.
+    """
+    wh = warehouse(spark, source, "daily_page_view_cube")
+    folded = wh.fact().groupBy("date", *[f"{d}_id" for d in CUBE], "sessionid").agg(F.count(F.lit(1)).alias("n"))
+    for dimension in CUBE:
+        labels = label_dimension(wh.dimension_entries(), dimension)
+        folded = folded.join(labels.select(F.col("id").alias(f"{dimension}_id"), F.col("label").alias(dimension)),
+                             f"{dimension}_id", "left")
+    subsets = [[d for d in CUBE if d in chosen] for n in range(len(CUBE) + 1) for chosen in combinations(CUBE, n)]
+    known = F.when(F.col("sessionid") != "-", F.col("sessionid"))
+    cube = folded.groupingSets([[F.col(c) for c in ["date", *subset]] for subset in subsets], "date", *CUBE).agg(
+        F.concat_ws(",", *[F.when(F.grouping(d) == 0, F.lit(d)) for d in CUBE]).alias("dims"),
+        F.sum("n").alias("views"), F.countDistinct(known).alias("visitors"))
+    columns = ["date", "dims", *CUBE, "views", "visitors"]
+    cube.select(*columns).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
+        "date").parquet(wh.out("cube"))
+    return read_table(spark, wh.out("cube"), cube.select(*columns).schema).select(*columns)

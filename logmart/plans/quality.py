@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmart.functions.network import is_ipv4
+from logmart.operators.enrich import classify_device_with
+from logmart.operators.models import MONITOR_DEVICE
+from logmart.operators.outages import failure_runs
 from logmart.plans.jobs import warehouse
 from logmart.plans.layers import Warehouse
+from logmart.sources.tables import write_table
 
 _FILE_HOUR = r"access-([0-9]{10})\.log$"
 
@@ -123,3 +127,25 @@ def unclassified_requests(spark: SparkSession, source: str) -> DataFrame:
     """Request paths of clean hits that match no site-section rule, with hits."""
     clean = warehouse(spark, source, "unclassified_requests").clean()
     return clean.where(~F.col("topic_matched")).groupBy("path").agg(F.count(F.lit(1)).alias("hits"))
+
+
+def strict_ingest_by_file(spark: SparkSession, source: str) -> DataFrame:
+    """Load each log file whole or not at all: one line that does not fit the layout fails its file."""
+    wh = warehouse(spark, source, "strict_ingest_by_file")
+    bad = F.min(F.when(~F.col("layout_ok"), F.col("line_no")))
+    files = wh.lines().groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"), bad.alias("first_bad_line"))
+    files = files.withColumn("loaded", F.col("first_bad_line").isNull())
+    write_table(wh.parsed().join(files.where("loaded"), "file_name", "left_semi"), wh.out("strict_parsed"))
+    return files.select("file_name", "loaded", "lines",
+                        F.when(F.col("loaded"), F.col("lines")).otherwise(0).alias("written_lines"), "first_bad_line")
+
+
+def monitor_outages(spark: SparkSession, source: str) -> DataFrame:
+    """Unbroken runs of failed monitoring probes, with their start, recovery and length."""
+    wh = warehouse(spark, source, "monitor_outages")
+    probes = classify_device_with(wh.detail(), wh.agent_winners()).where(
+        F.col("device_matched") & (F.col("device") == MONITOR_DEVICE))
+    # The status is a number of any length, compared as text.
+    code = F.regexp_replace("status", "^0+", "")
+    failed = (F.length(code) > 3) | ((F.length(code) == 3) & (code >= "400"))
+    return failure_runs(probes.select("time", "file_name", "line_no", failed.alias("failed")))

@@ -1,18 +1,16 @@
-"""Size checks before a broadcast."""
+"""Lookup tables with a measured size."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+def measured(df: DataFrame) -> DataFrame:
+    """Cache ``df`` whole, so that the planner knows its bytes before it joins it.
 
-    Beyond the bound the plain DataFrame is returned and Spark chooses the
-    join (adaptive execution can still broadcast it from run-time sizes).
-    Counting stops at ``max_rows + 1`` so a large input is not scanned whole.
+    Spark then broadcasts the table below ``spark.sql.autoBroadcastJoinThreshold``
+    and shuffles both sides above it; no hint overrides that choice.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    cached = df.cache()
+    cached.count()
+    return cached

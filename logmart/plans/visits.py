@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.fpm import FPGrowth
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logmart.functions.times import utc_date
 from logmart.operators.visits import consecutive_pairs, drop_last_visit, sessionize
 from logmart.plans.jobs import warehouse
-from logmart.plans.sizing import broadcast_if_small
-from logmart.plans.layers import MAX_BROADCAST_ROWS, Warehouse
+from logmart.plans.layers import Warehouse
+from logmart.session import work_folder
+from logmart.sources.tables import read_table, write_table
 
 
 def sessionize_hits(spark: SparkSession, source: str) -> DataFrame:
@@ -48,11 +50,13 @@ def daily_visit_summary(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _landing(wh: Warehouse) -> DataFrame:
-    """Per visit: its landing hit's site section (null when no rule matched) and its depth."""
+    """Per visit: the site sections of its first and last hit (null when no rule matched) and its depth."""
     hits = wh.sessionized()
+    order = F.struct("time", "file_name", "line_no")
     topic = F.when(F.col("topic_matched"), F.col("topic"))
     return hits.groupBy("sessionid", "visit_no").agg(
-        F.min_by(topic, F.struct("time", "file_name", "line_no")).alias("landing_topic"),
+        F.min_by(topic, order).alias("landing_topic"),
+        F.max_by(topic, order).alias("exit_topic"),
         F.count(F.lit(1)).alias("hits"),
     )
 
@@ -65,6 +69,38 @@ def bounce_rate_by_landing_topic(spark: SparkSession, source: str) -> DataFrame:
     ).withColumn("bounce_rate", F.col("bounces") / F.col("visits"))
 
 
+def landing_to_exit_paths(spark: SparkSession, source: str) -> DataFrame:
+    """Visits per pair of landing and exit section, ranked by visits (ties share a rank)."""
+    pairs = _landing(warehouse(spark, source, "landing_to_exit_paths")).groupBy("landing_topic", "exit_topic").agg(
+        F.count(F.lit(1)).alias("visits"))
+    # The window holds one row per pair of sections, whatever the number of visits.
+    return pairs.withColumn("rank", F.rank().over(Window.orderBy(F.desc("visits")))).orderBy("rank")
+
+
+def section_associations(spark: SparkSession, source: str, share: int = 200) -> DataFrame:
+    """Association rules between sections read in one visit, from sets in at least 1/``share`` of all visits."""
+    hits = warehouse(spark, source, "section_associations").sessionized()
+    visits = hits.groupBy("sessionid", "visit_no").agg(
+        F.collect_set(F.when(F.col("topic_matched"), F.col("topic"))).alias("items"))
+    folder = work_folder(spark, "section_associations")
+    write_table(visits.select("items"), folder)
+    baskets = read_table(spark, folder)
+    total = baskets.count()
+    # A slightly lower support, then an exact test, so that rounding loses no set.
+    found = FPGrowth(minSupport=(1 - 1e-9) / share).fit(baskets).freqItemsets.where(F.col("freq") * share >= total)
+    sets = found.select(F.array_sort("items").alias("items"), "freq").cache()
+    rules = sets.where(F.size("items") > 1).select(
+        "items", F.col("freq").alias("set_visits"), F.explode("items").alias("section"))
+    rules = rules.withColumn("given_items", F.array_remove("items", F.col("section")))
+    given = sets.select(F.col("items").alias("given_items"), F.col("freq").alias("given_visits"))
+    single = sets.where(F.size("items") == 1).select(
+        F.col("items")[0].alias("section"), F.col("freq").alias("section_visits"))
+    confidence = F.col("set_visits") / F.col("given_visits")
+    return rules.join(given, "given_items").join(single, "section").select(
+        F.array_join("given_items", " ").alias("given"), "section", "set_visits", confidence.alias("confidence"),
+        (confidence / (F.col("section_visits") / F.lit(total))).alias("lift"))
+
+
 def section_moves(wh: Warehouse) -> DataFrame:
     """(from_topic, to_topic, transitions) over consecutive hits within visits."""
     hits = wh.sessionized().withColumn("_topic", F.when(F.col("topic_matched"), F.col("topic")))
@@ -97,7 +133,7 @@ def visit_metrics_by_dimension(spark: SparkSession, source: str) -> DataFrame:
     out = None
     for dim, key in keys.items():
         labels = entries.where(F.col("dimension") == dim).select(F.col("id").alias(key), F.col("label"))
-        part = per_visit.join(broadcast_if_small(labels, MAX_BROADCAST_ROWS), key).groupBy("label").agg(
+        part = per_visit.join(labels, key).groupBy("label").agg(
             F.count(F.lit(1)).alias("visits"),
             F.avg("step_length").alias("avg_steps"),
             F.avg("duration_ms").alias("avg_duration_ms"),

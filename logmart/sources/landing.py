@@ -31,11 +31,12 @@ def read_landed(spark: SparkSession, path: str) -> DataFrame:
 def distinct_positions(landed: DataFrame) -> DataFrame:
     """One row per (file_name, line_no): the first landed copy.
 
-    The first copy is the one of the lowest batch, then the earliest arrival.
+    The first copy is the one of the lowest batch, then the earliest arrival,
+    then the lowest text in code point order, null last.
     Copies share a position, so the aggregation hashes on the position and
     its partial step folds copies before the shuffle.
     """
-    first = F.struct("batch_id", "received_at", "line")
+    first = F.struct("batch_id", "received_at", F.col("line").isNull().alias("empty"), "line")
     return (
         landed.groupBy(*POSITION)
         .agg(F.min(first).alias("first"))

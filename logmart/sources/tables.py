@@ -46,6 +46,43 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return reader.parquet(path)
 
 
+def read_days(spark: SparkSession, path: str, written: DataFrame) -> DataFrame:
+    """The stored rows of the days that ``written`` has; days left by earlier runs stay out."""
+    stored = read_table(spark, path, written.schema)
+    return same_days(stored, written)
+
+
+def same_days(stored: DataFrame, written: DataFrame) -> DataFrame:
+    """Rows of ``stored`` whose day occurs in ``written``, with the columns of ``written``."""
+    days = written.select(*DAY_PARTITIONS).distinct()
+    return stored.join(days, DAY_PARTITIONS, "left_semi").select(*written.columns)
+
+
+def save_named(df: DataFrame, name: str, root: str, by_day: bool = False) -> DataFrame:
+    """Store ``df`` as the catalog table ``name`` (``database.table``) and read it back by name.
+
+    A missing database or table is created, its files under ``root``; a table
+    that exists keeps its place.  With ``by_day`` only the days of ``df`` are
+    replaced and returned, else the whole table is.
+    """
+    spark = df.sparkSession
+    database, table = name.split(".")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in df.schema)
+    layout = f"PARTITIONED BY ({', '.join(DAY_PARTITIONS)})" if by_day else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {layout} "
+              f"LOCATION '{root}/{database}/{table}'")
+    location = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()["data_type"]
+    if by_day:
+        write_days(df, location)
+        spark.catalog.recoverPartitions(name)
+    else:
+        write_table(df, location)
+    spark.catalog.refreshTable(name)
+    stored = spark.table(name)
+    return same_days(stored, df) if by_day else stored.select(*df.columns)
+
+
 def export_csv(df: DataFrame, path: str, files: int = 1) -> None:
     """Export as comma-separated, uncompressed text with a header, replacing the folder.
 

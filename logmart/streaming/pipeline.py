@@ -26,11 +26,10 @@ from pyspark.sql import types as T
 
 from logmart.functions.referers import referer_source_label
 from logmart.operators.dimensions import label_dimension
-from logmart.operators.enrich import classify_device_with, classify_topic_with, locate_in_segments
+from logmart.operators.enrich import classify_device_with, classify_topic, locate_in_segments
 from logmart.operators.parse import add_hit_time, parse_lines, rejected
 from logmart.operators.visits import VISIT_GAP_MS
-from logmart.plans.layers import CALENDAR, MAX_BROADCAST_ROWS, PARSED_COLUMNS, Warehouse
-from logmart.plans.sizing import broadcast_if_small
+from logmart.plans.layers import CALENDAR, PARSED_COLUMNS, Warehouse
 from logmart.sources.landing import LANDED_SCHEMA
 
 STREAM_DETAIL_COLUMNS = [
@@ -79,7 +78,7 @@ class StreamJobs:
     def _clean(self, lines: DataFrame) -> DataFrame:
         ok = self._detail(lines).where(F.col("status").try_cast("int") < 400)
         with_device = classify_device_with(ok, self.lookups.agent_winners())
-        return classify_topic_with(with_device, self.lookups.topic_rule_rows())
+        return classify_topic(with_device, self.lookups.topic_rules())
 
     def _run(self, df: DataFrame, name: str, sink, output_mode: str = "append") -> None:
         query = (
@@ -132,7 +131,7 @@ class StreamJobs:
         """Clean hits per (event-time hour, site-section label with a dimension id)."""
         out = f"{self.folder}/topic_hourly_views"
         topics = label_dimension(self.lookups.dimension_entries(), "topic").select(F.col("label").alias("topic"))
-        hits = self._clean(self._lines()).join(broadcast_if_small(topics, MAX_BROADCAST_ROWS), "topic")
+        hits = self._clean(self._lines()).join(topics, "topic")
         counts = hits.groupBy(F.window("time", "1 hour"), "topic").agg(F.count(F.lit(1)).alias("views"))
 
         def sink(batch: DataFrame, epoch: int) -> None:

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from logmart.operators.enrich import (
     classify_device,
     classify_topic,
-    classify_topic_by_join,
     geolocate,
 )
 from logmart.sources.lookups import parse_agent_dictionary, parse_ip_ranges, parse_topic_rules
@@ -61,9 +60,17 @@ def test_topic_rules_last_match_wins(spark):
         "GET /about HTTP/1.1": ("GET /about HTTP/1.1", False), "-": ("-", False),
         "GET /nodejs?x=1 HTTP/1.1": ("nodejs", True),
     }
-    for classify in (classify_topic, classify_topic_by_join):
-        got = {r.request: (r.topic, r.topic_matched) for r in classify(hits, rules).collect()}
-        assert got == expected
+    got = {r.request: (r.topic, r.topic_matched) for r in classify_topic(hits, rules).collect()}
+    assert got == expected
+
+
+def test_thousands_of_topic_rules(spark):
+    rules = spark.createDataFrame([(n, f"t{n}", f"/p{n}") for n in range(1, 2502)],
+                                  "line_no bigint, topic string, prefix string")
+    hits = spark.createDataFrame([("GET /p2501/x HTTP/1.1",), ("GET /p77 HTTP/1.1",), ("GET /q HTTP/1.1",)], "request string")
+    got = {r.path: r.topic for r in classify_topic(hits, rules).collect()}
+    # /p2501 also begins with /p2, /p25 and /p250; the last rule of the file wins.
+    assert got == {"/p2501/x": "t2501", "/p77": "t77", "/q": "GET /q HTTP/1.1"}
 
 
 def test_lookups_keep_row_count(spark, small):

@@ -31,13 +31,58 @@ def test_star_fact_csv_and_rerun(spark, small, scratch):
     assert sorted(again.collect()) == first_rows
 
 
+def test_jobs_return_only_their_own_days(spark, small, scratch):
+    folder = f"{scratch}/w"
+    jobs.enrich(Warehouse(spark, small, folder))
+    jobs.store_fact(Warehouse(spark, small, folder))
+    all_days = read_table(spark, f"{folder}/fact").select("year", "month", "day").distinct().count()
+    landed = Warehouse(spark, small).landed()
+    first_file = landed.agg(F.min("file_name")).first()[0]
+    fewer = Warehouse(spark, small, folder, landed=landed.where(F.col("file_name") == first_file))
+    detail, fact = jobs.enrich(fewer), jobs.star_fact(fewer)
+    assert detail.select("file_name").distinct().count() == 1
+    assert fact.count() == jobs.clean(fewer).count() > 0
+    assert read_table(spark, f"{folder}/fact").select("year", "month", "day").distinct().count() == all_days
+
+
+def test_label_ids_stay_when_data_grows(spark, small, scratch):
+    landed = Warehouse(spark, small).landed()
+    part = landed.where(F.col("line_no") % 2 == 0)
+    def ids(source):
+        rows = publish.extend_stored_labels(Warehouse(spark, small, f"{scratch}/w", landed=source)).collect()
+        return {(r.dimension, r.label): (r.id, r.is_new) for r in rows}
+    first, grown = ids(part), ids(landed)
+    assert len(grown) > len(first)
+    assert {key: grown[key] for key in first} == first
+    assert len({(key[0], value[0]) for key, value in grown.items()}) == len(grown)
+    assert ids(landed) == grown
+
+
+def test_named_layers_can_be_read_by_name(spark, small):
+    def counts():
+        rows = publish.publish_named_layers(spark, small).collect()
+        return {f"{r.database_name}.{r.table_name}": r.row_count for r in rows}
+    first = counts()
+    clean = Warehouse(spark, small).clean().count()
+    assert len(first) == 9 and first["log_star.fact"] == first["log_dwd.clean"] == clean
+    assert spark.sql("SELECT count(*) FROM log_star.fact WHERE topic_id IS NOT NULL").first()[0] > 0
+    assert counts() == first
+
+
+def test_reports_for_all_dates_equal_the_full_reports(spark, small):
+    full = publish.publish_pageview_reports(spark, small).collect()
+    ranged = publish.pageview_reports_for_dates(spark, small, "0001-01-01", "9999-12-31").collect()
+    assert sorted(full, key=repr) == sorted(ranged, key=repr)
+    assert publish.pageview_reports_for_dates(spark, small, "2024-03-17", "2024-03-11").count() == 0
+
+
 def test_jdbc_serving_round_trip(spark, small, scratch):
     # An embedded, in-memory Derby database: no server, visible to this process only.
     serving = Serving.jdbc("jdbc:derby:memory:logmart_test;create=true",
                            {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
     wh = Warehouse(spark, small, f"{scratch}/w")
-    first = publish.publish_reports(wh, serving).where(F.col("report") == "pv_topic").count()
-    publish.publish_reports(wh, serving)
+    first = publish.publish_reports(wh, serving, wh.fact()).where(F.col("report") == "pv_topic").count()
+    publish.publish_reports(wh, serving, wh.fact())
     assert serving.read(spark, "pv_topic").count() == first > 0
 
 

@@ -93,3 +93,25 @@ def test_busy_visitor_spreads_over_narrow_slices(spark):
     got = {r.line_no: r.visit_no for r in out.collect()}
     assert got == brute_force(rows)
     assert out.where("sessionid = 'hot'").select("_slice").distinct().count() > 24
+
+
+def test_section_associations_match_counted_sets(spark, small):
+    from itertools import combinations
+
+    from logmart.plans import visits as plans
+    from logmart.plans.layers import Warehouse
+
+    baskets = {}
+    for r in Warehouse(spark, small).sessionized().select("sessionid", "visit_no", "topic", "topic_matched").collect():
+        baskets.setdefault((r.sessionid, r.visit_no), set()).update([r.topic] if r.topic_matched else [])
+    counts = {}
+    for basket in baskets.values():
+        for size in range(1, len(basket) + 1):
+            for chosen in combinations(sorted(basket), size):
+                counts[chosen] = counts.get(chosen, 0) + 1
+    expected = {
+        (" ".join(s for s in chosen if s != member), member): n
+        for chosen, n in counts.items() if len(chosen) > 1 and n * 200 >= len(baskets) for member in chosen
+    }
+    got = {(r.given, r.section): r.set_visits for r in plans.section_associations(spark, small).collect()}
+    assert got == expected
