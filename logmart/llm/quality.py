@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logmart.llm.samples import labelled_sample
+from logmart.llm.samples import labelled_sample, labelled_texts
 from logmart.llm.tables import stored
 
 CODES = np.arange(256)
@@ -134,6 +134,5 @@ def score_quality(docs: DataFrame, labelled: DataFrame, host: str, path: str, pe
 def document_quality(spark: SparkSession, source: str) -> DataFrame:
     """Quality of every document; its source is the host, and the source's documents in one language are a path."""
     docs = spark.read.parquet(f"{source}/documents.parquet")
-    labels = spark.read.parquet(f"{source}/labels.parquet").where("quality is not null")
-    labelled = docs.select("doc_id", "text").join(labels.select("doc_id", "quality"), "doc_id")
-    return score_quality(docs, labelled, "source", "lang")
+    labels = spark.read.parquet(f"{source}/labels.parquet")
+    return score_quality(docs, labelled_texts(docs, labels, "quality", 2_000), "source", "lang")

@@ -11,6 +11,23 @@ def in_fold(parts: int, part: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part, F.lit(False))
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, per_label: int) -> DataFrame:
+    """``doc_id, text`` and ``label`` of about ``per_label`` documents of each value of ``labels`` (``doc_id, label``).
+
+    The labels are thinned by a hash of doc_id before any text joins them, so
+    their number is bounded, they can be broadcast, and no text is shuffled.
+    """
+    known = labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull()).select("doc_id", label).distinct()
+    rates = known.groupBy(label).agg((per_label / F.count("*")).alias("_rate"))
+    chosen = known.join(F.broadcast(rates), label).where(_place() < F.col("_rate")).select("doc_id", label)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+
+
+def _place() -> Column:
+    """A number from 0 to 1 that depends on doc_id only."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(5), "doc_id"), 1) / float(2**63)
+
+
 def labelled_sample(docs: DataFrame, label: str, per_label: int, most_bytes: int = 40 << 20) -> list[Row]:
     """About ``per_label`` documents of each label value, chosen by a hash of doc_id, in order of doc_id.
 
@@ -21,6 +38,5 @@ def labelled_sample(docs: DataFrame, label: str, per_label: int, most_bytes: int
     sizes = usable.groupBy(label).agg(F.count("*").alias("_n"), F.avg(F.octet_length("text")).alias("_bytes"))
     sizes = sizes.select(label, F.least(F.lit(1.0), per_label / F.col("_n")).alias("_rate"), "_n", "_bytes")
     total = sizes.agg(F.sum(F.col("_rate") * F.col("_n") * F.col("_bytes"))).first()[0] or 0.0
-    place = F.shiftrightunsigned(F.xxhash64(F.lit(5), "doc_id"), 1) / float(2**63)
-    chosen = usable.join(F.broadcast(sizes), label).where(place < F.col("_rate") * min(1.0, most_bytes / max(total, 1.0)))
+    chosen = usable.join(F.broadcast(sizes), label).where(_place() < F.col("_rate") * min(1.0, most_bytes / max(total, 1.0)))
     return sorted(chosen.select("doc_id", "text", F.col(label).alias("label")).collect(), key=lambda r: (r.doc_id is None, r.doc_id, r.text))

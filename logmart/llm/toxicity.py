@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmart.llm.recurrent import RecurrentScorer, windows, words_of
-from logmart.llm.samples import in_fold, labelled_sample
+from logmart.llm.samples import in_fold, labelled_sample, labelled_texts
 
 WINDOW = 64
 STRIDE = 48
@@ -197,6 +197,6 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, per_label: int = 1_500)
 def document_toxicity(spark: SparkSession, source: str) -> DataFrame:
     """Toxicity of every document, learned from two of three parts of the labelled documents."""
     docs = spark.read.parquet(f"{source}/documents.parquet").select("doc_id", "text")
-    labels = spark.read.parquet(f"{source}/labels.parquet").where(~in_fold(3, 1) & F.col("toxic").isNotNull())
-    found = score_toxicity(docs, docs.join(labels.select("doc_id", "toxic"), "doc_id"))
+    labels = spark.read.parquet(f"{source}/labels.parquet").where(~in_fold(3, 1))
+    found = score_toxicity(docs, labelled_texts(docs, labels, "toxic", 1_500))
     return found.select("doc_id", in_fold(3, 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
