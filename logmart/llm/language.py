@@ -45,50 +45,98 @@ def subwords(text: str, buckets: int) -> Iterator[np.ndarray]:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Per bucket, what it adds to each language's score; ``scale`` calibrates, ``reject`` is the least trusted score."""
+    """What each bucket adds to the score of every language and, in as many columns again, to the text's familiarity with it.
+
+    ``scale`` calibrates the scores and ``reject`` is the least trusted one.
+    Familiarity is the mean log frequency of a text's runs in a language;
+    ``familiar`` holds the least that texts of each language have.
+    """
 
     languages: list[str]
-    scores: np.ndarray
+    tables: np.ndarray
     bias: np.ndarray
+    familiar: np.ndarray
     scale: float = 1.0
     reject: float = 0.0
 
-    def probabilities(self, text: str | None) -> np.ndarray | None:
-        """Calibrated probability of each language over the whole text; None without a letter."""
-        total, count = np.zeros(len(self.languages)), 0
-        for runs in subwords(text or "", len(self.scores)):
-            total += self.scores.take(runs, axis=0).sum(axis=0, dtype=np.float64)
+    def measure(self, text: str | None) -> tuple[np.ndarray, np.ndarray] | None:
+        """Calibrated probability of each language and familiarity with it, over the whole text; None without a letter."""
+        total, count = np.zeros(self.tables.shape[1]), 0
+        for runs in subwords(text or "", len(self.tables)):
+            total += self.tables.take(runs, axis=0).sum(axis=0, dtype=np.float64)
             count += len(runs)
         if not count or not self.languages:
             return None
-        logits = self.scale * (total / count + self.bias)
+        means = total / count
+        logits = self.scale * (means[:len(self.languages)] + self.bias)
         odds = np.exp(logits - logits.max())
-        return odds / odds.sum()
+        return odds / odds.sum(), means[len(self.languages):]
 
     def judge(self, text: str | None) -> tuple[str, float, bool]:
         """Language, score and whether to accept it."""
-        found = self.probabilities(text)
+        found = self.measure(text)
         if found is None:
             return "und", 0.0, not self.languages
-        return self.languages[int(found.argmax())], float(found.max()), bool(found.max() >= self.reject)
+        odds, familiarity = found
+        best = int(odds.argmax())
+        return self.languages[best], float(odds[best]), bool(odds[best] >= self.reject and familiarity[best] >= self.familiar[best])
+
+
+def run_frequencies(texts: list[str], target: np.ndarray, languages: int, buckets: int) -> np.ndarray:
+    """Log frequency of each bucket in each language, every text counting alike; a tenth is spread over all buckets."""
+    totals = np.zeros((languages, buckets))
+    for text, label in zip(texts, target):
+        counts = np.zeros(buckets)
+        for runs in subwords(text, buckets):
+            counts += np.bincount(runs, minlength=buckets)
+        totals[label] += counts / max(1.0, counts.sum())
+    shares = totals / np.maximum(totals.sum(axis=1, keepdims=True), 1e-9)
+    return np.log(0.9 * shares + 0.1 / buckets).T.astype(np.float32)
+
+
+def least_familiar(familiarity: np.ndarray, truth: np.ndarray, error: float) -> np.ndarray:
+    """The least familiarity at which a text passes as each language.
+
+    Every text stands once for its own language and once, with that language
+    left out, for one that was never learned.  The limit is where the two are
+    told apart best, but no language loses more than ``error`` of its texts.
+    """
+    rows = np.arange(len(truth))
+    own = familiarity[rows, truth]
+    others = familiarity.copy()
+    others[rows, truth] = -np.inf
+    limit = np.inf
+    if familiarity.shape[1] > 1:
+        values = np.concatenate([own, others.max(axis=1)])
+        order = np.argsort(values, kind="stable")
+        values, known = values[order], order < len(own)
+        lost = np.cumsum(known)[:-1] + np.cumsum(~known[::-1])[::-1][1:]
+        at = int(np.argmin(lost))
+        limit = (values[at] + values[at + 1]) / 2
+    lowest = [np.quantile(own[truth == i], error, method="lower") if (truth == i).any() else np.inf for i in range(familiarity.shape[1])]
+    return np.minimum(lowest, limit)
 
 
 def fit_languages(texts: list[str], labels: list[str], buckets: int = 1 << 16, width: int = 16, snippets: int = 30_000,
                   rate: float = 2.0, error: float = 0.01) -> LanguageModel:
     """Fit by stochastic gradient descent on random snippets of 10 to 300 characters.
 
-    A fifth of the texts is kept aside to calibrate: first the scale that fits
-    their labels best, then the lowest score at which at most ``error`` of the
-    predictions are wrong; what scores below it is to be rejected.
+    A fifth of each language's texts is kept aside to calibrate: first the scale
+    that fits their labels best, then the lowest score at which at most ``error``
+    of the predictions are wrong, or as few as can be; what scores below it is to
+    be rejected.  So is a text too unfamiliar for its language, as texts are whose
+    own language was not learned.  Where no language has two texts, there is
+    nothing to calibrate with, and no text with a letter is rejected.
     """
     languages = sorted(set(labels))
     if not languages:
-        return LanguageModel([], np.zeros((buckets, 0), dtype=np.float32), np.zeros(0))
+        return LanguageModel([], np.zeros((buckets, 0), dtype=np.float32), np.zeros(0), np.zeros(0))
     random = np.random.default_rng(3)
     target = np.array([languages.index(x) for x in labels])
-    aside = np.arange(len(texts)) % 5 == 4
+    aside = np.zeros(len(texts), dtype=bool)
+    for i in range(len(languages)):
+        aside[np.flatnonzero(target == i)[1::5]] = True
     members = [np.flatnonzero((target == i) & ~aside) for i in range(len(languages))]
-    members = [m if len(m) else np.flatnonzero(target == i) for i, m in enumerate(members)]
     embeddings = random.normal(0, 0.1, (buckets, width)).astype(np.float32)
     weights, bias = np.zeros((width, len(languages)), dtype=np.float32), np.zeros(len(languages), dtype=np.float32)
     for step in range(snippets):
@@ -108,12 +156,14 @@ def fit_languages(texts: list[str], labels: list[str], buckets: int = 1 << 16, w
         np.subtract.at(embeddings, runs, pace * (weights @ wrong) / len(runs))
         weights -= pace * 0.1 * np.outer(mean, wrong)
         bias -= pace * 0.01 * wrong
-    model = LanguageModel(languages, (embeddings @ weights).astype(np.float32), bias)
-    checks = [(model.probabilities(texts[i]), target[i]) for i in np.flatnonzero(aside)]
-    logs = np.array([np.log(p + 1e-300) for p, _ in checks if p is not None])
-    truth = np.array([t for p, t in checks if p is not None], dtype=np.int64)
-    if not len(truth):
+    frequencies = run_frequencies([t for t, a in zip(texts, aside) if not a], target[~aside], len(languages), buckets)
+    tables = np.concatenate([(embeddings @ weights).astype(np.float32), frequencies], axis=1)
+    model = LanguageModel(languages, tables, bias, np.full(len(languages), -np.inf))
+    checks = [(found, target[i]) for i in np.flatnonzero(aside) if (found := model.measure(texts[i])) is not None]
+    if not checks:
         return model
+    logs = np.array([np.log(odds + 1e-300) for (odds, _), _ in checks])
+    truth = np.array([t for _, t in checks], dtype=np.int64)
 
     def scaled(scale: float) -> np.ndarray:
         odds = np.exp(scale * (logs - logs.max(axis=1, keepdims=True)))
@@ -123,9 +173,10 @@ def fit_languages(texts: list[str], labels: list[str], buckets: int = 1 << 16, w
     found = scaled(scale)
     order = np.argsort(-found.max(axis=1), kind="stable")
     mistakes = np.cumsum(found.argmax(axis=1)[order] != truth[order]) / np.arange(1, len(order) + 1)
-    good = np.flatnonzero(mistakes <= error)
-    reject = 0.0 if not len(good) or good[-1] == len(order) - 1 else float(found.max(axis=1)[order[good[-1]]])
-    return LanguageModel(languages, model.scores, bias, float(scale), reject)
+    last = int(np.flatnonzero(mistakes <= max(error, mistakes.min()))[-1])
+    scores = np.append(found.max(axis=1)[order], 1 / len(languages))
+    familiar = least_familiar(np.array([familiarity for (_, familiarity), _ in checks]), truth, error)
+    return LanguageModel(languages, tables, bias, familiar, float(scale), float(scores[last:last + 2].mean()))
 
 
 def _fitted(docs: DataFrame, per_language: int) -> Broadcast:
@@ -138,8 +189,9 @@ def identify_languages(docs: DataFrame, fitting: DataFrame, per_language: int =
 
     The model is fitted on about ``per_language`` documents of each language of
     ``fitting`` (``doc_id, text, lang``).  Returns ``doc_id, lang_pred, score``
-    (0 to 1) and ``accepted``.  A null text, or one without a letter, is ``und``
-    with score 0 and not accepted.  Without any labelled text all are ``und`` and
+    (0 to 1) and ``accepted``.  A text in a language without labels gets the
+    nearest one and is not accepted; one of a few words may pass.  A null text, or
+    one without a letter, is ``und`` with score 0 and not accepted.  Without any labelled text all are ``und`` and
     accepted, as nothing speaks against them.  Other columns are ignored.
     """
     fitted = _fitted(fitting, per_language)

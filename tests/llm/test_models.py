@@ -28,6 +28,19 @@ def test_language_accuracy_and_rejection(spark):
     assert fit_languages([], []).judge("text") == ("und", 0.0, True)
 
 
+def test_unlearned_language_is_rejected(spark):
+    random = np.random.default_rng(2)
+    parts = SYLLABLES | {"dd": ["lla", "wy", "gwr", "ddo"]}
+    rows = [(i, words(random, parts[lang], 40), None if lang == "dd" else lang) for i in range(800) for lang in [list(parts)[i % 4]]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in keep_identified(docs).collect()}
+    assert sum(i % 4 == 3 for i in kept) <= 2
+    assert sum(i % 4 < 3 for i in kept) >= 594
+    found = identify_languages(docs.where("doc_id >= 400"), docs.where("doc_id < 400")).where("accepted").collect()
+    assert sum(r.doc_id % 4 == 3 for r in found) <= 1
+    assert sum(r.doc_id % 4 < 3 for r in found) >= 291
+
+
 def test_network_gradients_match_differences():
     scorer = RecurrentScorer(width=2, hidden=3, buckets=64)
     random = np.random.default_rng(0)
