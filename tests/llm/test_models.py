@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from logmart.llm.language import fit_languages, identify_languages, keep_identified
 from logmart.llm.quality import score_quality
 from logmart.llm.recurrent import RecurrentScorer, windows
+from logmart.llm.samples import labelled_sample, labelled_texts
 from logmart.llm.toxicity import score_toxicity
 
 SYLLABLES = {"aa": ["ka", "to", "mi", "re"], "bb": ["sch", "ung", "ei", "ber"], "cc": ["ção", "que", "os", "ara"]}
@@ -41,6 +42,14 @@ def test_unlearned_language_is_rejected(spark):
     assert sum(r.doc_id % 4 < 3 for r in found) >= 291
 
 
+def test_byte_bound_thins_the_large_class_and_keeps_the_rare_one(spark):
+    docs = spark.range(4_000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), 1_000).alias("text"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 80 == 0).cast("int").alias("toxic"))
+    sample = labelled_sample(labelled_texts(docs, labels, "toxic", 400), "toxic", 400, most_bytes=200_000)
+    assert sum(r.label for r in sample) == 50
+    assert 100 <= sum(not r.label for r in sample) <= 200
+
+
 def test_network_gradients_match_differences():
     scorer = RecurrentScorer(width=2, hidden=3, buckets=64)
     random = np.random.default_rng(0)
