@@ -65,7 +65,7 @@ def odd_sketches(samples: np.ndarray, bits: int) -> np.ndarray:
 
 
 def _sketch(rule: NearText) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.binary()),
+    schema = pa.schema([("doc_id", pa.int64()), ("text_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.binary()),
                         ("bands", pa.list_(pa.int64())), ("bits", pa.binary())])
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,6 +84,7 @@ def _sketch(rule: NearText) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
                     bits = (row.tobytes() for row in odd_sketches(samples, rule.parity_bits))
                 yield pa.RecordBatch.from_arrays([
                     batch["doc_id"].slice(start, len(texts)),
+                    batch["text_id"].slice(start, len(texts)),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
                     pa.array([next(bands) if len(s) else None for s in sets], pa.list_(pa.int64())),
@@ -108,42 +109,51 @@ class SetOverlap:
         return 100 * both >= self.rule.percent * either
 
 
-def near_duplicates(docs: DataFrame, rule: NearText = NearText()) -> DataFrame:
-    """Group documents (``doc_id, text``) that are near duplicates, directly or through others.
-
-    Documents with equal shingle sets form one class first, so that thousands
-    of copies cost as much as one; only one document of each class is compared
-    with others.  Returns one row per input row: ``doc_id, n_shingles,
-    component_id`` (smallest doc_id of the group), ``kept`` (whether it is that
-    document).  A null or blank text links with nothing.  Rows that share a
-    doc_id are compared by their smallest text.  Rows without a doc_id stay,
-    alone and kept.  Other columns are ignored.
-    """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+def _marked(docs: DataFrame, rule: NearText) -> DataFrame:
+    """The result of ``near_duplicates`` with ``text_id``, a hash of the row's text."""
+    docs = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_id"))
     sketches = stored(docs.mapInArrow(
-        _sketch(rule), "doc_id long, n_shingles long, set_id binary, bands array<long>, bits binary"), "sketches")
+        _sketch(rule), "doc_id long, text_id long, n_shingles long, set_id binary, bands array<long>, bits binary").withColumn(
+        "row", F.monotonically_increasing_id()), "sketches")
     usable = sketches.where("set_id is not null and doc_id is not null")
-    classes = stored(usable.groupBy("set_id").agg(F.min("doc_id").alias("node")), "classes")
-    heads = usable.join(classes, "set_id").where("doc_id = node").dropDuplicates(["node"])
+    classes = stored(usable.groupBy("set_id").agg(F.min(F.struct("doc_id", "row", "text_id")).alias("first")).withColumn(
+        "node", F.monotonically_increasing_id()), "classes")
+    heads = sketches.join(classes.select("node", F.col("first.row").alias("row")), "row")
     heads = stored(heads.select("node", "bands", "bits"), "class_sketches")
 
     def texts_of(nodes: DataFrame) -> DataFrame:
-        """Texts of some documents; their ids grow with the corpus, so they are merged, never broadcast."""
-        found = docs.join(nodes.withColumnRenamed("node", "doc_id").hint("merge"), "doc_id")
-        return found.groupBy("doc_id").agg(F.min("text").alias("text"))
+        """One text of each of some classes; their number grows with the corpus, so they are merged, never broadcast."""
+        wanted = classes.join(nodes, "node").select("node", "first.doc_id", "first.text_id")
+        return docs.join(wanted.hint("merge"), ["doc_id", "text_id"]).groupBy("node").agg(F.min("text").alias("text"))
 
     parts = linked_parts(heads.select(F.explode("bands").alias("bucket"), "node"), heads.select("node", "bits"),
                          rule.most_bits_apart(), texts_of, SetOverlap(rule))
-    named = classes.join(parts, "node", "left").select("set_id", F.coalesce("component", "node").alias("component"))
-    result = sketches.select("doc_id", "n_shingles", "set_id").join(named, "set_id", "left")
-    component = F.coalesce("component", "doc_id")
-    return result.select("doc_id", "n_shingles", component.alias("component_id"),
+    named = stored(classes.join(parts, "node", "left").select("set_id", "first", F.coalesce("component", "node").alias("component")), "named_classes")
+    groups = named.join(named.groupBy("component").agg(F.min("first").alias("leader")), "component").select("set_id", "leader")
+    result = sketches.select("doc_id", "text_id", "n_shingles", "set_id").join(groups, "set_id", "left")
+    component = F.coalesce("leader.doc_id", "doc_id")
+    return result.select("doc_id", "text_id", "n_shingles", component.alias("component_id"),
                          F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
 
 
+def near_duplicates(docs: DataFrame, rule: NearText = NearText()) -> DataFrame:
+    """Group documents (``doc_id, text``) that are near duplicates, directly or through others.
+
+    Documents with equal shingle sets form one class first, so that thousands
+    of copies cost as much as one; only one document of each class is compared
+    with others.  Returns one row per input row: ``doc_id, n_shingles,
+    component_id`` (smallest doc_id of the group), ``kept`` (whether it is that
+    document).  A null or blank text links with nothing.  Different texts that
+    share a doc_id are compared each for itself and may be in different groups.
+    Rows without a doc_id stay, alone and kept.  Other columns are ignored.
+    """
+    return _marked(docs, rule).drop("text_id")
+
+
 def drop_near_duplicates(docs: DataFrame, rule: NearText = NearText()) -> DataFrame:
     """One document of each near-duplicate group, with all its columns; rows without a doc_id stay."""
-    return docs.join(near_duplicates(docs, rule).where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    gone = _marked(docs, rule).where("not kept").select(F.col("doc_id").alias("_id"), F.col("text_id").alias("_text_id"))
+    return docs.join(gone, (F.col("doc_id").cast("long") == F.col("_id")) & (F.xxhash64("text") == F.col("_text_id")), "left_anti")
 
 
 def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:

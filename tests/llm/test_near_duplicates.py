@@ -66,6 +66,15 @@ def test_texts_odd_rows(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_each_text_of_a_repeated_id_is_compared(spark):
+    first, second = (" ".join(f"{c}{i}" for i in range(60)) for c in "ab")
+    rows = [(1, first), (1, second), (5, first + " x"), (7, second + " y"), (8, second)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted((r.doc_id, r.component_id, r.kept) for r in near_duplicates(docs).collect()) == [
+        (1, 1, True), (1, 1, True), (5, 1, False), (7, 1, False), (8, 1, False)]
+    assert sorted(r.text for r in drop_near_duplicates(docs).collect()) == [first, second]
+
+
 def test_odd_sketch_distance_follows_overlap():
     sets = [np.unique(np.random.default_rng(i).integers(0, 2**63, 2_000, dtype=np.uint64)) for i in range(40)]
     pairs = [s for i in range(20) for s in (sets[i], np.unique(np.concatenate([sets[i][:1800], sets[i + 20][:200]])))]
