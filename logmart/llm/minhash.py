@@ -64,6 +64,13 @@ def odd_sketches(samples: np.ndarray, bits: int) -> np.ndarray:
     return np.packbits(counts & 1, axis=1)
 
 
+def _set_id(shingles: np.ndarray, doc_id: int | None) -> bytes | None:
+    """16 bytes that name a set; an empty one is named by the 8 bytes of its doc_id, so that it only equals its own repeats."""
+    if len(shingles):
+        return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
+    return None if doc_id is None else doc_id.to_bytes(8, "big", signed=True)
+
+
 def _sketch(rule: NearText) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     schema = pa.schema([("doc_id", pa.int64()), ("text_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.binary()),
                         ("bands", pa.list_(pa.int64())), ("bits", pa.binary())])
@@ -73,6 +80,7 @@ def _sketch(rule: NearText) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
         for batch in batches:
             for start, texts in text_chunks(batch["text"]):
                 sets = list(shingle_sets(texts, rule.words))
+                ids = batch["doc_id"].slice(start, len(texts)).to_pylist()
                 filled = [s for s in sets if len(s)]
                 bands, bits = iter(()), iter(())
                 if filled:
@@ -83,10 +91,10 @@ def _sketch(rule: NearText) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
                     bands = iter(keys.view(np.int64))
                     bits = (row.tobytes() for row in odd_sketches(samples, rule.parity_bits))
                 yield pa.RecordBatch.from_arrays([
-                    batch["doc_id"].slice(start, len(texts)),
+                    pa.array(ids, pa.int64()),
                     batch["text_id"].slice(start, len(texts)),
                     pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
+                    pa.array([_set_id(s, i) for s, i in zip(sets, ids)], pa.binary()),
                     pa.array([next(bands) if len(s) else None for s in sets], pa.list_(pa.int64())),
                     pa.array([next(bits) if len(s) else None for s in sets], pa.binary()),
                 ], schema=schema)
@@ -111,29 +119,29 @@ class SetOverlap:
 
 def _marked(docs: DataFrame, rule: NearText) -> DataFrame:
     """The result of ``near_duplicates`` with ``text_id``, a hash of the row's text."""
+    first = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row", "text_id")
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_id"))
     sketches = stored(docs.mapInArrow(
         _sketch(rule), "doc_id long, text_id long, n_shingles long, set_id binary, bands array<long>, bits binary").withColumn(
         "row", F.monotonically_increasing_id()), "sketches")
-    usable = sketches.where("set_id is not null and doc_id is not null")
-    classes = stored(usable.groupBy("set_id").agg(F.min(F.struct("doc_id", "row", "text_id")).alias("first")).withColumn(
+    classes = stored(sketches.where("set_id is not null").groupBy("set_id").agg(F.min(first).alias("first")).withColumn(
         "node", F.monotonically_increasing_id()), "classes")
-    heads = sketches.join(classes.select("node", F.col("first.row").alias("row")), "row")
+    heads = sketches.where("bands is not null").join(classes.select("node", F.col("first.row").alias("row")), "row")
     heads = stored(heads.select("node", "bands", "bits"), "class_sketches")
 
     def texts_of(nodes: DataFrame) -> DataFrame:
         """One text of each of some classes; their number grows with the corpus, so they are merged, never broadcast."""
-        wanted = classes.join(nodes, "node").select("node", "first.doc_id", "first.text_id")
-        return docs.join(wanted.hint("merge"), ["doc_id", "text_id"]).groupBy("node").agg(F.min("text").alias("text"))
+        wanted = classes.join(nodes, "node").select("node", F.col("first.doc_id").alias("_id"), F.col("first.text_id").alias("_text_id"))
+        same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_id") == F.col("_text_id"))
+        return docs.join(wanted.hint("merge"), same).groupBy("node").agg(F.min("text").alias("text"))
 
     parts = linked_parts(heads.select(F.explode("bands").alias("bucket"), "node"), heads.select("node", "bits"),
                          rule.most_bits_apart(), texts_of, SetOverlap(rule))
     named = stored(classes.join(parts, "node", "left").select("set_id", "first", F.coalesce("component", "node").alias("component")), "named_classes")
     groups = named.join(named.groupBy("component").agg(F.min("first").alias("leader")), "component").select("set_id", "leader")
-    result = sketches.select("doc_id", "text_id", "n_shingles", "set_id").join(groups, "set_id", "left")
-    component = F.coalesce("leader.doc_id", "doc_id")
-    return result.select("doc_id", "text_id", "n_shingles", component.alias("component_id"),
-                         F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
+    result = sketches.select("doc_id", "text_id", "n_shingles", "set_id", "row").join(groups, "set_id", "left")
+    return result.select("doc_id", "text_id", "n_shingles", F.coalesce("leader.doc_id", "doc_id").alias("component_id"),
+                         F.coalesce(F.col("leader.row") == F.col("row"), F.lit(True)).alias("kept"))
 
 
 def near_duplicates(docs: DataFrame, rule: NearText = NearText()) -> DataFrame:
@@ -142,18 +150,28 @@ def near_duplicates(docs: DataFrame, rule: NearText = NearText()) -> DataFrame:
     Documents with equal shingle sets form one class first, so that thousands
     of copies cost as much as one; only one document of each class is compared
     with others.  Returns one row per input row: ``doc_id, n_shingles,
-    component_id`` (smallest doc_id of the group), ``kept`` (whether it is that
-    document).  A null or blank text links with nothing.  Different texts that
+    component_id`` (smallest doc_id of the group, null if none has one), ``kept``
+    (true for one row of the group, which has that doc_id).  Different texts that
     share a doc_id are compared each for itself and may be in different groups.
-    Rows without a doc_id stay, alone and kept.  Other columns are ignored.
+    A null or blank text links only with blank rows of the same doc_id, and
+    without a doc_id with nothing.  Other columns are ignored.
     """
     return _marked(docs, rule).drop("text_id")
 
 
 def drop_near_duplicates(docs: DataFrame, rule: NearText = NearText()) -> DataFrame:
-    """One document of each near-duplicate group, with all its columns; rows without a doc_id stay."""
-    gone = _marked(docs, rule).where("not kept").select(F.col("doc_id").alias("_id"), F.col("text_id").alias("_text_id"))
-    return docs.join(gone, (F.col("doc_id").cast("long") == F.col("_id")) & (F.xxhash64("text") == F.col("_text_id")), "left_anti")
+    """One row of each near-duplicate group, with all its columns; repeated rows count as duplicates."""
+    rows = _marked(docs, rule).groupBy(F.col("doc_id").alias("_id"), F.col("text_id").alias("_text_id")).agg(
+        F.count_if("kept").alias("_stay"), F.count("*").alias("_rows"))
+    surplus = stored(rows.where("_stay < _rows"), "surplus_rows")
+    repeated = surplus.where("_stay > 0")
+    text_id = F.xxhash64("text")
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (text_id == F.col("_text_id"))
+    others = docs.join(surplus, same, "left_anti")
+    if repeated.isEmpty():
+        return others
+    firsts = docs.join(repeated, same, "left_semi").withColumn("_text_id", text_id).dropDuplicates(["doc_id", "_text_id"])
+    return others.union(firsts.select(docs.columns))
 
 
 def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:

@@ -61,11 +61,18 @@ def test_texts_match_brute_force(spark, monkeypatch):
 def test_texts_odd_rows(spark):
     rows = [(1, "a b c d e f"), (1, "a b c d e f"), (2, "a b c d e f"), (None, "a b c d e f"), (None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    assert sorted((r.doc_id or 0, r.kept) for r in near_duplicates(docs).collect()) == [(0, True), (0, True), (1, True), (1, True), (2, False)]
-    assert drop_near_duplicates(docs).count() == 4
+    assert sorted((r.doc_id or 0, r.kept) for r in near_duplicates(docs).collect()) == [(0, False), (0, True), (1, False), (1, True), (2, False)]
+    assert sorted((r.doc_id or 0, r.text or "") for r in drop_near_duplicates(docs).collect()) == [(0, ""), (1, "a b c d e f")]
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_repeated_delivery_leaves_one_row_of_each_document(spark):
+    rows = [(1, "a b c d e f", "x"), (2, "g h i j k l", "x"), (3, None, "y"), (None, "m n o p q r", "y"), (4, "a b c d e f", "y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = drop_near_duplicates(docs.union(docs).union(docs)).collect()
+    assert sorted(map(tuple, found), key=str) == sorted(rows[:4], key=str)
+
+
 def test_each_text_of_a_repeated_id_is_compared(spark):
     first, second = (" ".join(f"{c}{i}" for i in range(60)) for c in "ab")
     rows = [(1, first), (1, second), (5, first + " x"), (7, second + " y"), (8, second)]
