@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmart.llm.samples import in_fold, labelled_sample
+from logmart.llm.workers import free_kept
 
 RUNS = (1, 2, 3, 4)
 CHARS_AT_ONCE = 1 << 18
@@ -197,6 +198,7 @@ def identify_languages(docs: DataFrame, fitting: DataFrame, per_language: int =
     fitted = _fitted(fitting, per_language)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_kept()
         for batch in batches:
             found = [fitted.value.judge(text.as_py()) for text in batch["text"]]
             columns = zip(*found) if found else ((), (), ())
@@ -213,6 +215,7 @@ def keep_identified(docs: DataFrame, per_language: int = 1_000) -> DataFrame:
     fitted = _fitted(docs, per_language)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_kept()
         for batch in batches:
             yield batch.filter(pa.array([fitted.value.judge(text.as_py())[2] for text in batch["text"]], pa.bool_()))
 

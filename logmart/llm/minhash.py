@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from logmart.llm.near import linked_parts
 from logmart.llm.shingles import mixed, shingle_sets, text_chunks
 from logmart.llm.tables import stored
+from logmart.llm.workers import free_kept
 
 
 @dataclass(frozen=True)
@@ -76,6 +77,7 @@ def _sketch(rule: NearText) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
                         ("bands", pa.list_(pa.int64())), ("bits", pa.binary())])
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_kept()
         salt = mixed(np.arange(1, rule.bands + 1, dtype=np.uint64))
         for batch in batches:
             for start, texts in text_chunks(batch["text"]):

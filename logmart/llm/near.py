@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from logmart.llm.components import components
 from logmart.llm.tables import stored, whole_groups
+from logmart.llm.workers import free_kept
 
 BLOCK_ROWS = 2_000
 EXACT_ROWS = 1_000
@@ -104,6 +105,7 @@ def _proposals(most: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
     keys = ["bucket", "low", "high"]
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_kept()
         for table in whole_groups(batches, keys):
             node, bits = table["node"].to_numpy(), _bits(table["bits"])
             starts = group_starts(table, keys)
@@ -123,6 +125,7 @@ def _confirmed(pairs: DataFrame, items: DataFrame, comparison: Comparison) -> Da
     """Keep the pairs that are linked."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_kept()
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
@@ -139,6 +142,7 @@ def _joining(most: int, comparison: Comparison) -> Callable[[Iterator[pa.RecordB
     keys = ["family", "low", "high"]
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_kept()
         for table in whole_groups(batches, keys, 2 * EXACT_ROWS):
             node, label, bits = table["node"].to_numpy(), table["label"].to_numpy().copy(), _bits(table["bits"])
             prepared = comparison.prepared(table["item"].combine_chunks())

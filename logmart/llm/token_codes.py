@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from logmart.llm.word_encoder import WordEncoder
+from logmart.llm.workers import kept_in_worker
 from logmart.session import work_folder
 
 RANK_BITS = 512
@@ -73,7 +74,7 @@ def _segments(tokenizer: str, end_id: int) -> Callable[[Iterator[pa.RecordBatch]
     kind = pa.list_(pa.struct([("chunks", pa.binary()), ("more", pa.binary()), ("ranks", pa.binary())]))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer)
+        encoder = kept_in_worker(tokenizer, lambda: WordEncoder(tokenizer))  # later tasks find the words of earlier ones
         part, start = TaskContext.get().partitionId(), 0
         doc_ids: list[int | None] = []
         ids: list[np.ndarray] = []
@@ -117,16 +118,6 @@ def _segments(tokenizer: str, end_id: int) -> Callable[[Iterator[pa.RecordBatch]
     return work
 
 
-_encoders: dict[str, WordEncoder] = {}
-
-
-def _encoder(path: str) -> WordEncoder:
-    """One encoder per Python worker, so that later tasks find the words of earlier ones."""
-    if path not in _encoders:
-        _encoders[path] = WordEncoder(path)
-    return _encoders[path]
-
-
 def write_tokens(docs: DataFrame, tokenizer: str, end_id: int, folder: str) -> None:
     """Encode ``doc_id, text`` and write the ids in ascending doc_id order, ``end_id`` after each document.
 
