@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 from logmart.plans import estimates, graphs, jobs, lookups, models, pageviews, publish, quality, visits
 from logmart.plans.layers import Warehouse
 from logmart.session import configure
-from logmart.sources.landing import read_log_files
+from logmart.sources.landing import land_log_files
 from logmart.sources.tables import Serving
 
 REPORT_MODULES = [jobs, lookups, pageviews, visits, quality, estimates, graphs, models, publish]
@@ -55,7 +55,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "report":
         find_report(args.name)(spark, args.source).show(args.limit, truncate=False)
     else:
-        read_log_files(spark, args.logs, args.batch_id).write.mode("append").parquet(args.out)
+        land_log_files(spark, args.logs, args.out, args.batch_id)
 
 
 if __name__ == "__main__":

@@ -7,38 +7,67 @@ session in another zone gives the same rows.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 TIME_LAYOUT = "yyyy-MM-dd HH:mm:ss"
-_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
+MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
+
+# What each field of a time layout looks like.
+FIELDS = {
+    "yyyy": "[0-9]{4}", "MMM": f"(?:{'|'.join(MONTHS)})", "MM": "[0-9]{2}", "dd": "[0-9]{2}", "HH": "[0-9]{2}", "mm": "[0-9]{2}",
+    "ss": "[0-9]{2}", "Z": "[+-][0-9]{4}",
+}
+WIDTHS = {"yyyy": 4, "MMM": 3, "Z": 5}
+
+
+def _read_layout(layout: str) -> tuple[str, dict[str, tuple[int, int]]]:
+    """The pattern of a whole time text, and each field's first character (from 1) and width."""
+    pattern, places, at = "^", {}, 1
+    for piece in re.split(f"({'|'.join(FIELDS)})", layout):
+        width = WIDTHS.get(piece, 2) if piece in FIELDS else len(piece)
+        if piece in FIELDS:
+            places[piece] = (at, width)
+        pattern += FIELDS.get(piece, re.escape(piece))
+        at += width
+    return pattern + r"\z", places
 
-def parse_log_time(time_raw: Column) -> Column:
-    """The instant of a ``yyyy-MM-dd HH:mm:ss`` wall-clock time read as UTC.
 
+def _texts(time_raw: Column, layout: str) -> dict[str, Column]:
+    """The text of each field; a month's name as its two digits."""
+    texts = {name: F.substring(time_raw, *place) for name, place in _read_layout(layout)[1].items()}
+    if "MMM" in texts:
+        number = (F.position(texts["MMM"], F.lit("".join(MONTHS))) + 2) / 3
+        texts["MM"] = F.lpad(number.cast("int").cast("string"), 2, "0")
+    return texts
+
+
+def parse_log_time(time_raw: Column, layout: str = TIME_LAYOUT) -> Column:
+    """The instant of a wall-clock time read as UTC.
+
+    A layout has the fields yyyy, MM or MMM (Jan to Dec), dd, HH, mm and ss, each once, perhaps Z (a sign
+    and four digits, which never shift the time), and other characters as they are.
     Null unless the text has exactly that layout and names a real calendar
     time (month 1-12, a day of that month, hour 0-23, minute and second 0-59).
     """
-    def part(start: int, length: int) -> Column:
-        return F.substring(time_raw, start, length).try_cast("int")
-
-    second = part(18, 2)
-    stamp = F.try_make_timestamp(
-        part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2),
-        second.cast("decimal(8,6)"), F.lit("UTC"),
-    )
-    return F.when(time_raw.rlike(_TIME_TEXT) & (second < 60), stamp)
+    texts = _texts(time_raw, layout)
+    year, month, day, hour, minute, second = (texts[f].try_cast("int") for f in ("yyyy", "MM", "dd", "HH", "mm", "ss"))
+    stamp = F.try_make_timestamp(year, month, day, hour, minute, second.cast("decimal(8,6)"), F.lit("UTC"))
+    return F.when(time_raw.rlike(_read_layout(layout)[0]) & (second < 60), stamp)
 
 
-def hour_text_parts(time_raw: Column) -> dict[str, Column]:
+def hour_text_parts(time_raw: Column, layout: str = TIME_LAYOUT) -> dict[str, Column]:
     """Calendar parts of a valid time text: date, year, month, day (zero-padded text), hour."""
+    texts = _texts(time_raw, layout)
     return {
-        "date": F.to_date(F.substring(time_raw, 1, 10)),
-        "year": F.substring(time_raw, 1, 4),
-        "month": F.substring(time_raw, 6, 2),
-        "day": F.substring(time_raw, 9, 2),
-        "hour": F.substring(time_raw, 12, 2).cast("int"),
+        "date": F.to_date(F.concat_ws("-", texts["yyyy"], texts["MM"], texts["dd"])),
+        "year": texts["yyyy"],
+        "month": texts["MM"],
+        "day": texts["dd"],
+        "hour": texts["HH"].cast("int"),
     }
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logmart.functions.times import hour_text_parts, parse_log_time
+from logmart.functions.times import TIME_LAYOUT, hour_text_parts, parse_log_time
 
 # The log line layout: ip, visitor, time, request, status, bytes, referer, agent.
 LOG_LAYOUT = r'(\S+)\s+(\S+)\s+\[(.+)\]\s+"(.+)"\s+(\d+)\s+(\d+)\s+"(.+)"\s+"(.+)"'
@@ -62,14 +62,14 @@ def parse_lines(positions: DataFrame) -> DataFrame:
     )
 
 
-def add_hit_time(parsed: DataFrame) -> DataFrame:
+def add_hit_time(parsed: DataFrame, layout: str = TIME_LAYOUT) -> DataFrame:
     """Add the hit time (wall clock read as UTC) and its calendar parts.
 
-    ``time`` is null when ``time_raw`` is not a valid ``yyyy-MM-dd HH:mm:ss``
-    time; the calendar parts are then null too.
+    ``time`` is null when ``time_raw`` is not a valid time in ``layout`` (see
+    ``functions.times``); the calendar parts are then null too.
     """
-    time = parse_log_time(F.col("time_raw"))
-    parts = hour_text_parts(F.col("time_raw"))
+    time = parse_log_time(F.col("time_raw"), layout)
+    parts = hour_text_parts(F.col("time_raw"), layout)
     out = parsed.withColumn("time", time)
     for name, expr in parts.items():
         out = out.withColumn(name, F.when(F.col("time").isNotNull(), expr))

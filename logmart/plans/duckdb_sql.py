@@ -536,3 +536,16 @@ SELECT date, concat_ws(',', CASE WHEN grouping(device) = 0 THEN 'device' END,
     count(DISTINCT CASE WHEN sessionid <> '-' THEN sessionid END) AS visitors
 FROM labelled GROUP BY date, CUBE (device, topic, location, source)
 """)
+
+RECOVER_BAD_TIME_LINES = _with_chain("""
+    SELECT q.file_name, q.line_no, q.ip, q.sessionid, q.time_raw, q.request, q.status, q.sent_bytes, q.referer, q.user_agent,
+        q.new_time AS time, CAST(q.new_time AS DATE) AS date, strftime(q.new_time, '%Y') AS year, strftime(q.new_time, '%m') AS month,
+        strftime(q.new_time, '%d') AS day, CAST(hour(q.new_time) AS INTEGER) AS hour, coalesce(d.range_district, q.ip) AS district,
+        coalesce((SELECT arg_min(k.word, k.place) FROM (SELECT unnest(['baidu', 'google', 'weibo', '100rmb', 'blog', 'cnodejs', 'weixin',
+            'duowan', 'cloud']) AS word, generate_subscripts(['baidu', 'google', 'weibo', '100rmb', 'blog', 'cnodejs', 'weixin', 'duowan',
+            'cloud'], 1) AS place) k WHERE q.referer LIKE '_%' || k.word || '%_'), 'other') AS source
+    FROM (SELECT *, try_strptime(substr(time_raw, 1, 20), '%d/%b/%Y:%H:%M:%S') AS new_time FROM parsed
+          WHERE time IS NULL AND regexp_full_match(time_raw,
+            '[0-9]{2}/(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}')) q
+    JOIN ip_districts d USING (ip)
+    WHERE q.new_time IS NOT NULL""")

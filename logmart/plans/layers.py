@@ -34,7 +34,7 @@ from logmart.session import path_exists, read_marker, write_marker
 from logmart.sources.tables import read_table, write_table
 
 # Part of the key of stored shared layers: raise it when the rows or columns of a layer change.
-LAYERS_VERSION = 2
+LAYERS_VERSION = 3
 
 POSITION = ["file_name", "line_no"]
 PARSED_COLUMNS = POSITION + PARSED_FIELDS
@@ -51,7 +51,7 @@ FACT_COLUMNS = [
 VISIT_COLUMNS = ["sessionid", "visit_no", "start_time", "end_time", "step_length", "duration_ms", "time_length"]
 
 # Extra columns the clean layer carries for downstream reports.
-CLEAN_EXTRAS = ["user_agent", "path", "district_matched", "device_matched", "topic_matched"]
+CLEAN_EXTRAS = ["user_agent", "path", "district_matched", "device_matched", "topic_matched", "received_at"]
 
 
 class Warehouse:
@@ -148,12 +148,14 @@ class Warehouse:
     def detail(self) -> DataFrame:
         """Parsed lines with a valid time, plus calendar parts, district and source label."""
         def build():
-            timed = self.lines().where(F.col("layout_ok") & F.col("time").isNotNull()).select(
-                *PARSED_COLUMNS, "time", *CALENDAR)
-            located = locate_in_segments(timed, self.range_buckets())
-            return located.withColumn("source", referer_source_label(F.col("referer")))
+            timed = self.lines().where(F.col("layout_ok") & F.col("time").isNotNull())
+            return self.enriched(timed.select(*PARSED_COLUMNS, "time", *CALENDAR, "received_at"))
         return self._memo("detail", build)
 
+    def enriched(self, timed: DataFrame) -> DataFrame:
+        """Lines with a hit time, plus district and source label."""
+        return locate_in_segments(timed, self.range_buckets()).withColumn("source", referer_source_label(F.col("referer")))
+
     def clean(self) -> DataFrame:
         """Successful hits (status below 400) with device and site section."""
         def plan():

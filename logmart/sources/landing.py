@@ -8,10 +8,14 @@ position.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from urllib.parse import unquote, urlsplit
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from logmart.session import path_exists, work_folder
+
 LANDED_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
     T.StructField("file_name", T.StringType()),
@@ -22,49 +26,80 @@ LANDED_SCHEMA = T.StructType([
 
 POSITION = ["file_name", "line_no"]
 
+REPEAT_BITS = 1 << 26
+
 
 def read_landed(spark: SparkSession, path: str) -> DataFrame:
     """Read landed lines with the declared schema (no inference)."""
     return spark.read.schema(LANDED_SCHEMA).parquet(path)
 
 
-def distinct_positions(landed: DataFrame) -> DataFrame:
+def _is_marked(marks: str, bit: Column) -> Column:
+    """Whether one bit of a bitmap is set; false without a bitmap."""
+    byte = F.conv(F.hex(F.substring(marks, F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False))
+
+
+def distinct_positions(landed: DataFrame, bits: int = REPEAT_BITS) -> DataFrame:
     """One row per (file_name, line_no): the first landed copy.
 
     The first copy is the one of the lowest batch, then the earliest arrival,
     then the lowest text in code point order, null last.
-    Copies share a position, so the aggregation hashes on the position and
-    its partial step folds copies before the shuffle.
+
+    Few positions land more than once, so only their lines are shuffled.  The hashes of repeated
+    positions are found without any text and marked in a bitmap of ``bits`` bits, 8 MiB
+    by default, which every task gets.  A line whose bit happens to be set is
+    shuffled with them and comes out as it was.
     """
+    hashed = F.xxhash64(*POSITION)
+    repeated = landed.groupBy(hashed.alias("hash")).agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    place = F.pmod(F.col("hash"), F.lit(bits))
+    marks = repeated.groupBy(F.bitmap_bucket_number(place).alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("_marks"))
+    own = F.pmod(hashed, F.lit(bits))
+    checked = landed.withColumn("_bucket", F.bitmap_bucket_number(own)).join(F.broadcast(marks), "_bucket", "left").withColumn(
+        "_repeated", _is_marked("_marks", F.bitmap_bit_position(own)))
+
+    columns = [*POSITION, "line", "batch_id", "received_at"]
     first = F.struct("batch_id", "received_at", F.col("line").isNull().alias("empty"), "line")
-    return (
-        landed.groupBy(*POSITION)
-        .agg(F.min(first).alias("first"))
-        .select(
-            *POSITION,
-            F.col("first.line").alias("line"),
-            F.col("first.batch_id").alias("batch_id"),
-            F.col("first.received_at").alias("received_at"),
-        )
-    )
-
-
-def read_log_files(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
-    """Land raw log files as rows: one row per line with its file and 1-based line number.
-
-    Each file is read whole (log files are cut per server and hour, so a file
-    is a natural unit of work) and split into lines; ``received_at`` is the
-    landing time and ``batch_id`` names this delivery.
+    copies = checked.where("_repeated").groupBy(*POSITION).agg(F.min(first).alias("first")).select(
+        *POSITION, *[F.col(f"first.{c}").alias(c) for c in columns[2:]])
+    return checked.where("not _repeated").select(*columns).union(copies)
+
+
+def number_lines(spark: SparkSession, files: str | list[str]) -> DataFrame:
+    """``file_name, line_no, line`` of raw log files; a line's number (from 1) is its place in its file.
+
+    A line ends at a line feed, a carriage return, or both.  Large files are read in
+    parts by many tasks: each line first gets its place within its part, and the line counts
+    of the parts before it, one small row per part, are added.
+    """
+    staged = f"{work_folder(spark, 'raw_lines')}/lines"
+    # Ids grow by one from line to line of a part, as one task reads it from start to end.
+    spark.read.text(files).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("part"),
+        F.monotonically_increasing_id().alias("place"), F.col("value").alias("line")).write.parquet(staged)
+    lines = spark.read.parquet(staged)
+    parts = lines.groupBy("file_name", "part").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("lines"))
+    before = F.sum("lines").over(Window.partitionBy("file_name").orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = parts.select("file_name", "part", (F.coalesce(before, F.lit(0)) - F.col("first") + 1).alias("offset"))
+    offsets.write.parquet(f"{staged}_offsets")
+    return lines.join(spark.read.parquet(f"{staged}_offsets"), ["file_name", "part"]).select(
+        "file_name", (F.col("place") + F.col("offset")).alias("line_no"), "line")
+
+
+def land_log_files(spark: SparkSession, path: str, table: str, batch_id: int) -> None:
+    """Append the lines of raw log files to the landed table as one delivery.
+
+    Files that the table already has are left out, so a repeated run adds nothing.
+    ``received_at`` is the landing time.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.input_file_name().alias("file_name"), F.col("value"))
-    # A final line break ends the last line; it does not start another one.
-    body = F.regexp_replace(F.col("value"), r"\r?\n\z", "")
-    lines = files.select("file_name", F.posexplode(F.split(body, "\r?\n", -1)).alias("pos", "line"))
-    return lines.select(
-        F.lit(batch_id).cast("bigint").alias("batch_id"),
-        "file_name",
-        (F.col("pos") + 1).cast("bigint").alias("line_no"),
-        F.current_timestamp().alias("received_at"),
-        "line",
-    )
+    files = {urlsplit(name)[1:3]: unquote(name) for name in spark.read.text(path).inputFiles()}
+    if path_exists(spark, table):
+        for r in read_landed(spark, table).select("file_name").distinct().collect():
+            files.pop(urlsplit(r.file_name)[1:3], None)
+    if not files:
+        return
+    number_lines(spark, sorted(files.values())).select(
+        F.lit(batch_id).cast("bigint").alias("batch_id"), "file_name", "line_no", F.current_timestamp().alias("received_at"), "line",
+    ).write.mode("append").parquet(table)

@@ -34,6 +34,17 @@ def write_days(df: DataFrame, path: str, partitions: list[str] = DAY_PARTITIONS)
     )
 
 
+def append_days(df: DataFrame, path: str, key: list[str]) -> None:
+    """Add rows to their day partitions, leaving out those whose ``key`` the table already has on that day.
+
+    Stored files stay as they are, and only the keys of the days in ``df`` are read, so
+    repeating an append changes nothing.
+    """
+    known = same_days(read_table(df.sparkSession, path, df.schema), df).select(*DAY_PARTITIONS, *key)
+    fresh = df.join(known, [*DAY_PARTITIONS, *key], "left_anti").select(*df.columns)
+    fresh.hint("rebalance", *DAY_PARTITIONS).write.mode("append").partitionBy(*DAY_PARTITIONS).parquet(path)
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a table written by this module.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from logmart.functions import (
     format_minutes_seconds,
+    hour_text_parts,
     ipv4_to_number,
     is_static_asset,
     parse_log_time,
@@ -58,6 +59,15 @@ def test_parse_log_time(spark):
     assert got[1:] == [None] * 7
 
 
+def test_times_in_another_layout(spark):
+    values = ["27/Mar/2024:21:45:15 +0800", "29/Feb/2024:00:00:00 -9999", "30/Feb/2024:00:00:00 +0000", "27/mar/2024:21:45:15 +0800",
+              "27/Mar/2024:21:45:15", "27/Mar/2024:21:45:60 +0800", "2024-03-27 21:45:15", None]
+    got = one_column(spark, values, lambda c: parse_log_time(c, "dd/MMM/yyyy:HH:mm:ss Z"))
+    assert got == [datetime.datetime(2024, 3, 27, 21, 45, 15), datetime.datetime(2024, 2, 29)] + [None] * 6
+    parts = one_column(spark, values[:1], lambda c: F.to_json(F.struct(*[p.alias(n) for n, p in hour_text_parts(c, "dd/MMM/yyyy:HH:mm:ss Z").items()])))
+    assert parts == ['{"date":"2024-03-27","year":"2024","month":"03","day":"27","hour":21}']
+
+
 @pytest.mark.parametrize("ms,text", [(0, "0m0s"), (1_859_000, "30m59s"), (4_500_000, "75m0s"), (605_999, "10m5s")])
 def test_minutes_seconds(spark, ms, text):
     assert one_column(spark, [ms], format_minutes_seconds, "bigint") == [text]

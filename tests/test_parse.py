@@ -49,20 +49,3 @@ def test_rejected_reasons(spark):
     df = spark.createDataFrame([("f", i, line) for i, line in enumerate(lines)], "file_name string, line_no long, line string")
     out = {r.line_no: r.reason for r in rejected(add_hit_time(parse_lines(df))).collect()}
     assert out == {1: "layout", 2: "bad_time"}
-
-
-def test_read_log_files_numbers_lines(spark, scratch):
-    from logmart.sources.landing import read_log_files
-
-    # Made-up log files for the test.
-    with open(f"{scratch}/access-2024030100.log", "w", encoding="utf-8") as handle:
-        handle.write(GOOD + "\n" + "junk line\n\n" + GOOD + "\n")
-    with open(f"{scratch}/access-2024030101.log", "w", encoding="utf-8") as handle:
-        handle.write(GOOD)
-    rows = read_log_files(spark, f"{scratch}/*.log", 7).collect()
-    by_file = {}
-    for r in rows:
-        by_file.setdefault(r.file_name.rsplit("/", 1)[-1], []).append((r.line_no, r.line))
-    assert sorted(by_file["access-2024030100.log"]) == [(1, GOOD), (2, "junk line"), (3, ""), (4, GOOD)]
-    assert by_file["access-2024030101.log"] == [(1, GOOD)]
-    assert {r.batch_id for r in rows} == {7}
