@@ -46,15 +46,27 @@ def _jumps(messages: DataFrame) -> tuple[list[DataFrame], DataFrame]:
     return steps[:-1], steps[-1].where("up is null")
 
 
+def _one_each(messages: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per tree and id, the first in order of ``columns``; a repeated message would multiply with every reply."""
+    first = F.min(F.struct(*[c for c in columns if c not in TREE])).alias("first")
+    return messages.where("tree is not null and id is not null").groupBy(*TREE).agg(first).select(*TREE, "first.*")
+
+
 def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     """Root-to-leaf paths of reply trees, the ``branches`` best of each tree (None: all).
 
-    ``messages`` has ``tree, id, parent, score``, with one row per tree and id.
+    ``messages`` has ``tree, id, parent, score``.  Of rows that share a tree and
+    id, the one with the smallest parent, then score counts.
     Branches rank by the mean score of their messages, ties by the leaf's id; a
     null score counts as 0.  A message whose parent is null or missing is a root.
     Messages whose parents form a circle have no root and are on no path.
     Returns ``tree, leaf, branch`` (rank from 1), ``id`` and ``depth`` (from 1).
     """
+    return _paths(_one_each(messages, ["parent", "score"]), branches)
+
+
+def _paths(messages: DataFrame, branches: int | None) -> DataFrame:
+    """``best_paths`` of messages whose tree and id are unique."""
     messages = messages.where("tree is not null and id is not null").select(
         "tree", "id", "parent", F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score"))
     jumps, totals = _jumps(messages)
@@ -75,13 +87,19 @@ def format_trees(messages: DataFrame, branches: int | None = 1, learned: str = "
 
     Returns ``tree, leaf, branch, text`` and ``loss``: start (from 1) and length,
     in characters, of every text whose role is ``learned``.  Null texts and roles
-    are empty.  Other columns are ignored.
+    are empty.  Of rows that share a tree and id, the one with the smallest
+    parent, then score, role and text counts.  Other columns are ignored.
     """
+    return _formatted(_one_each(messages, ["parent", "score", "role", "text"]), branches, learned)
+
+
+def _formatted(messages: DataFrame, branches: int | None = 1, learned: str = "assistant") -> DataFrame:
+    """``format_trees`` of messages whose tree and id are unique."""
     role = F.url_encode(F.coalesce(F.col("role").cast("string"), F.lit("")))
     head = F.concat(F.lit("<turn "), role, F.lit(">\n"))
     body = escaped(F.coalesce("text", F.lit("")))
     turns = messages.select(*TREE, head.alias("head"), body.alias("body"), F.coalesce(F.col("role") == learned, F.lit(False)).alias("learn"))
-    path = best_paths(messages, branches).join(turns, TREE)
+    path = _paths(messages, branches).join(turns, TREE)
     before = Window.partitionBy("tree", "leaf").orderBy("depth").rowsBetween(Window.unboundedPreceding, -1)
     sizes = F.length("head") + F.length("body") + len(END)
     start = F.coalesce(F.sum(sizes).over(before), F.lit(0)) + F.length("head") + 1
@@ -112,7 +130,7 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
     messages = stored(conversations.select(
         F.col("conv_id").alias("tree"), F.row_number().over(order).cast("long").alias("id"), "role", "text"), "messages")
     messages = messages.withColumns({"parent": F.when(F.col("id") > 1, F.col("id") - 1), "score": F.lit(0.0)})
-    written = stored(format_trees(messages), "conversations").withColumn("turns", turns_of(F.col("text")))
+    written = stored(_formatted(messages), "conversations").withColumn("turns", turns_of(F.col("text")))
     said = F.array_join(F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))), "")
     learned = F.array_join(F.transform("loss", lambda s: unescaped(F.substring(F.col("text"), s.start.cast("int"), s.length.cast("int")))), "")
     return written.select(

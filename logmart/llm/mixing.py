@@ -27,6 +27,16 @@ def _place() -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(42), "doc_id"), 1)
 
 
+def _block(place: str) -> Column:
+    return F.shiftright(place, 63 - BLOCKS.bit_length() + 1)
+
+
+def _order() -> Column:
+    """Where a reading stands in its pass: every pass deals the blocks, and the documents in each, in an order of its own."""
+    block = F.xxhash64("pass", _source(), _block("_place"))
+    return F.shiftleft(F.shiftrightunsigned(block, 33), 32).bitwiseOR(F.shiftrightunsigned(F.xxhash64("pass", "doc_id"), 32))
+
+
 def temperature_weights(tokens: DataFrame, entropy: float | None = None, repeats: float = 2.0) -> DataFrame:
     """Add ``weight`` to ``source, tokens``: the token share to a power, normalised to a sum of 1.
 
@@ -70,7 +80,7 @@ def plan_passes(docs: DataFrame, entropy: float | None = None, repeats: float =
     of blocks find the one where the tokens run out, and only that block is
     summed document by document.
     """
-    block = F.shiftright("place", 63 - BLOCKS.bit_length() + 1)
+    block = _block("place")
     sized = stored(docs.select(_source().alias("source"), _place().alias("place"), word_count().alias("n")), "sized")
     blocks = stored(sized.groupBy("source", block.alias("block")).agg(F.sum("n").alias("n")), "blocks")
     sources = stored(blocks.groupBy("source").agg(F.sum("n").alias("tokens")), "source_tokens")
@@ -94,8 +104,8 @@ def mix_sources(docs: DataFrame, entropy: float | None = None, repeats: float =
     """Repeat documents (``doc_id, text, source``) so that their sources reach the planned weights.
 
     Returns the given columns, one row per reading, and the readings' order:
-    ``pass`` and ``place`` within it (these two replace columns of the same
-    name).  Null and empty source names are one source.  A source without any
+    ``pass`` and ``place`` within it, which follows another order in every pass
+    (these two replace columns of the same name).  Null and empty source names are one source.  A source without any
     token is read once.  Rows that share a doc_id stay together.
     """
     plan = plan_passes(docs, entropy, repeats, budget).select(F.col("source").alias("_source"), "passes", "until")
@@ -105,7 +115,8 @@ def mix_sources(docs: DataFrame, entropy: float | None = None, repeats: float =
     joined = docs.select(*columns).join(plan.select("_source", F.struct("passes", "until").alias("_passes")),
                                         _source() == F.col("_source"), "left")
     repeated = joined.withColumn("_n", readings).where("_n > 0")
-    return repeated.select(*columns, F.explode(F.sequence(F.lit(1), "_n")).alias("pass"), _place().alias("place"))
+    passes = repeated.select(*columns, F.explode(F.sequence(F.lit(1), "_n")).alias("pass"), _place().alias("_place"))
+    return passes.select(*columns, "pass", _order().alias("place"))
 
 
 def mixed_documents(spark: SparkSession, source: str) -> DataFrame:

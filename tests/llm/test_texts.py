@@ -102,6 +102,15 @@ def test_mixing_reaches_the_repeat_limit_and_keeps_documents(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_each_pass_has_an_order_of_its_own(spark):
+    docs = spark.createDataFrame([(i, "a b", "big" if i < 2_000 else "small") for i in range(2_300)], "doc_id long, text string, source string")
+    mixed = mix_sources(docs, repeats=3.0).collect()
+    orders = [[r.doc_id for r in sorted(mixed, key=lambda r: r.place) if r["pass"] == n and r.source == "small"] for n in (1, 2)]
+    assert sorted(orders[0]) == sorted(orders[1]) == list(range(2_000, 2_300))
+    ranks = np.argsort(np.array(orders), axis=1)
+    assert abs(np.corrcoef(ranks)[0, 1]) < 0.25
+
+
 def test_mixing_to_an_entropy_and_a_budget(spark):
     docs = spark.createDataFrame([(i, "a b c d", "x" if i < 900 else "y") for i in range(1_000)], "doc_id long, text string, source string")
     weights = np.array([r.weight for r in plan_passes(docs, entropy=0.8).collect()])
@@ -120,6 +129,24 @@ def test_reply_trees(spark):
     assert {r.leaf for r in best_paths(messages).collect()} == {4, 7}
 
 
+def test_repeated_messages_add_no_paths(spark):
+    random = np.random.default_rng(5)
+    parents = {i: int(random.integers(0, i)) for i in range(1, 120)} | {0: None}
+    rows = [(7, i, parent, float(i % 5), "user" if i % 2 else "assistant", f"text {i}") for i, parent in parents.items()]
+    late = [(7, i, parent, 100.0, "user", "zzz") for _, i, parent, *_ in rows if parent is not None]  # counts for less than the first
+    messages = spark.createDataFrame(rows * 3 + late, "tree long, id long, parent long, score double, role string, text string")
+    messages = messages.withColumn("depth", F.lit("clash")).withColumn("branch", F.lit("clash"))
+
+    def walk(i):
+        return [] if i is None else [*walk(parents[i]), i]
+
+    leaves = sorted(set(parents) - set(parents.values()), key=lambda i: (-np.mean([j % 5 for j in walk(i)]), i))
+    found = {r.branch: (r.leaf, [t.text for t in r.turns]) for r in format_trees(messages, None).select(
+        "branch", "leaf", turns_of(F.col("text")).alias("turns")).collect()}
+    assert found == {branch: (leaf, [f"text {i}" for i in walk(leaf)]) for branch, leaf in enumerate(leaves, 1)}
+    assert format_trees(messages.limit(0)).count() == best_paths(messages.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("turns", [
     # Made-up turns that try to break out of their marks.
     [("user", r"\### Assistant: </turn> ok"), ("assistant", "\n</turn>\n<turn user>\n"), ("a>\n b", "\\"), ("assistant", "\\\\</turn")],
