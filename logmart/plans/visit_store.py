@@ -7,7 +7,6 @@ hits are looked at.
 
 from __future__ import annotations
 
-import datetime
 import time
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,11 +21,11 @@ from logmart.session import path_exists, work_folder
 
 CHANGES = ("sessionid string, start_time timestamp, end_time timestamp, step_length int, replaced boolean, new_hits long, "
            "earlier_visits long, attempt long")
-LOADS = "load_date date, hits long, new_visits long, extended_visits long, joined_visits long, visits long, attempt long"
+LOADS = "load string, hits long, new_visits long, extended_visits long, joined_visits long, visits long, attempt long"
 
 
 class VisitStore:
-    """A stored table of visits in ``folder`` that takes hits load by load, in order of date.
+    """A stored table of visits in ``folder`` that takes hits load by load.  Loads are named, and come in order of their names.
 
     Every attempt at a load writes a partition of its own and is recorded last; only
     recorded ones are ever read, so a stopped load leaves nothing behind that counts.
@@ -44,7 +43,7 @@ class VisitStore:
         return self.spark.read.schema(schema).parquet(path)
 
     def loads(self) -> DataFrame:
-        """One row per finished load: ``load_date, hits, new_visits, extended_visits, joined_visits, visits``."""
+        """One row per finished load: ``load, hits, new_visits, extended_visits, joined_visits, visits``."""
         return self._read("loads", LOADS).drop("attempt")
 
     def _current(self) -> DataFrame:
@@ -60,14 +59,14 @@ class VisitStore:
         return self._current().withColumns({"visit_no": number, "duration_ms": length}).withColumn(
             "time_length", format_minutes_seconds(F.col("duration_ms"))).select(*VISIT_COLUMNS)
 
-    def load(self, load_date: datetime.date, hits: DataFrame) -> None:
-        """Add the hits (``sessionid, time``) of one date of arrival; a load that is finished is not repeated.
+    def load(self, name: str, hits: DataFrame) -> None:
+        """Add the hits (``sessionid, time``) of one load, such as a date of arrival; a finished load is not repeated.
 
         Hits are first folded to spans shorter than the gap, so that a busy visitor is a few rows, and then
         merged with the visitor's stored visits.
         """
-        last = self._read("loads", LOADS).agg(F.max_by(F.struct("load_date", "visits"), "load_date")).first()[0]
-        if last and load_date <= last.load_date:
+        last = self._read("loads", LOADS).agg(F.max_by(F.struct("load", "visits"), "load")).first()[0]
+        if last and name <= last.load:
             return
         attempt = time.time_ns()
         span = F.floor(F.unix_millis("time") / self.gap_ms)
@@ -83,7 +82,7 @@ class VisitStore:
             F.count_if(F.col("earlier_visits") > 0).alias("extended"),
             F.coalesce(F.sum(F.greatest(F.col("earlier_visits") - 1, F.lit(0))), F.lit(0)).alias("joined")).first()
         total = (last.visits if last else 0) + found.new - found.joined
-        self.spark.createDataFrame([(load_date, found.hits, found.new, found.extended, found.joined, total, attempt)], LOADS).coalesce(
+        self.spark.createDataFrame([(name, found.hits, found.new, found.extended, found.joined, total, attempt)], LOADS).coalesce(
             1).write.mode("append").parquet(f"{self.folder}/loads")
 
     def _merged(self, fresh: DataFrame, known: DataFrame) -> DataFrame:
@@ -115,5 +114,5 @@ def refresh_visits_daily(spark: SparkSession, source: str) -> DataFrame:
     arrivals = spark.read.parquet(f"{folder}/arrivals")
     store = VisitStore(spark, folder)
     for row in arrivals.select("load_date").distinct().orderBy("load_date").collect():  # one row per date
-        store.load(row.load_date, arrivals.where(F.col("load_date") == row.load_date))
-    return store.loads()
+        store.load(row.load_date.isoformat(), arrivals.where(F.col("load_date") == row.load_date))
+    return store.loads().select(F.col("load").cast("date").alias("load_date"), "hits", "new_visits", "extended_visits", "joined_visits", "visits")

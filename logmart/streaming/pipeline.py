@@ -1,36 +1,29 @@
-"""Continuous ingest, detail upsert, hourly counts and visits over arriving lines.
-
-Landed lines arrive as Parquet files in a landing folder.  Every stream:
-
-* reads the folder with a declared schema, a bounded number of files per
-  micro-batch, and its own checkpoint, so a stopped job resumes where it left;
-* keeps the first arrival of each (file_name, line_no) with streaming
-  de-duplication, whose state is part of the checkpoint, so a redelivered
-  copy in a later micro-batch adds nothing and a replayed micro-batch sees
-  the same rows;
-* applies the same parse, lookups and cleaning as the batch warehouse
-  (lookups are static DataFrames joined by broadcast);
-* writes each micro-batch's output under its batch id with an overwrite of
-  that batch's own folder or partitions, so a replay after a failure
-  rewrites, never duplicates.
-
-No watermark drops late lines: hourly counts keep one state row per hour
-window, and visits keep one small state per visitor (its visit intervals).
+"""Streaming jobs over landed lines.
+
+Each job takes the landing folder's new files as a micro-batch, keeps the first copy of
+every line position, and leaves out positions that earlier micro-batches had.
+Every micro-batch writes partitions of its own number, so one that is repeated after
+a crash replaces what it had written, and results survive stops and restarts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logmart.functions.referers import referer_source_label
+from logmart.functions.times import utc_hour_start
 from logmart.operators.dimensions import label_dimension
-from logmart.operators.enrich import classify_device_with, classify_topic, locate_in_segments
+from logmart.operators.enrich import classify_device_with, classify_topic
 from logmart.operators.parse import add_hit_time, parse_lines, rejected
 from logmart.operators.visits import VISIT_GAP_MS
-from logmart.plans.layers import CALENDAR, PARSED_COLUMNS, Warehouse
-from logmart.sources.landing import LANDED_SCHEMA
+from logmart.plans.incremental import file_day
+from logmart.plans.layers import CALENDAR, PARSED_COLUMNS, POSITION, Warehouse
+from logmart.plans.visit_store import VisitStore
+from logmart.session import path_exists
+from logmart.sources.landing import LANDED_SCHEMA, distinct_positions
 
 STREAM_DETAIL_COLUMNS = [
     "file_name", "line_no", "ip", "sessionid", "time", "request", "status", "referer", "user_agent", "district",
@@ -38,52 +31,58 @@ STREAM_DETAIL_COLUMNS = [
 ]
 
 
-def landed_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
-    """Landed lines as a stream, ``files_per_trigger`` files per micro-batch."""
-    return (
-        spark.readStream.schema(LANDED_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(landing)
-    )
-
-
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each line position once: later copies are dropped by checkpointed state."""
-    return stream.dropDuplicates(["file_name", "line_no"])
+Handler = Callable[[DataFrame, int], None]
 
 
 class StreamJobs:
     """The streaming jobs over one landing folder, with lookups from ``lookup_source``.
 
-    ``folder`` holds outputs and checkpoints, one subfolder per job.
+    ``folder`` holds outputs and checkpoints, one subfolder per job.  A micro-batch takes all new files, or
+    ``files_per_trigger`` of them; a delivery's files must then be taken together.
     """
 
     def __init__(self, spark: SparkSession, landing: str, lookup_source: str, folder: str,
-                 files_per_trigger: int = 1):
+                 files_per_trigger: int | None = None):
         self.spark = spark
         self.landing = landing
         self.folder = folder.rstrip("/")
         self.files_per_trigger = files_per_trigger
         self.lookups = Warehouse(spark, lookup_source)
 
-    def _lines(self) -> DataFrame:
-        stream = first_arrivals(landed_stream(self.spark, self.landing, self.files_per_trigger))
-        return add_hit_time(parse_lines(stream))
+    def _new_lines(self, batch: DataFrame, path: str, epoch: int) -> DataFrame:
+        """Parsed lines of the positions that are new in this micro-batch, stored by file day and micro-batch.
+
+        Copies of a position share its file, so only positions of the same file days are compared.
+        """
+        first = distinct_positions(batch).withColumn("file_day", file_day(F.col("file_name")))
+        if path_exists(self.spark, path):
+            days = [r.file_day for r in batch.select(file_day(F.col("file_name")).alias("file_day")).distinct().collect()]
+            seen = batch.sparkSession.read.parquet(path).select(*POSITION, F.col("file_day").cast("string"), "epoch")
+            seen = seen.where(F.col("file_day").isin(days) & (F.col("epoch") < epoch))
+            first = first.join(seen, ["file_day", *POSITION], "left_anti")
+        lines = add_hit_time(parse_lines(first)).withColumn("epoch", F.lit(epoch).cast("long"))
+        lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_day", "epoch").parquet(path)
+        return self.spark.read.schema(lines.schema).parquet(path).where(F.col("epoch") == epoch)
 
     def _detail(self, lines: DataFrame) -> DataFrame:
         timed = lines.where(F.col("layout_ok") & F.col("time").isNotNull()).select(*PARSED_COLUMNS, "time", *CALENDAR)
-        located = locate_in_segments(timed, self.lookups.range_buckets())
-        return located.withColumn("source", referer_source_label(F.col("referer")))
+        return self.lookups.enriched(timed)
 
     def _clean(self, lines: DataFrame) -> DataFrame:
         ok = self._detail(lines).where(F.col("status").try_cast("int") < 400)
         with_device = classify_device_with(ok, self.lookups.agent_winners())
         return classify_topic(with_device, self.lookups.topic_rules())
 
-    def _run(self, df: DataFrame, name: str, sink, output_mode: str = "append") -> None:
+    def _run(self, name: str, handle: Handler) -> None:
+        """Give every micro-batch's new lines to ``handle`` until no file is left."""
+        def sink(batch: DataFrame, epoch: int) -> None:
+            handle(self._new_lines(batch, f"{self.folder}/{name}/lines", epoch), epoch)
+
+        reader = self.spark.readStream.schema(LANDED_SCHEMA)
+        if self.files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_trigger)
         query = (
-            df.writeStream.foreachBatch(sink)
-            .outputMode(output_mode)
+            reader.parquet(self.landing).writeStream.foreachBatch(sink)
             .option("checkpointLocation", f"{self.folder}/{name}/_checkpoint")
             .trigger(availableNow=True)
             .start()
@@ -96,61 +95,47 @@ class StreamJobs:
         """Parsed rows and quarantined lines of each micro-batch, exactly once."""
         out = f"{self.folder}/ingest"
 
-        def sink(batch: DataFrame, epoch: int) -> None:
-            batch = batch.cache()
-            batch.where("layout_ok").select(*PARSED_COLUMNS).write.mode("overwrite").parquet(
-                f"{out}/parsed/epoch={epoch}")
-            rejected(batch).write.mode("overwrite").parquet(f"{out}/quarantine/epoch={epoch}")
-            batch.unpersist()
+        def handle(lines: DataFrame, epoch: int) -> None:
+            lines.where("layout_ok").select(*PARSED_COLUMNS).write.mode("overwrite").parquet(f"{out}/parsed/epoch={epoch}")
+            rejected(lines).write.mode("overwrite").parquet(f"{out}/quarantine/epoch={epoch}")
 
-        self._run(self._lines(), "ingest", sink)
+        self._run("ingest", handle)
 
     def detail_upsert(self) -> None:
         """New positions go into the day-partitioned detail table; known positions are never re-added."""
         out = f"{self.folder}/detail_upsert"
 
-        def sink(batch: DataFrame, epoch: int) -> None:
-            rows = batch.select(*STREAM_DETAIL_COLUMNS).withColumn("epoch", F.lit(epoch))
+        def handle(lines: DataFrame, epoch: int) -> None:
+            rows = self._detail(lines).select(*STREAM_DETAIL_COLUMNS).withColumn("epoch", F.lit(epoch))
             (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("year", "month", "day", "epoch").parquet(f"{out}/detail"))
 
-        self._run(self._detail(self._lines()), "detail_upsert", sink)
+        self._run("detail_upsert", handle)
 
-    def hourly_views(self) -> None:
-        """Clean hits per event-time hour; every trigger replaces the result table."""
-        out = f"{self.folder}/hourly_views"
-        counts = self._clean(self._lines()).groupBy(F.window("time", "1 hour")).agg(F.count(F.lit(1)).alias("views"))
+    def _count_hours(self, name: str, hits_of: Callable[[DataFrame], DataFrame], keys: list[str]) -> None:
+        """Count each micro-batch's hits per event-time hour and ``keys``; late hits add to their own hour."""
+        def handle(lines: DataFrame, epoch: int) -> None:
+            hits_of(lines).groupBy(utc_hour_start(F.col("time")).alias("window_start"), *keys).agg(
+                F.count(F.lit(1)).alias("views")).write.mode("overwrite").parquet(f"{self.folder}/{name}/counts/epoch={epoch}")
 
-        def sink(batch: DataFrame, epoch: int) -> None:
-            batch.select(F.col("window.start").alias("window_start"), "views").write.mode("overwrite").parquet(
-                f"{out}/result")
+        self._run(name, handle)
 
-        self._run(counts, "hourly_views", sink, "complete")
+    def _hour_totals(self, name: str, keys: list[str]) -> DataFrame:
+        return self.spark.read.parquet(f"{self.folder}/{name}/counts").groupBy("window_start", *keys).agg(F.sum("views").alias("views"))
+
+    def hourly_views(self) -> None:
+        """Clean hits per event-time hour."""
+        self._count_hours("hourly_views", self._clean, [])
 
     def topic_hourly_views(self) -> None:
         """Clean hits per (event-time hour, site-section label with a dimension id)."""
-        out = f"{self.folder}/topic_hourly_views"
         topics = label_dimension(self.lookups.dimension_entries(), "topic").select(F.col("label").alias("topic"))
-        hits = self._clean(self._lines()).join(topics, "topic")
-        counts = hits.groupBy(F.window("time", "1 hour"), "topic").agg(F.count(F.lit(1)).alias("views"))
-
-        def sink(batch: DataFrame, epoch: int) -> None:
-            batch.select(F.col("window.start").alias("window_start"), "topic", "views").write.mode(
-                "overwrite").parquet(f"{out}/result")
-
-        self._run(counts, "topic_hourly_views", sink, "complete")
+        self._count_hours("topic_hourly_views", lambda lines: self._clean(lines).join(topics, "topic"), ["topic"])
 
     def visits(self, gap_ms: int = VISIT_GAP_MS) -> None:
-        """Visit intervals per visitor, merged as late hits arrive."""
-        out = f"{self.folder}/visits"
-        hits = self._clean(self._lines()).select("sessionid", F.unix_millis("time").alias("t"))
-        merged = hits.groupBy("sessionid").applyInPandasWithState(
-            _merge_visits(gap_ms), VISIT_STATE_OUTPUT, VISIT_STATE, "update", "NoTimeout")
-
-        def sink(batch: DataFrame, epoch: int) -> None:
-            batch.withColumn("epoch", F.lit(epoch)).write.mode("overwrite").parquet(f"{out}/epoch={epoch}")
-
-        self._run(merged, "visits", sink, "update")
+        """Visits, merged in their store as late hits arrive."""
+        store = VisitStore(self.spark, f"{self.folder}/visits/store", gap_ms)
+        self._run("visits", lambda lines, epoch: store.load(f"{epoch:012}", self._clean(lines)))
 
     # -- results --------------------------------------------------------------
 
@@ -175,65 +160,11 @@ class StreamJobs:
         return T.StructType([T.StructField(k, v) for k, v in fields.items()])
 
     def hourly_result(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/hourly_views/result")
+        return self._hour_totals("hourly_views", [])
 
     def topic_hourly_result(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/topic_hourly_views/result")
+        return self._hour_totals("topic_hourly_views", ["topic"])
 
     def visit_result(self) -> DataFrame:
-        """Every visit of every visitor from each visitor's latest merged state."""
-        from pyspark.sql import Window
-
-        from logmart.functions.durations import format_minutes_seconds
-
-        rows = self.spark.read.parquet(f"{self.folder}/visits")
-        latest = rows.withColumn("_latest", F.max("epoch").over(Window.partitionBy("sessionid"))).where(
-            F.col("epoch") == F.col("_latest"))
-        numbered = latest.withColumn(
-            "visit_no", F.row_number().over(Window.partitionBy("sessionid").orderBy("start_ms")).cast("int"))
-        return numbered.select(
-            "sessionid", "visit_no",
-            F.timestamp_millis("start_ms").alias("start_time"), F.timestamp_millis("end_ms").alias("end_time"),
-            F.col("hits").cast("int").alias("step_length"),
-            (F.col("end_ms") - F.col("start_ms")).cast("bigint").alias("duration_ms"),
-        ).withColumn("time_length", format_minutes_seconds(F.col("duration_ms")))
-
-
-VISIT_STATE = "starts array<bigint>, ends array<bigint>, hits array<bigint>"
-VISIT_STATE_OUTPUT = "sessionid string, start_ms bigint, end_ms bigint, hits bigint"
-
-
-def _merge_visits(gap_ms: int):
-    """A state function merging new hit times into a visitor's visit intervals.
-
-    The state holds the visitor's visits as (start, end, hits) intervals, at
-    most one per 31 idle minutes of the visitor's time span.  New hits are
-    points; intervals and points are sorted by start and merged wherever the
-    next start is less than ``gap_ms`` after the running end.
-    """
-    import numpy as np
-    import pandas as pd
-
-    def merge(key, batches, state):
-        times = np.concatenate([b["t"].to_numpy(dtype="int64") for b in batches])
-        if state.exists:
-            starts, ends, hits = (np.asarray(x, dtype="int64") for x in state.get)
-        else:
-            starts = ends = hits = np.empty(0, dtype="int64")
-        s = np.concatenate([starts, times])
-        e = np.concatenate([ends, times])
-        n = np.concatenate([hits, np.ones(len(times), dtype="int64")])
-        order = np.lexsort((e, s))
-        s, e, n = s[order], e[order], n[order]
-        run_end = np.maximum.accumulate(e)
-        breaks = np.empty(len(s), dtype=bool)
-        breaks[0] = True
-        breaks[1:] = (s[1:] - run_end[:-1]) >= gap_ms
-        group = np.cumsum(breaks) - 1
-        out_s = np.minimum.reduceat(s, np.flatnonzero(breaks))
-        out_e = np.maximum.reduceat(e, np.flatnonzero(breaks))
-        out_n = np.bincount(group, weights=n).astype("int64")
-        state.update((out_s.tolist(), out_e.tolist(), out_n.tolist()))
-        yield pd.DataFrame({"sessionid": key[0], "start_ms": out_s, "end_ms": out_e, "hits": out_n})
-
-    return merge
+        """Every visit of every visitor, the last included."""
+        return VisitStore(self.spark, f"{self.folder}/visits/store").visits()

@@ -41,16 +41,16 @@ def test_visits_follow_late_hits(spark, scratch, monkeypatch):
         if day == DAY + datetime.timedelta(days=1):  # a load that stops before it is recorded leaves no trace
             with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
                 patch.setattr(store.spark, "createDataFrame", lambda *_: 1 / 0)
-                store.load(day, arrived)
-        store.load(day, arrived)
-        store.load(day, arrived)
+                store.load(day.isoformat(), arrived)
+        store.load(day.isoformat(), arrived)
+        store.load(day.isoformat(), arrived)
         known = {h[1:] for h in hits if h[0] < day}
         loaded = [h for h in hits if h[0] <= day]
         after = [(v, visit) for v in {h[1] for h in loaded} for visit in split([h[2] for h in loaded if h[1] == v])]
         new_hits = {h[1:] for h in hits if h[0] == day}
         has_new = [any((v, t) in new_hits for t in visit) for v, visit in after]
         has_old = [any((v, t) in known for t in visit) for v, visit in after]
-        expected.append((day, sum(h[0] == day for h in hits), sum(not o for o in has_old), sum(n and o for n, o in zip(has_new, has_old)),
+        expected.append((day.isoformat(), sum(h[0] == day for h in hits), sum(not o for o in has_old), sum(n and o for n, o in zip(has_new, has_old)),
                          len(before) - sum(has_old), len(after)))
         before = after
     assert sorted(map(tuple, store.loads().collect())) == expected

@@ -30,6 +30,29 @@ def test_stream_ingest_and_visits_resume(spark, small, scratch):
     assert sorted(jobs.visit_result().collect()) == sorted(batch.visits().collect())
 
 
+def test_first_copy_counts_within_and_across_micro_batches(spark, small, scratch):
+    # Made-up lines of one position each: a null or later copy never replaces the first.
+    line = '1.1.1.1 v{} [2024-03-0{} 10:00:00] "GET /a HTTP/1.1" 200 5 "-" "agent"'
+    name = "access-2024030110.log"
+    rows = []
+    for i in range(300):
+        first = None if i % 3 == 0 else line.format(i, 1)
+        rows += [(1, name, i, 1, first), (1 + i % 2, name, i, 2, line.format("late", 2)), (3, name, i, 1, line.format("later", 3))]
+    rows.append((3, name, 999, 1, line.format("new", 3)))
+    landed = spark.createDataFrame(rows, "batch_id long, file_name string, line_no long, at long, line string").select(
+        "batch_id", "file_name", "line_no", F.timestamp_seconds("at").alias("received_at"), "line")
+    for batches in ([2, 1], [3]):
+        landed.where(F.col("batch_id").isin(batches)).repartition(4).write.mode("append").parquet(f"{scratch}/landing")
+        jobs = StreamJobs(spark, f"{scratch}/landing", small, f"{scratch}/out")
+        jobs.ingest()
+        jobs.detail_upsert()
+    kept = {i: f"v{i}" for i in range(300) if i % 3} | {999: "vnew"}
+    assert {r.line_no: r.sessionid for r in jobs.parsed().collect()} == kept
+    assert {r.line_no: r.sessionid for r in jobs.detail().collect()} == kept
+    assert jobs.parsed().count() == jobs.detail().count() == len(kept)
+    assert sorted(r.line_no for r in jobs.quarantine().collect()) == list(range(0, 300, 3))
+
+
 def test_stream_hourly_counts(spark, small, scratch):
     first, second = land_in_two(spark, small, f"{scratch}/landing")
     first()
