@@ -122,6 +122,26 @@ def classify_device_with(df: DataFrame, winners: DataFrame, agent_col: str = "us
     )
 
 
+def prefix_segments(rules: DataFrame, key_bytes: int) -> DataFrame:
+    """Resolve overlapping prefixes into disjoint intervals of text, each with the topic of its last rule.
+
+    A prefix covers all texts from itself to itself followed by the byte 255, which no text has.
+    Between two such bounds the covering rules are the same, so the winner is found once.  ``_key`` is the first
+    ``key_bytes`` bytes (at most those of the shortest prefix), which everything in an interval shares.
+    """
+    start = F.col("prefix").cast("binary")
+    spans = rules.select("line_no", "topic", start.alias("lo"), F.concat(start, F.unhex(F.lit("FF"))).alias("hi"))
+    points = spans.select(F.explode(F.array("lo", "hi")).alias("_from")).distinct()
+    # Bounds of a lookup file: at most two per rule.
+    bounds = points.withColumn("_to", F.lead("_from").over(Window.orderBy("_from"))).where("_to is not null")
+
+    def key(column: str) -> Column:
+        return F.substring(column, 1, key_bytes)
+
+    covered = bounds.withColumn("_key", key("_from")).join(spans.withColumn("_key", key("lo")), "_key").where("lo <= _from and _from < hi")
+    return covered.groupBy("_key", "_from", "_to").agg(F.max_by("topic", "line_no").alias("_topic"))
+
+
 def classify_topic(df: DataFrame, rules: DataFrame, request_col: str = "request") -> DataFrame:
     """Add ``path``, ``topic`` and ``topic_matched``.
 
@@ -129,21 +149,15 @@ def classify_topic(df: DataFrame, rules: DataFrame, request_col: str = "request"
     rule with the highest line_no (the last one in the file, not the longest
     prefix), or the whole request text when no rule matches or there is no path.
 
-    Each distinct prefix length takes one left join on the path's beginning, so
-    any number of rules works, for batches and for streams alike.  The joins are
-    few: there are at most as many lengths as the longest prefix has characters.
+    One join finds the interval of text that a path lies in, whatever the number and lengths of the prefixes.
     """
-    lengths = sorted(n for n, in rules.select(F.length("prefix")).distinct().collect() if n is not None)
+    shortest = rules.agg(F.min(F.octet_length("prefix"))).first()[0] or 0
+    segments = measured(prefix_segments(rules, shortest))
+    text = F.col("path").cast("binary")
     with_path = df.withColumn("path", request_path(F.col(request_col)))
-    staged, candidates = with_path, []
-    for n in lengths:
-        last = rules.where(F.length("prefix") == n).groupBy(F.col("prefix").alias(f"_prefix_{n}")).agg(
-            F.max(F.struct("line_no", "topic")).alias(f"_rule_{n}"))
-        staged = staged.join(last, F.substring("path", 1, n) == F.col(f"_prefix_{n}"), "left")
-        candidates.append(F.col(f"_rule_{n}"))
-    winner = F.array_max(F.array(*candidates))["topic"] if candidates else F.lit(None).cast("string")
-    return staged.withColumn("_topic", winner).select(
-        *with_path.columns,
+    inside = (F.substring(text, 1, shortest) == F.col("_key")) & (text >= F.col("_from")) & (text < F.col("_to"))
+    return with_path.join(segments, inside, "left").select(
+        *[with_path[c] for c in with_path.columns],
         F.coalesce(F.col("_topic"), F.col(request_col)).alias("topic"),
         F.col("_topic").isNotNull().alias("topic_matched"),
     )

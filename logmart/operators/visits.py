@@ -23,6 +23,11 @@ VISIT_GAP_MS = 1_860_000
 SLICE_MS = 3_600_000
 
 
+def with_slices(hits: DataFrame, time: str = "time", slice_ms: int = SLICE_MS) -> DataFrame:
+    """Add ``_t`` (epoch ms) and the time slice ``_slice`` that ``sessionize`` scans by."""
+    return hits.withColumn("_t", F.unix_millis(F.col(time))).withColumn("_slice", F.floor(F.col("_t") / slice_ms))
+
+
 def sessionize(hits: DataFrame, visitor: str = "sessionid", time: str = "time",
                gap_ms: int = VISIT_GAP_MS, slice_ms: int = SLICE_MS) -> DataFrame:
     """Add ``visit_no`` (1, 2, ... per visitor in time order) and ``gap_ms``.
@@ -30,9 +35,10 @@ def sessionize(hits: DataFrame, visitor: str = "sessionid", time: str = "time",
     ``gap_ms`` is the time since the visitor's previous hit (null for the
     first).  Also keeps ``_slice`` and ``_t`` (epoch ms) for follow-up scans
     that reuse the same slicing.  Slices are ``slice_ms`` wide for every visitor,
-    so a busy one spreads over as many tasks as it has slices.
+    so a busy one spreads over as many tasks as it has slices.  Hits that have slices already keep them: a table
+    stored in buckets of visitor and slice is not shuffled.
     """
-    staged = hits.withColumn("_t", F.unix_millis(F.col(time))).withColumn("_slice", F.floor(F.col("_t") / slice_ms))
+    staged = hits if "_slice" in hits.columns else with_slices(hits, time, slice_ms)
     local = Window.partitionBy(visitor, "_slice").orderBy("_t")
     staged = staged.withColumn("_prev", F.lag("_t").over(local))
     staged = staged.withColumn(
@@ -62,7 +68,7 @@ def sessionize(hits: DataFrame, visitor: str = "sessionid", time: str = "time",
     ).otherwise(F.col("_t") - F.col("_prev_last"))
     visit_no = (F.col("_offset") + F.col("_first_start") + F.col("_run")).cast("int")
     return joined.select(
-        *hits.columns, visit_no.alias("visit_no"), gap.cast("bigint").alias("gap_ms"), "_slice", "_t"
+        *[c for c in hits.columns if c not in ("_slice", "_t")], visit_no.alias("visit_no"), gap.cast("bigint").alias("gap_ms"), "_slice", "_t"
     )
 
 

@@ -549,3 +549,5 @@ RECOVER_BAD_TIME_LINES = _with_chain("""
             '[0-9]{2}/(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}')) q
     JOIN ip_districts d USING (ip)
     WHERE q.new_time IS NOT NULL""")
+
+VISITS_OF_STORED_FACT = VISIT_METRICS

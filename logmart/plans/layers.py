@@ -31,7 +31,7 @@ from logmart.operators.visits import sessionize, visit_metrics
 from logmart.sources import landing, lookups
 from logmart.plans.sizing import measured
 from logmart.session import path_exists, read_marker, write_marker
-from logmart.sources.tables import read_table, write_table
+from logmart.sources.tables import read_table, write_days, write_table
 
 # Part of the key of stored shared layers: raise it when the rows or columns of a layer change.
 LAYERS_VERSION = 3
@@ -181,6 +181,10 @@ class Warehouse:
             )
         return self._memo("fact", build)
 
+    def stored_fact(self) -> DataFrame:
+        """The fact as a table by day, so that reports on some days read only those."""
+        return self._memo("stored_fact", lambda: self._persist("fact_by_day", lambda: self.fact().select(*FACT_COLUMNS), by_day=True))
+
     def sessionized(self) -> DataFrame:
         """Clean hits with ``visit_no`` (see ``operators.visits.sessionize``)."""
         return self._memo("sessionized", lambda: sessionize(self.clean()))
@@ -190,8 +194,8 @@ class Warehouse:
 
     # -- storage --------------------------------------------------------------
 
-    def _persist(self, name: str, build) -> DataFrame:
-        """Write a layer and read it back.
+    def _persist(self, name: str, build, by_day: bool = False) -> DataFrame:
+        """Write a layer, partitioned by day if asked, and read it back.
 
         With a ``shared`` folder (keyed by the input's fingerprint) a layer
         already built from the same input is read instead of rebuilt; a new
@@ -202,15 +206,16 @@ class Warehouse:
             marker = f"{self.shared}/{name}.ready"
             ready = read_marker(self.spark, marker)
             if ready and path_exists(self.spark, f"{ready}/_SUCCESS"):
-                return self.spark.read.parquet(ready)
+                # Day partitions are text; read as a table they would turn into numbers.
+                return read_table(self.spark, ready, build().schema if by_day else None)
             plan = build()
             path = f"{self.shared}/{name}-{uuid.uuid4().hex}"
-            write_table(plan, path)
+            (write_days if by_day else write_table)(plan, path)
             write_marker(self.spark, marker, path)
             return read_table(self.spark, path, plan.schema)
         plan = build()
         if not self.folder:
             return plan
         path = self.out(name)
-        write_table(plan, path)
+        (write_days if by_day else write_table)(plan, path)
         return read_table(self.spark, path, plan.schema)

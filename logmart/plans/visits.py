@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logmart.functions.times import utc_date
-from logmart.operators.visits import consecutive_pairs, drop_last_visit, sessionize
+from logmart.operators.visits import consecutive_pairs, drop_last_visit, sessionize, with_slices
+from logmart.operators.visits import visit_metrics as measure_visits
 from logmart.plans.jobs import warehouse
-from logmart.plans.layers import Warehouse
+from logmart.plans.layers import FACT_COLUMNS, VISIT_COLUMNS, Warehouse
 from logmart.session import work_folder
-from logmart.sources.tables import read_table, write_table
+from logmart.sources.tables import read_table, save_bucketed, write_table
 
 
 def sessionize_hits(spark: SparkSession, source: str) -> DataFrame:
@@ -25,6 +26,15 @@ def visit_metrics(spark: SparkSession, source: str) -> DataFrame:
     return warehouse(spark, source, "visit_metrics").visits()
 
 
+def visits_of_stored_fact(spark: SparkSession, source: str) -> DataFrame:
+    """Every visit, measured from the fact as a table in buckets of visitor and hour, whose hits are not shuffled again."""
+    fact = with_slices(warehouse(spark, source, "visits_of_stored_fact").fact().select(*FACT_COLUMNS))
+    keys = ["sessionid", "_slice"]
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    stored = save_bucketed(fact, "log_star.fact_by_visitor", work_folder(spark, "named", "layers"), keys, [*keys, "_t"], buckets)
+    return measure_visits(sessionize(stored)).select(*VISIT_COLUMNS)
+
+
 def visit_lengths_without_last_visit(spark: SparkSession, source: str) -> DataFrame:
     """Visit-length rows with each visitor's last visit dropped when it has several."""
     visits = warehouse(spark, source, "visit_lengths_without_last_visit").visits()

@@ -94,6 +94,19 @@ def save_named(df: DataFrame, name: str, root: str, by_day: bool = False) -> Dat
     return same_days(stored, df) if by_day else stored.select(*df.columns)
 
 
+def save_bucketed(df: DataFrame, name: str, root: str, keys: list[str], order: list[str], buckets: int) -> DataFrame:
+    """Store ``df`` as the catalog table ``name`` (``database.table``) in ``buckets`` buckets of ``keys``, sorted by ``order``.
+
+    Joins, windows and aggregations by these keys then read the table without shuffling it.  The table is replaced.
+    """
+    spark = df.sparkSession
+    database, table = name.split(".")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    df.repartition(buckets, *keys).write.mode("overwrite").option("path", f"{root}/{database}/{table}").bucketBy(
+        buckets, *keys).sortBy(*order).saveAsTable(name)
+    return spark.table(name)
+
+
 def export_csv(df: DataFrame, path: str, files: int = 1) -> None:
     """Export as comma-separated, uncompressed text with a header, replacing the folder.
 

@@ -80,3 +80,13 @@ def test_lookups_keep_row_count(spark, small):
     detail = wh.detail()
     timed = wh.lines().where(F.col("layout_ok") & F.col("time").isNotNull())
     assert detail.count() == timed.count()
+
+
+def test_prefixes_match_as_text_starts(spark):
+    prefixes = ["/a", "/a", "/ab", "/a/", "/é", "/\U0010ffff", "/abc", "/b", "/ab"]
+    rules = spark.createDataFrame([(i, f"t{i}", p) for i, p in enumerate(prefixes)], "line_no int, topic string, prefix string")
+    paths = ["/", "/a", "/ab", "/abcd", "/a/x", "/aa", "/az\U0010ffff", "/é", "/éé", "/e", "/\U0010ffffx", "/b", "/c", "x/a", "/a~"]
+    hits = spark.createDataFrame([(f"GET {p}",) for p in paths], "request string")
+    expected = {f"GET {p}": max(((i, f"t{i}") for i, x in enumerate(prefixes) if p.startswith(x)), default=(0, f"GET {p}"))[1] for p in paths}
+    assert {r.request: r.topic for r in classify_topic(hits, rules).collect()} == expected
+    assert classify_topic(hits, rules.limit(0)).where("topic_matched").count() == 0
