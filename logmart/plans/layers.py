@@ -137,7 +137,12 @@ class Warehouse:
         Written once (the parsed layer with its outcome) so the layout regex
         runs once per line; later filters and projections read stored columns.
         """
-        return self._memo("lines", lambda: self._persist("lines", lambda: add_hit_time(parse_lines(self.positions()))))
+        return self._memo("lines", lambda: self._persist("lines", lambda: add_hit_time(parse_lines(self._dealt(self.positions())))))
+
+    def _dealt(self, positions: DataFrame) -> DataFrame:
+        """Deal the lines of an input that is read in fewer parts than there are cores to all cores; others stay where they are read."""
+        cores = self.spark.sparkContext.defaultParallelism
+        return positions.repartition(cores, *POSITION) if self.landed().rdd.getNumPartitions() < cores else positions
 
     def parsed(self) -> DataFrame:
         return self.lines().where("layout_ok").select(*PARSED_COLUMNS)
