@@ -9,6 +9,19 @@ from pyspark.sql import functions as F
 # 0 is "other" and 1 is direct traffic (referer "-").
 REFERER_KEYWORDS = ["baidu", "google", "weibo", "100rmb", "blog", "cnodejs", "weixin", "duowan", "cloud"]
 
+# What referers from the site's own pages start with, before the path.
+SITE = "https://www.site.example"
+
+
+def linking_page(referer: Column, site: str = SITE) -> Column:
+    """The path of the site's own page that a request came from; null when it came from elsewhere."""
+    return F.when(referer.startswith(f"{site}/"), F.substring(referer, F.lit(len(site) + 1), F.length(referer)))
+
+
+def from_outside(referer: Column, site: str = SITE) -> Column:
+    """Whether a page outside the site led to the request: neither direct traffic nor a link within the site."""
+    return F.coalesce((referer != "-") & ~referer.startswith(f"{site}/"), F.lit(False))
+
 
 def referer_source_label(referer: Column) -> Column:
     """First keyword found with at least one character before and after it, else ``other``.

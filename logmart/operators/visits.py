@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logmart.functions.durations import format_minutes_seconds
+from logmart.functions.times import utc_date
 
 VISIT_GAP_MS = 1_860_000
 SLICE_MS = 3_600_000
@@ -127,3 +128,21 @@ def consecutive_pairs(sessionized: DataFrame, value: str, order: list[str],
         .select(F.col("_prev_tail.v").alias("from_value"), F.col("_head.v").alias("to_value"))
     )
     return inner.unionByName(across)
+
+
+def peak_concurrency(visits: DataFrame) -> DataFrame:
+    """Per UTC date: ``peak_visits``, the most visits under way at one moment, and ``peak_time``, the first such moment.
+
+    A visit (``start_time, end_time``) is under way at both of its ends and on every date between
+    them.  Visits are folded to one change per moment before the running count, so a date's window
+    holds at most two rows per second, as hit times are whole seconds.
+    """
+    days = F.explode(F.sequence(utc_date(F.col("start_time")), utc_date(F.col("end_time"))))
+    dated = visits.select("start_time", "end_time", days.alias("date"))
+    begins = F.greatest(F.unix_micros("start_time"), F.unix_date("date") * F.lit(86_400_000_000))
+    ends = F.unix_micros("end_time") + 1
+    change = F.explode(F.array(F.struct(begins.alias("at"), F.lit(1).alias("n")), F.struct(ends.alias("at"), F.lit(-1).alias("n"))))
+    changes = dated.select("date", change.alias("c")).groupBy("date", F.col("c.at").alias("at")).agg(F.sum("c.n").alias("n"))
+    running = changes.withColumn("open", F.sum("n").over(Window.partitionBy("date").orderBy("at")))
+    return running.groupBy("date").agg(F.max("open").alias("peak_visits"), F.max_by("at", F.struct("open", -F.col("at"))).alias("at")).select(
+        "date", "peak_visits", F.timestamp_micros("at").alias("peak_time"))

@@ -551,3 +551,42 @@ RECOVER_BAD_TIME_LINES = _with_chain("""
     WHERE q.new_time IS NOT NULL""")
 
 VISITS_OF_STORED_FACT = VISIT_METRICS
+
+SAVE_DETAIL_IN_FORMAT = CLEAN_ACCESS_DETAIL
+
+PEAK_CONCURRENT_VISITS = _with_chain("""
+, moments AS (
+    SELECT DISTINCT start_time AS moment FROM visits
+    UNION SELECT unnest(generate_series(CAST(start_time AS DATE) + INTERVAL 1 DAY, end_time, INTERVAL 1 DAY)) FROM visits
+),
+underway AS (
+    SELECT CAST(moment AS DATE) AS date, moment, count(*) AS n
+    FROM moments JOIN visits ON start_time <= moment AND moment <= end_time GROUP BY moment
+)
+SELECT date, max(n) AS peak_visits, arg_min(moment, (-n, moment)) AS peak_time FROM underway GROUP BY date
+""")
+
+VISIT_SOURCE_ATTRIBUTION = _with_chain("""
+, landings AS (
+    SELECT s.sessionid, s.visit_no, arg_min(s.referer, (s.time, s.file_name, s.line_no)) AS referer,
+        arg_min(f.source_id, (s.time, s.file_name, s.line_no)) AS source_id
+    FROM sessionized s JOIN fact f USING (file_name, line_no) GROUP BY ALL
+),
+own AS (SELECT *, CASE WHEN referer <> '-' AND NOT starts_with(referer, 'https://www.site.example/') THEN source_id END AS id FROM landings),
+credited AS (
+    SELECT id, CASE WHEN o.id IS NULL AND sessionid <> '-' THEN
+        (SELECT arg_max(e.id, e.visit_no) FROM own e WHERE e.sessionid = o.sessionid AND e.visit_no < o.visit_no AND e.id IS NOT NULL) END AS earlier
+    FROM own o
+)
+SELECT source_id, label AS source, count(*) AS visits, count(earlier) AS returning_visits
+FROM (SELECT coalesce(id, earlier, 1) AS source_id, earlier FROM credited)
+LEFT JOIN (SELECT id, label FROM entries WHERE dimension = 'source') ON id = source_id GROUP BY source_id, label
+""")
+
+BROKEN_INTERNAL_LINKS = _with_chain("""
+, requests AS (SELECT d.*, path, TRY_CAST(status AS INTEGER) AS code FROM detail d JOIN request_paths USING (request) WHERE path IS NOT NULL),
+latest AS (SELECT path, arg_max(coalesce(code, 0), (time, file_name, line_no)) AS code FROM requests GROUP BY path)
+SELECT substr(referer, 25) AS page, path, count(*) AS clicks, max(time) AS last_click
+FROM requests WHERE code = 404 AND starts_with(referer, 'https://www.site.example/') AND path IN (SELECT path FROM latest WHERE code = 404)
+GROUP BY ALL
+""")

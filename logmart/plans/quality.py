@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmart.functions.network import is_ipv4
+from logmart.functions.referers import SITE, linking_page
+from logmart.functions.requests import request_path
 from logmart.operators.enrich import classify_device_with
 from logmart.operators.models import MONITOR_DEVICE
 from logmart.operators.outages import failure_runs
-from logmart.plans.jobs import warehouse
+from logmart.plans.jobs import ingest, warehouse
 from logmart.plans.layers import Warehouse
-from logmart.sources.tables import write_table
+from logmart.sources.tables import read_table, write_table
 
 _FILE_HOUR = r"access-([0-9]{10})\.log$"
 
@@ -149,3 +151,62 @@ def monitor_outages(spark: SparkSession, source: str) -> DataFrame:
     code = F.regexp_replace("status", "^0+", "")
     failed = (F.length(code) > 3) | ((F.length(code) == 3) & (code >= "400"))
     return failure_runs(probes.select("time", "file_name", "line_no", failed.alias("failed")))
+
+
+class MalformedLine(ValueError):
+    """A line that does not fit the layout, by its position."""
+
+    def __init__(self, file_name: str, line_no: int, line: str | None):
+        super().__init__(f"{file_name}, line {line_no} does not fit the layout: {line!r}")
+        self.file_name, self.line_no, self.line = file_name, line_no, line
+
+
+def ingest_or_abort(wh: Warehouse) -> DataFrame:
+    """Store the parsed layer only if every line fits the layout.
+
+    Otherwise raise ``MalformedLine`` for the first that does not, in order of file name and line
+    number, before anything is written; the stored layer stays as it was.
+    """
+    bad = wh.lines().where(~F.col("layout_ok"))
+    first = bad.agg(F.min(F.struct("file_name", "line_no", "line")).alias("first")).first()["first"]
+    if first is not None:
+        raise MalformedLine(*first)
+    return ingest(wh)
+
+
+def abort_on_malformed_line(spark: SparkSession, source: str) -> DataFrame:
+    """Try to replace the stored parsed layer by a load that stops at the first malformed line.
+
+    Returns whether it was loaded, the line that stopped it (nulls if none), and the rows stored before and after.
+    """
+    wh = warehouse(spark, source, "abort_on_malformed_line")
+    before = ingest(wh).count()
+    stopped = (None, None, None)
+    try:
+        ingest_or_abort(wh)
+    except MalformedLine as e:
+        stopped = (e.file_name, e.line_no, e.line)
+    after = read_table(spark, wh.out("parsed")).count()
+    return spark.createDataFrame([(stopped[0] is None, *stopped, before, after)],
+                                 "loaded boolean, file_name string, line_no bigint, line string, rows_before bigint, rows_after bigint")
+
+
+def broken_links(hits: DataFrame, site: str = SITE) -> DataFrame:
+    """Links of the site's own pages to paths whose latest request found nothing (status 404).
+
+    ``hits`` has ``file_name, line_no, time, request, status, referer``.  One row per page and path:
+    the requests through that link that found nothing, and the latest one's time.
+    """
+    status = F.col("status").try_cast("int")
+    hits = hits.select("time", "file_name", "line_no", request_path(F.col("request")).alias("path"), (status == 404).alias("missing"),
+                       linking_page(F.col("referer"), site).alias("page")).where("path is not null")
+    latest = hits.groupBy("path").agg(F.max_by(F.coalesce("missing", F.lit(False)), F.struct("time", "file_name", "line_no")).alias("gone"))
+    clicks = hits.where(F.col("missing") & F.col("page").isNotNull()).groupBy("page", "path").agg(
+        F.count(F.lit(1)).alias("clicks"), F.max("time").alias("last_click"))
+    return clicks.join(latest.where("gone"), "path", "left_semi").select("page", "path", "clicks", "last_click")
+
+
+def broken_internal_links(spark: SparkSession, source: str) -> DataFrame:
+    """The site's own pages that link to missing pages, with how often visitors followed the link."""
+    lines = warehouse(spark, source, "broken_internal_links").lines()
+    return broken_links(lines.where(F.col("layout_ok") & F.col("time").isNotNull()))

@@ -6,8 +6,9 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logmart.functions.referers import SITE, from_outside, referer_source_id
 from logmart.functions.times import utc_date
-from logmart.operators.visits import consecutive_pairs, drop_last_visit, sessionize, with_slices
+from logmart.operators.visits import consecutive_pairs, drop_last_visit, peak_concurrency, sessionize, with_slices
 from logmart.operators.visits import visit_metrics as measure_visits
 from logmart.plans.jobs import warehouse
 from logmart.plans.layers import FACT_COLUMNS, VISIT_COLUMNS, Warehouse
@@ -150,3 +151,33 @@ def visit_metrics_by_dimension(spark: SparkSession, source: str) -> DataFrame:
         ).select(F.lit(dim).alias("dimension"), "label", "visits", "avg_steps", "avg_duration_ms")
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def peak_concurrent_visits(spark: SparkSession, source: str) -> DataFrame:
+    """Per date, the most visits under way at one moment and the first moment with that many, to size the servers."""
+    return peak_concurrency(warehouse(spark, source, "peak_concurrent_visits").visits())
+
+
+def attribute_visits(sessionized: DataFrame, site: str = SITE) -> DataFrame:
+    """One row per visit: ``sessionid, visit_no, source_id`` and whether the source is ``inherited``.
+
+    A visit that an outside page led to has that page's source.  Any other has the source of the
+    visitor's latest earlier visit from outside, or 1 (direct) without one.  The visitor ``-``
+    stands for many people, so nothing is inherited there.
+    """
+    came = F.when(from_outside(F.col("referer"), site), referer_source_id(F.col("referer")))
+    visits = sessionized.groupBy("sessionid", "visit_no").agg(F.min_by(came, F.struct("time", "file_name", "line_no")).alias("own"))
+    # One row per visit: their number per visitor is bounded by the time span, not by the hits.
+    before = Window.partitionBy("sessionid").orderBy("visit_no").rowsBetween(Window.unboundedPreceding, -1)
+    visits = visits.withColumn("earlier", F.when(F.col("sessionid") != "-", F.last("own", ignorenulls=True).over(before)))
+    return visits.select("sessionid", "visit_no", F.coalesce("own", "earlier", F.lit(1)).alias("source_id"),
+                         (F.col("own").isNull() & F.col("earlier").isNotNull()).alias("inherited"))
+
+
+def visit_source_attribution(spark: SparkSession, source: str) -> DataFrame:
+    """Visits per traffic source that last brought the visitor, and how many of them were returns without a new source."""
+    wh = warehouse(spark, source, "visit_source_attribution")
+    counts = attribute_visits(wh.sessionized()).groupBy("source_id").agg(
+        F.count(F.lit(1)).alias("visits"), F.count_if("inherited").alias("returning_visits"))
+    labels = wh.dimension_entries().where(F.col("dimension") == "source").select(F.col("id").alias("source_id"), F.col("label").alias("source"))
+    return counts.join(labels, "source_id", "left").select("source_id", "source", "visits", "returning_visits")

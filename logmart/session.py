@@ -113,6 +113,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job has just made itself."""
+    hadoop_path, fs = _filesystem(spark, path)
+    fs.delete(hadoop_path, True)
+
+
 def cluster_settings(input_bytes: int, executor_cores: int = 8, partition_bytes: int = 256 << 20) -> dict[str, str]:
     """Session settings sized for an input of ``input_bytes``.
 

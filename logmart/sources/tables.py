@@ -7,11 +7,27 @@ in the input, leaving other days as they were.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from logmart.session import remove_folder
+
 DAY_PARTITIONS = ["year", "month", "day"]
 
+# What each storage format needs so that every text and time comes back exactly.
+# CSV writes null as U+FFFF, which Unicode sets aside as no character, so that it differs from every text.
+FORMAT_OPTIONS = {
+    "parquet": {},
+    "orc": {},
+    "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "multiLine": "false"},
+    "csv": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "escape": '"', "multiLine": "true", "nullValue": "\uffff",
+            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "maxRecordsPerFile": "1000000"},
+}
+
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a whole table; ``overwrite`` replaces it, ``append`` adds rows."""
@@ -94,6 +110,47 @@ def save_named(df: DataFrame, name: str, root: str, by_day: bool = False) -> Dat
     return same_days(stored, df) if by_day else stored.select(*df.columns)
 
 
+def save_as(df: DataFrame, name: str, root: str, format: str = "parquet", mode: str = "overwrite") -> DataFrame:
+    """Store ``df`` as the catalog table ``name`` (``database.table``) in a storage format, and read it back by name.
+
+    ``mode`` is ``overwrite``, which replaces the table whatever format it had, or ``append``, which
+    needs the table's own format.  A missing database or table is created, its files under ``root``.
+    Formats are those of ``FORMAT_OPTIONS``; a CSV file with line breaks in its texts can't be split, so files are kept small.
+    """
+    if format not in FORMAT_OPTIONS or mode not in ("overwrite", "append"):
+        raise ValueError(f"unknown format or mode: {format}, {mode}")
+    spark = df.sparkSession
+    database, table = name.split(".")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    df.write.format(format).options(**FORMAT_OPTIONS[format]).mode(mode).option("path", f"{root}/{database}/{table}").saveAsTable(name)
+    return spark.table(name).select(*df.columns)
+
+
+@contextmanager
+def staged(df: DataFrame, path: str) -> Iterator[DataFrame]:
+    """``df`` as written to a folder of its own beside ``path``, so that the table there can be replaced by rows read from it.
+
+    The folder is removed when the block ends well.  If it fails, the rows of a half-replaced table are still there.
+    """
+    folder = f"{path}-staged-{uuid.uuid4().hex}"
+    write_table(df, folder)
+    yield read_table(df.sparkSession, folder, df.schema)
+    remove_folder(df.sparkSession, folder)
+
+
+def rewrite_days(df: DataFrame, path: str, days: DataFrame) -> None:
+    """Replace the listed ``days`` of the table at ``path`` by ``df``, which may be read from that table.
+
+    A listed day without rows in ``df`` is left empty; other days stay as they are.
+    """
+    with staged(df, path) as rows:
+        write_days(rows, path)
+        # One row per calendar day at most.
+        for day in days.select(*DAY_PARTITIONS).distinct().join(rows, DAY_PARTITIONS, "left_anti").collect():
+            folder = "/".join(f"{part}={day[part]}" for part in DAY_PARTITIONS)
+            write_table(rows.limit(0).drop(*DAY_PARTITIONS), f"{path}/{folder}")
+
+
 def save_bucketed(df: DataFrame, name: str, root: str, keys: list[str], order: list[str], buckets: int) -> DataFrame:
     """Store ``df`` as the catalog table ``name`` (``database.table``) in ``buckets`` buckets of ``keys``, sorted by ``order``.
 
