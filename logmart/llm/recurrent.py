@@ -65,6 +65,20 @@ class RecurrentScorer:
         each = np.repeat(documents, np.diff(np.append(starts, len(runs))))
         self.run_vectors[np.bincount(runs, weights=each, minlength=self.buckets) < fewest] = 0
 
+    def start_from_counts(self, words: list[bytes], with_word: np.ndarray, totals: np.ndarray) -> None:
+        """Let the first component of a word's embedding start as its log-odds between two classes of documents.
+
+        ``with_word`` counts the documents of each class (columns 0 and 1) that have the word, ``totals`` all of
+        them.  Differences that chance explains, given the number of words compared, start as zero, so that with
+        few documents only telling words stand out.
+        """
+        place = character_hash(words, self.buckets)
+        seen = np.stack([np.bincount(place, weights=with_word[:, k], minlength=self.buckets) for k in (0, 1)], axis=1)
+        share = seen / np.maximum(seen.sum(axis=1, keepdims=True), 1)
+        surprise = (seen * np.log(np.maximum(share, 1e-12) / (totals / totals.sum()))).sum(axis=1)
+        rates = np.log((seen + 0.5) / (totals + 1))
+        self.word_vectors[:, 0] = np.where(surprise > np.log(len(words) + 1), rates[:, 1] - rates[:, 0], 0)
+
     def inputs(self, words: list[bytes]) -> tuple[np.ndarray, tuple]:
         """Input vectors of words, and the embedding rows they come from."""
         runs, starts = character_runs(words, self.buckets)

@@ -97,17 +97,19 @@ def fit_toxicity(texts: list[str], labels: list[int], steps: int = 1_000, batch:
         aside[np.flatnonzero(target == value)[4::5]] = True
     vocabulary: dict[bytes, int] = {}
     rows, owners = [], []
-    documents: Counter[bytes] = Counter()
+    documents: tuple[Counter[bytes], Counter[bytes]] = Counter(), Counter()
     for i in np.flatnonzero(~aside):
         words = words_of(texts[i])
-        documents.update(set(words))
+        documents[target[i]].update(set(words))
         numbers = [vocabulary.setdefault(w, len(vocabulary) + 1) for w in words]
         for start in windows(len(words), WINDOW, STRIDE):
             rows.append((numbers[start:start + WINDOW] + [0] * WINDOW)[:WINDOW])
             owners.append(i)
     rows, owners = np.array(rows, dtype=np.int32), np.array(owners)
     names = [b"", *vocabulary]
-    scorer.drop_rare(names[1:], np.array([documents[w] for w in vocabulary]), fewest)
+    having = np.array([[documents[0][w], documents[1][w]] for w in vocabulary]).reshape(-1, 2)
+    scorer.drop_rare(names[1:], having.sum(axis=1), fewest)
+    scorer.start_from_counts(names[1:], having, np.bincount(target[~aside], minlength=2))
     random = np.random.default_rng(2)
     clean, toxic = np.flatnonzero(target[owners] == 0), np.flatnonzero(target[owners] == 1)
     moments = {k: [np.zeros_like(v), np.zeros_like(v)] for k, v in scorer.weights.items()}
