@@ -72,23 +72,27 @@ def _log_odds(chance: Column) -> Column:
     return F.log(held / (1 - held))
 
 
-def shrunken_means(groups: DataFrame, prior: str) -> Column:
-    """Posterior mean of each group: its own mean and its ``prior``, the latter counting as many documents as fits all groups.
+def prior_strength(groups: DataFrame, prior: str) -> float:
+    """How many documents a group's ``prior`` counts as, fitted to all groups.
 
     ``groups`` has ``n, total, squares`` of the documents' chances.  The strength
-    of the prior is the variance within groups over the variance between them,
-    both estimated from all groups (method of moments).
+    is the variance within groups over the variance between them, both estimated
+    from all groups (method of moments).
     """
     mean = F.col("total") / F.col("n")
     row = groups.agg(F.count("*").alias("groups"), F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("n2"),
                      F.sum(F.col("squares") - F.col("n") * mean * mean).alias("within"),
                      F.sum(F.col("n") * (mean - F.col(prior)) ** 2).alias("between")).first()
-    strength = 1e6
     if row.groups > 1 and row.n > row.groups:
         within = row.within / (row.n - row.groups)
         between = (row.between - (row.groups - 1) * within) / (row.n - row.n2 / row.n)
-        strength = min(1e6, max(1.0, within / between)) if between > 0 else 1e6
-    return (F.col("total") + strength * F.col(prior)) / (F.col("n") + strength)
+        return min(1e6, max(1.0, within / between)) if between > 0 else 1e6
+    return 1e6
+
+
+def shrunken_mean(total: Column, n: Column, prior: Column, strength: float) -> Column:
+    """Posterior mean of a group: its own mean and its prior, the latter counting as ``strength`` documents."""
+    return (total + strength * prior) / (n + strength)
 
 
 def score_quality(docs: DataFrame, labelled: DataFrame, host: str, path: str, per_label: int = 2_000) -> DataFrame:
@@ -99,7 +103,7 @@ def score_quality(docs: DataFrame, labelled: DataFrame, host: str, path: str, pe
     from evidence alone are summed by host and by path within the host; a host's
     posterior is drawn to the overall mean and a path's to its host's, the more
     the fewer documents it has.  The final score joins the text's evidence to its
-    path's posterior.  Returns ``doc_id, evidence`` (log odds), ``host_prior,
+    path's posterior from all other documents, so that no evidence counts twice.  Returns ``doc_id, evidence`` (log odds), ``host_prior,
     path_prior, score`` and ``kept`` (score of one half or more).  Null sites are
     sites of their own.  Null and blank texts score 0, are not kept and don't
     count for their site.  Without labels of both kinds the evidence is 0.
@@ -122,13 +126,18 @@ def score_quality(docs: DataFrame, labelled: DataFrame, host: str, path: str, pe
         F.count("*").alias("n"), F.sum(chance).alias("total"), F.sum(chance * chance).alias("squares")), "paths")
     hosts = paths.groupBy("host").agg(F.sum("n").alias("n"), F.sum("total").alias("total"), F.sum("squares").alias("squares"))
     overall = paths.agg(F.sum("total") / F.sum("n")).first()[0]
-    hosts = hosts.withColumn("overall", F.lit(0.5 if overall is None else overall))
-    hosts = stored(hosts.select("host", shrunken_means(hosts, "overall").alias("host_prior")), "hosts")
-    paths = paths.join(hosts, "host")
-    paths = stored(paths.select("host", "path", "host_prior", shrunken_means(paths, "host_prior").alias("path_prior")), "path_priors")
+    overall = F.lit(0.5 if overall is None else overall)
+    host_strength = prior_strength(hosts.withColumn("overall", overall), "overall")
+    hosts = hosts.select("host", F.col("n").alias("host_n"), F.col("total").alias("host_total"))
+    paths = stored(paths.join(hosts, "host").withColumn(
+        "host_prior", shrunken_mean(F.col("host_total"), F.col("host_n"), overall, host_strength)), "path_sums")
+    path_strength = prior_strength(paths, "host_prior")
+    own, one = F.coalesce(chance, F.lit(0.0)), F.col("evidence").isNotNull().cast("int")
+    host_prior = shrunken_mean(F.col("host_total") - own, F.col("host_n") - one, overall, host_strength)
+    path_prior = shrunken_mean(F.col("total") - own, F.col("n") - one, F.col("host_prior"), path_strength)
     score = F.coalesce(_chance(F.col("evidence") + _log_odds(F.col("path_prior"))), F.lit(0.0))
-    return seen.join(paths, ["host", "path"], "left").select(
-        "doc_id", "evidence", "host_prior", "path_prior", score.alias("score"), (score >= 0.5).alias("kept"))
+    placed = seen.join(paths.drop("host_prior"), ["host", "path"], "left").withColumn("host_prior", host_prior).withColumn("path_prior", path_prior)
+    return placed.select("doc_id", "evidence", "host_prior", "path_prior", score.alias("score"), (score >= 0.5).alias("kept"))
 
 
 def document_quality(spark: SparkSession, source: str) -> DataFrame:

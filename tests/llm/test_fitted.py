@@ -1,6 +1,7 @@
 """Fitted operators: gradients, held-out accuracy and odd rows."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from logmart.llm.language import fit_languages, identify_languages, keep_identified
@@ -107,6 +108,6 @@ def test_quality_shrinks_sparse_sites(spark):
     found = {r.doc_id: r for r in score_quality(docs, docs.select("doc_id", "text", "quality"), "host", "path").collect()}
     assert np.mean([found[i].kept == bool(rows[i][2]) for i in range(1_200)]) > 0.97
     assert found[1].host_prior < 0.4 < 0.7 < found[0].host_prior
-    assert abs(found[5_000].path_prior - found[5_000].host_prior) < 0.2
+    assert found[5_000].path_prior == pytest.approx(found[5_000].host_prior)  # its only document doesn't speak for itself
     assert [(found[i].score, found[i].kept) for i in (5_001, 5_002)] == [(0.0, False)] * 2
     assert score_quality(docs.limit(0), docs.limit(0), "host", "path").count() == 0
