@@ -101,15 +101,31 @@ def assign_shards(docs: DataFrame, shards: int, dimensions: list[str]) -> DataFr
     return placed.drop(*names)
 
 
-def write_shards(docs: DataFrame, shards: int, dimensions: list[str], folder: str) -> DataFrame:
+def _dealt(placed: DataFrame, shards: int, task_bytes: int) -> DataFrame:
+    """Deal each shard to tasks by ranges of doc_id, as many per shard as its bytes need.
+
+    A shard's documents are alike in length, so ranges with equally many of them have about equal bytes.
+    The ranges are as many as the tasks.
+    """
+    total = placed.agg(F.sum("size")).first()[0] or 0
+    parts = max(1, -(-total // (shards * task_bytes)))
+    part = F.lit(0)
+    if parts > 1:
+        cuts = placed.groupBy("shard").agg(F.percentile_approx("doc_id", [i / parts for i in range(1, parts)], 100 * parts).alias("_cuts"))
+        placed = placed.join(F.broadcast(cuts), "shard").select(*placed.columns, "_cuts")
+        part = F.greatest(F.size(F.filter("_cuts", lambda cut: cut < F.col("doc_id"))), F.lit(0))
+    return placed.repartitionById(shards * parts, (F.col("shard") * parts + part).cast("int")).drop("_cuts")
+
+
+def write_shards(docs: DataFrame, shards: int, dimensions: list[str], folder: str, task_bytes: int = 32 << 20) -> DataFrame:
     """Write documents into one folder per shard, in order of doc_id, and return them as read back.
 
     Adds ``size, shard`` and ``slot``, the document's place in its shard, gapless
-    from 0.  The order is dealt over many tasks; a slot is the place within the
-    task plus the rows that earlier tasks wrote to the shard.
+    from 0.  Each task writes about ``task_bytes`` of one shard; a slot is the place within
+    the task plus the rows that earlier tasks wrote to the shard.  Documents without a doc_id come first.
     """
     placed = assign_shards(docs, shards, dimensions)
-    ordered = placed.repartitionByRange("shard", "doc_id").sortWithinPartitions("shard", "doc_id")
+    ordered = _dealt(placed, shards, task_bytes).sortWithinPartitions("shard", "doc_id")
     ordered = ordered.withColumn("slot", F.monotonically_increasing_id())
     ordered.write.partitionBy("shard").parquet(folder)
     written = docs.sparkSession.read.schema(ordered.schema).parquet(folder).withColumn("_part", F.shiftright("slot", 33))

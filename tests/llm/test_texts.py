@@ -64,7 +64,7 @@ def test_written_tokens(spark, scratch, tokenizer):
 def test_shards_are_even_and_gapless(spark, scratch):
     rows = [(i, "x" * (i * 37 % 400), "hot" if i % 3 else f"s{i % 7}", None if i % 11 else 1.5) for i in range(3_000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, age double").withColumn("shard", F.lit("clash"))
-    found = write_shards(docs, 6, ["source", "age"], f"{scratch}/shards").collect()
+    found = write_shards(docs, 6, ["source", "age"], f"{scratch}/shards", task_bytes=20_000).collect()
     assert sorted(r.doc_id for r in found) == list(range(3_000))
     sizes, slots = collections.Counter(), collections.defaultdict(list)
     for r in found:
@@ -73,6 +73,7 @@ def test_shards_are_even_and_gapless(spark, scratch):
         slots[r.shard].append(r.slot)
     assert len(sizes) == 6 and max(sizes.values()) - min(sizes.values()) < 1_500
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+    assert sorted(found, key=lambda r: (r.shard, r.slot)) == sorted(found, key=lambda r: (r.shard, r.doc_id))
     assert write_shards(docs.limit(0), 6, ["source"], f"{scratch}/none").count() == 0
 
 
