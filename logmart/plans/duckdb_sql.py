@@ -590,3 +590,26 @@ SELECT substr(referer, 25) AS page, path, count(*) AS clicks, max(time) AS last_
 FROM requests WHERE code = 404 AND starts_with(referer, 'https://www.site.example/') AND path IN (SELECT path FROM latest WHERE code = 404)
 GROUP BY ALL
 """)
+
+PUBLISH_PAGE_VIEW_FACT = _with_chain("SELECT time_id, location_id, source_id, device_id, topic_id, 1 AS pv FROM fact")
+
+PUBLISH_VISIT_LENGTHS = f"SELECT sessionid, visit_no, step_length, time_length FROM ({VISIT_METRICS})"
+
+PUBLISH_DIMENSIONS = _with_chain("""
+SELECT dimension, id, label, NULL AS year, NULL AS month, NULL AS day, NULL AS hour FROM entries
+UNION ALL SELECT 'time', id, NULL, year, month, day, hour FROM time_dim
+""")
+
+VISIT_METRICS_BY_DIMENSION = _with_chain("""
+, keys AS (
+    SELECT file_name, line_no, unnest([{'dimension': 'device', 'id': device_id}, {'dimension': 'topic', 'id': topic_id},
+        {'dimension': 'location', 'id': location_id}, {'dimension': 'source', 'id': source_id}], recursive := true) FROM fact
+),
+first_keys AS (
+    SELECT v.sessionid, v.visit_no, k.dimension, min(k.id) AS id, any_value(v.step_length) AS steps, any_value(v.duration_ms) AS ms
+    FROM visits v JOIN sessionized s ON s.sessionid = v.sessionid AND s.visit_no = v.visit_no AND s.time = v.start_time
+    JOIN keys k USING (file_name, line_no) GROUP BY ALL
+)
+SELECT dimension, label, count(*) AS visits, avg(steps) AS avg_steps, avg(ms) AS avg_duration_ms
+FROM first_keys JOIN entries USING (dimension, id) GROUP BY dimension, label
+""")
