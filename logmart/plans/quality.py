@@ -13,6 +13,7 @@ from logmart.operators.models import MONITOR_DEVICE
 from logmart.operators.outages import failure_runs
 from logmart.plans.jobs import ingest, warehouse
 from logmart.plans.layers import Warehouse
+from logmart.sources.landing import mark_repeated
 from logmart.sources.tables import read_table, write_table
 
 _FILE_HOUR = r"access-([0-9]{10})\.log$"
@@ -31,7 +32,8 @@ def file_hour(file_name) -> F.Column:
 
 def redelivered_lines(spark: SparkSession, source: str) -> DataFrame:
     """Line positions landed more than once: copies, first and last arrival, batches, same text."""
-    landed = Warehouse(spark, source).landed()
+    # Only lines that may have copies are shuffled.
+    landed = mark_repeated(Warehouse(spark, source).landed()).where("_repeated")
     texts = F.countDistinct("line") + F.max(F.col("line").isNull().cast("int"))
     return (
         landed.groupBy("file_name", "line_no")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from logmart.plans import recovery
 from logmart.plans.jobs import enrich
 from logmart.plans.layers import Warehouse
-from logmart.sources.landing import LANDED_SCHEMA, distinct_positions, land_log_files, number_lines, read_landed
+from logmart.plans.quality import redelivered_lines
+from logmart.sources.landing import LANDED_SCHEMA, distinct_positions, land_log_files, mark_repeated, number_lines, read_landed
 from logmart.sources.tables import read_table
 
 
@@ -75,3 +76,11 @@ def test_recovered_lines_join_the_stored_days_once(spark, data_root, scratch):
     assert stored.count() == before + len(first) == stored.select("file_name", "line_no").distinct().count()
     assert read_table(spark, wh.out("quarantine_time")).count() == unreadable - len(first)
     assert stored.join(wh.detail().select("file_name", "line_no"), ["file_name", "line_no"], "left_anti").where(F.col("time_raw").startswith("2024")).count() == 0
+
+
+def test_lines_without_copies_are_not_shuffled_to_find_copies(spark, scratch):
+    landed = spark.range(20_000).selectExpr("1L AS batch_id", "'f' AS file_name", "id AS line_no", "timestamp'2024-03-01' AS received_at", "'x' AS line")
+    landed.union(landed.where("line_no < 10")).write.parquet(scratch + "/access_log.parquet")
+    marked = mark_repeated(read_landed(spark, scratch + "/access_log.parquet")).where("_repeated")
+    assert 20 <= marked.count() < 60
+    assert sorted((r.line_no, r.copies) for r in redelivered_lines(spark, scratch).collect()) == [(n, 2) for n in range(10)]
