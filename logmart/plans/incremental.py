@@ -19,6 +19,7 @@ from logmart.functions.referers import referer_source_id
 from logmart.operators import dimensions as dims
 from logmart.session import path_exists, work_folder
 from logmart.plans.layers import FACT_COLUMNS, Warehouse
+from logmart.sources.landing import without_positions
 from logmart.sources.tables import DAY_PARTITIONS, read_table
 
 PROGRESS_SCHEMA = T.StructType([T.StructField("last_batch", T.LongType()), T.StructField("step", T.LongType())])
@@ -119,15 +120,14 @@ class IncrementalFact:
             landed = landed.where(F.col("batch_id") > F.lit(last))
         step_folder = f"{self.folder}/steps/{attempt}"
         wh = Warehouse(self.spark, self.source, step_folder, landed=landed)
-        here = wh.lines().select("file_name", "line_no", file_day(F.col("file_name")).alias("file_day"))
-        # Calendar days of the files in this step: a short list that prunes the position table.
-        days = [r[0] for r in here.select("file_day").distinct().collect()]
+        day = file_day(F.col("file_name"))
         earlier = self._table("seen", SEEN_SCHEMA)
-        fresh = here
         if earlier is not None:
-            fresh = here.join(earlier.where(F.col("file_day").isin(days)).select("file_name", "line_no"),
-                              ["file_name", "line_no"], "left_anti")
-        clean = wh.clean().join(fresh.select("file_name", "line_no"), ["file_name", "line_no"], "left_semi")
+            # Calendar days of the files in this step: a short list that prunes the position table.
+            days = [r[0] for r in landed.select(day).distinct().collect()]
+            wh.use("positions", without_positions(wh.positions(), earlier.where(F.col("file_day").isin(days))))
+        fresh = wh.lines().select("file_name", "line_no", day.alias("file_day"))
+        clean = wh.clean()
         times = self._extend_time_dimension(clean, attempt)
         keyed = dims.resolve_keys(clean, wh.dimension_entries(), times)
         new_rows = keyed.select(
