@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from logmart.plans import incremental, jobs, publish
 from logmart.plans.layers import FACT_COLUMNS, Warehouse
-from logmart.sources.tables import Serving, read_table, write_days
+from logmart.sources.tables import Serving, export_csv, read_table, write_days
 
 
 def test_write_days_replaces_only_present_days(spark, scratch):
@@ -31,6 +31,23 @@ def test_star_fact_csv_and_rerun(spark, small, scratch):
     assert sorted(again.collect()) == first_rows
 
 
+def test_one_csv_file_is_written_by_many_tasks(spark, scratch):
+    rows = spark.range(0, 10_000, numPartitions=7).selectExpr("id", "concat('a \"quoted\", text ', id) AS text", "if(id % 3 = 0, null, 'ä') AS note")
+    context = spark.sparkContext
+    for _ in range(2):  # the second export replaces the first
+        context.setJobGroup("export", "one file")
+        export_csv(rows, f"{scratch}/csv")
+        context.setJobGroup("other", "checks")
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("export") for s in tracker.getJobInfo(job).stageIds]
+    assert sum(s.numTasks == 7 for s in stages) == 4  # parts, then their places in the file; twice
+    (file,) = glob.glob(f"{scratch}/csv/*.csv")
+    with open(file, encoding="utf-8") as handle:
+        assert handle.readline() == "id,text,note\n"
+    assert glob.glob(f"{scratch}/csv-*") == []
+    assert sorted(spark.read.csv(f"{scratch}/csv", header=True, schema=rows.schema, escape="\\").collect()) == sorted(rows.collect())
+
+
 def test_jobs_return_only_their_own_days(spark, small, scratch):
     folder = f"{scratch}/w"
     jobs.enrich(Warehouse(spark, small, folder))
