@@ -133,6 +133,7 @@ def visit_metrics_by_dimension(spark: SparkSession, source: str) -> DataFrame:
     sessionized directly, so keys and visit metrics come from one aggregation.
     """
     wh = warehouse(spark, source, "visit_metrics_by_dimension")
+    folder = work_folder(spark, "visit_metrics_by_dimension")
     keys = {"device": "device_id", "topic": "topic_id", "location": "location_id", "source": "source_id"}
     hits = sessionize(wh.fact())
     per_visit = hits.groupBy("sessionid", "visit_no").agg(
@@ -140,6 +141,9 @@ def visit_metrics_by_dimension(spark: SparkSession, source: str) -> DataFrame:
         (F.unix_millis(F.max("time")) - F.unix_millis(F.min("time"))).alias("duration_ms"),
         *[F.min_by(F.col(k), F.struct(F.col("time"), F.col(k).isNull(), F.col(k))).alias(k) for k in keys.values()],
     )
+    # Stored once, as four reports read it.
+    write_table(per_visit, folder)
+    per_visit = read_table(spark, folder)
     entries = wh.dimension_entries()
     out = None
     for dim, key in keys.items():

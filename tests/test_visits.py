@@ -6,6 +6,8 @@ import random
 import pytest
 
 from logmart.operators.visits import consecutive_pairs, drop_last_visit, sessionize, visit_metrics
+from logmart.plans import models
+from logmart.plans import visits as visit_reports
 
 BASE = datetime.datetime(2024, 3, 1, 10, 0, 0)
 
@@ -115,3 +117,9 @@ def test_section_associations_match_counted_sets(spark, small):
     }
     got = {(r.given, r.section): r.set_visits for r in plans.section_associations(spark, small).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("report", [visit_reports.visit_metrics_by_dimension, models.visit_clusters])
+def test_reports_that_read_visits_often_build_them_once(spark, small, report):
+    # Visits come from windows over hits; a report that reads stored visits has none.
+    assert "Window" not in report(spark, small)._jdf.queryExecution().optimizedPlan().toString()
