@@ -23,7 +23,7 @@ from logmart.plans.incremental import file_day
 from logmart.plans.layers import CALENDAR, PARSED_COLUMNS, POSITION, Warehouse
 from logmart.plans.visit_store import VisitStore
 from logmart.session import path_exists
-from logmart.sources.landing import LANDED_SCHEMA, distinct_positions
+from logmart.sources.landing import LANDED_SCHEMA, distinct_positions, without_positions
 
 STREAM_DETAIL_COLUMNS = [
     "file_name", "line_no", "ip", "sessionid", "time", "request", "status", "referer", "user_agent", "district",
@@ -58,8 +58,7 @@ class StreamJobs:
         if path_exists(self.spark, path):
             days = [r.file_day for r in batch.select(file_day(F.col("file_name")).alias("file_day")).distinct().collect()]
             seen = batch.sparkSession.read.parquet(path).select(*POSITION, F.col("file_day").cast("string"), "epoch")
-            seen = seen.where(F.col("file_day").isin(days) & (F.col("epoch") < epoch))
-            first = first.join(seen, ["file_day", *POSITION], "left_anti")
+            first = without_positions(first, seen.where(F.col("file_day").isin(days) & (F.col("epoch") < epoch)))
         lines = add_hit_time(parse_lines(first)).withColumn("epoch", F.lit(epoch).cast("long"))
         lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_day", "epoch").parquet(path)
         return self.spark.read.schema(lines.schema).parquet(path).where(F.col("epoch") == epoch)
