@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from logmart.operators.dimensions import label_dimension
 from logmart.operators.enrich import classify_topic
+from logmart.operators.marks import with_keys, with_mark, without_keys
 from logmart.plans.jobs import enrich, ingest, store_fact
 from logmart.plans.layers import CLEAN_COLUMNS, DETAIL_COLUMNS, FACT_COLUMNS, POSITION, Warehouse
-from logmart.sources.tables import DAY_PARTITIONS, read_table, rewrite_days, staged, write_days, write_table
+from logmart.sources.tables import DAY_PARTITIONS, read_table, rewrite_days, same_days, staged, write_days, write_table
 
 # Layers that are stored by day, with their columns.
 DAILY_LAYERS = {"detail": DETAIL_COLUMNS, "clean": CLEAN_COLUMNS, "fact": FACT_COLUMNS}
@@ -84,16 +85,19 @@ def restate_sections(wh: Warehouse, rules: DataFrame) -> DataFrame:
     The fact is restated first: if a run is lost, the clean detail still shows what moved, and the next run completes it.
     """
     clean, fact = stored_days(wh, "clean"), stored_days(wh, "fact")
-    moved = classify_topic(clean.withColumnRenamed("topic", "old_topic"), rules).where("topic <> old_topic").select(
-        *POSITION, *DAY_PARTITIONS, "old_topic", F.col("topic").alias("new_topic"))
+    sorted_anew = classify_topic(clean.withColumnRenamed("topic", "old_topic"), rules)
     path = wh.out("moved_hits")
-    write_table(moved, path)
-    moved = read_table(wh.spark, path)
+    write_table(sorted_anew.where("topic <> old_topic").select(
+        *POSITION, *DAY_PARTITIONS, "old_topic", F.col("topic").alias("new_topic")), path)
+    moved = read_table(wh.spark, path, clean.select(*POSITION, *DAY_PARTITIONS, F.col("topic").alias("old_topic"), F.col("topic").alias("new_topic")).schema)
     days = moved.select(*DAY_PARTITIONS).distinct()
     ids = label_dimension(wh.dimension_entries(), "topic").select(F.col("id").alias("new_id"), F.col("label").alias("new_topic"))
-    keyed = moved.join(ids, "new_topic", "left").select(*POSITION, *DAY_PARTITIONS, "new_topic", "new_id")
-    for layer, stored, column, value in (("fact", fact, "topic_id", "new_id"), ("clean", clean, "topic", "new_topic")):
-        rows = stored.join(days, DAY_PARTITIONS, "left_semi").join(keyed, [*DAY_PARTITIONS, *POSITION], "left")
-        changed = F.when(F.col("new_topic").isNotNull(), F.col(value)).otherwise(F.col(column))
-        rewrite_days(rows.withColumn(column, changed).select(*stored.columns), wh.out(layer), days)
+    # Only hits that may have moved are joined with their new section.
+    checked = with_mark(same_days(fact, days, fact.columns), "_moved", POSITION, moved.select(F.xxhash64(*POSITION).alias("hash")))
+    keyed = moved.join(ids, "new_topic", "left").select(*POSITION, "new_topic", "new_id").hint("merge")
+    topic_id = F.when(F.col("new_topic").isNotNull(), F.col("new_id")).otherwise(F.col("topic_id"))
+    restated = checked.where("_moved").join(keyed, POSITION, "left").withColumn("topic_id", topic_id)
+    rewrite_days(checked.where("not _moved").select(*fact.columns).union(restated.select(*fact.columns)), wh.out("fact"), days)
+    topic = F.when(F.col("topic") != F.col("old_topic"), F.col("topic")).otherwise(F.col("old_topic"))
+    rewrite_days(same_days(sorted_anew.withColumn("topic", topic), days, clean.columns), wh.out("clean"), days)
     return moved.groupBy(_date().alias("date"), "old_topic", "new_topic").agg(F.count(F.lit(1)).alias("hits"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from logmart.plans import incremental, jobs, publish
 from logmart.plans.layers import FACT_COLUMNS, Warehouse
-from logmart.sources.tables import Serving, export_csv, read_table, write_days
+from logmart.sources.tables import Serving, export_csv, read_table, rewrite_days, write_days
 
 
 def test_write_days_replaces_only_present_days(spark, scratch):
@@ -127,3 +127,19 @@ def test_resume_loads_each_position_once(spark, small, scratch):
     hours = loader.time_dimension()
     assert hours.count() == hours.select("year", "month", "day", "hour").distinct().count()
     assert hours.select("id").distinct().count() == hours.count()
+
+
+def test_days_are_written_where_their_rows_are(spark, scratch):
+    path = f"{scratch}/days"
+    rows = spark.range(0, 400, 1, 4).selectExpr("'2024' AS year", "'03' AS month", "lpad(id % 2 + 1, 2, '0') AS day", "id")
+    write_days(rows, path)
+    files = spark.read.parquet(path).groupBy(F.input_file_name()).agg(F.min("id").alias("low"), F.max("id").alias("high")).collect()
+    assert len(files) == 8 and all(r.low // 100 == r.high // 100 for r in files)
+
+
+def test_a_table_is_rewritten_from_itself_without_a_copy(spark, scratch):
+    rows = spark.createDataFrame([("2024", "03", day, n) for day, n in (("01", 1), ("01", 2), ("02", 3), ("03", 4))], "year string, month string, day string, n int")
+    write_days(rows, f"{scratch}/t/days")
+    stored = read_table(spark, f"{scratch}/t/days", rows.schema)
+    rewrite_days(stored.where("n = 2"), f"{scratch}/t/days", rows.where("day < '03'"))
+    assert sorted(r.n for r in read_table(spark, f"{scratch}/t/days", rows.schema).collect()) == [2, 4]
