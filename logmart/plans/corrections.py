@@ -52,28 +52,33 @@ def erase_visitors(wh: Warehouse, requests: DataFrame) -> DataFrame:
     The landed log itself, and working copies that jobs derive from it, are not touched: erase there first,
     and later runs build their copies anew.
     """
-    wanted = requests.where("sessionid is not null").select("sessionid").distinct()
+    wanted = requests.where("sessionid is not null").select("sessionid").distinct().cache()
     pieces = F.explode(F.split("line", r"\s+")).alias("sessionid")
     counts = []
     for layer in ("parsed", "quarantine"):
         stored = read_table(wh.spark, wh.out(layer))
-        named = stored.select(*POSITION, pieces if layer == "quarantine" else "sessionid")
-        gone = named.join(wanted, "sessionid", "left_semi").select(*POSITION).distinct()
-        before, erased = stored.count(), gone.count()
-        if erased:
-            with staged(stored.join(gone, POSITION, "left_anti").select(*stored.columns), wh.out(layer)) as kept:
+        if layer == "quarantine":
+            gone = with_keys(stored.select(*POSITION, pieces), wanted, ["sessionid"]).select(*POSITION).distinct()
+            kept = without_keys(stored, gone, POSITION)
+        else:
+            gone = with_keys(stored.select("sessionid"), wanted, ["sessionid"])
+            kept = without_keys(stored, wanted, ["sessionid"])
+        before = stored.count()
+        if not gone.isEmpty():
+            with staged(kept, wh.out(layer)) as kept:
                 write_table(kept, wh.out(layer))
         counts.append((layer, None, before, read_table(wh.spark, wh.out(layer)).count()))
     for layer in DAILY_LAYERS:
         stored = stored_days(wh, layer)
         before = {r["date"]: r["count"] for r in stored.groupBy(_date().alias("date")).count().collect()}
-        days = stored.join(wanted, "sessionid", "left_semi").select(*DAY_PARTITIONS).distinct().cache()
-        if days.count():
-            kept = stored.join(days, DAY_PARTITIONS, "left_semi").join(wanted, "sessionid", "left_anti")
-            rewrite_days(kept.select(*stored.columns), wh.out(layer), days)
-        days.unpersist()
+        # One row per calendar day at most, kept apart from the table that is about to change.
+        found = with_keys(stored.select("sessionid", *DAY_PARTITIONS), wanted, ["sessionid"]).select(*DAY_PARTITIONS).distinct().collect()
+        if found:
+            days = wh.spark.createDataFrame(found, stored.select(*DAY_PARTITIONS).schema)
+            rewrite_days(without_keys(same_days(stored, days, stored.columns), wanted, ["sessionid"]), wh.out(layer), days)
         left = {r["date"]: r["count"] for r in stored_days(wh, layer).groupBy(_date().alias("date")).count().collect()}
         counts += [(layer, date, n, left.get(date, 0)) for date, n in before.items()]
+    wanted.unpersist()
     return wh.spark.createDataFrame([(layer, date, n - left, left) for layer, date, n, left in counts],
                                     "layer string, date date, erased_rows bigint, left_rows bigint")
 
