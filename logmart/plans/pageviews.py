@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logmart.functions.times import utc_date
@@ -218,24 +218,38 @@ def weekly_visitor_retention(spark: SparkSession, source: str) -> DataFrame:
     return active.withColumn("cohort_size", size).withColumn("retention", F.col("visitors") / F.col("cohort_size"))
 
 
-def daily_page_view_cube(spark: SparkSession, source: str) -> DataFrame:
-    """Views and distinct visitors per date for all 16 combinations of the four label dimensions.
+def cube_by_date(hits: DataFrame) -> DataFrame:
+    """Views and distinct visitors per date for all 16 combinations of the labels of ``hits`` (``date, sessionid`` and ``CUBE``).
 
-    Hits are first folded to one row per date, keys and visitor; only those rows
-    are repeated for the combinations.  The cube is stored by date.
+    A visitor's hits of a date are gathered in one row, which lists each cell of the cube that they touch
+    once.  So visitors are counted like views, and no task holds the visitors of a cell.
     """
+    subsets = [[d for d in CUBE if d in chosen] for n in range(len(CUBE) + 1) for chosen in combinations(CUBE, n)]
+
+    def cell(keys: Column, subset: list[str]) -> Column:
+        """A cell as text, which unlike a structure is quickly compared; null labels are left out."""
+        return F.to_json(F.struct(F.lit(",".join(subset)).alias("dims"), *[keys[d].alias(d) for d in subset]))
+
+    def touched(subset: list[str]) -> Column:
+        return F.array_distinct(F.transform("keys", lambda keys: cell(keys, subset)))
+
+    views = hits.groupBy("date", *CUBE).agg(F.count(F.lit(1)).alias("views")).select(
+        "date", F.explode(F.array(*[cell(F.struct(*CUBE), subset) for subset in subsets])).alias("cell"), "views", F.lit(0).alias("visitors"))
+    visitors = hits.where("sessionid <> '-'").select("date", "sessionid", F.struct(*CUBE).alias("keys")).repartition("date", "sessionid").groupBy(
+        "date", "sessionid").agg(F.collect_set("keys").alias("keys"))
+    cells = F.explode(F.flatten(F.array(*map(touched, subsets)))).alias("cell")
+    counted = views.unionByName(visitors.select("date", cells, F.lit(0).alias("views"), F.lit(1).alias("visitors")))
+    return counted.groupBy("date", "cell").agg(F.sum("views").alias("views"), F.sum("visitors").alias("visitors")).withColumn(
+        "cell", F.from_json("cell", ", ".join(f"{c} string" for c in ["dims", *CUBE]))).select("date", "cell.*", "views", "visitors")
+
+
+def daily_page_view_cube(spark: SparkSession, source: str) -> DataFrame:
+    """Views and distinct visitors per date for all 16 combinations of the four label dimensions, stored by date."""
     wh = warehouse(spark, source, "daily_page_view_cube")
-    folded = wh.fact().groupBy("date", *[f"{d}_id" for d in CUBE], "sessionid").agg(F.count(F.lit(1)).alias("n"))
+    hits = wh.fact().select("date", "sessionid", *[f"{d}_id" for d in CUBE])
     for dimension in CUBE:
         labels = label_dimension(wh.dimension_entries(), dimension)
-        folded = folded.join(labels.select(F.col("id").alias(f"{dimension}_id"), F.col("label").alias(dimension)),
-                             f"{dimension}_id", "left")
-    subsets = [[d for d in CUBE if d in chosen] for n in range(len(CUBE) + 1) for chosen in combinations(CUBE, n)]
-    known = F.when(F.col("sessionid") != "-", F.col("sessionid"))
-    cube = folded.groupingSets([[F.col(c) for c in ["date", *subset]] for subset in subsets], "date", *CUBE).agg(
-        F.concat_ws(",", *[F.when(F.grouping(d) == 0, F.lit(d)) for d in CUBE]).alias("dims"),
-        F.sum("n").alias("views"), F.countDistinct(known).alias("visitors"))
-    columns = ["date", "dims", *CUBE, "views", "visitors"]
-    cube.select(*columns).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
-        "date").parquet(wh.out("cube"))
-    return read_table(spark, wh.out("cube"), cube.select(*columns).schema).select(*columns)
+        hits = hits.join(labels.select(F.col("id").alias(f"{dimension}_id"), F.col("label").alias(dimension)), f"{dimension}_id", "left")
+    cube = cube_by_date(hits)
+    cube.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("date").parquet(wh.out("cube"))
+    return read_table(spark, wh.out("cube"), cube.schema).select(*cube.columns)

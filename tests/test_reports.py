@@ -4,6 +4,9 @@ import datetime
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from logmart.plans.pageviews import cube_by_date
 from logmart.operators.visits import peak_concurrency
 from logmart.plans.quality import MalformedLine, broken_links, ingest_or_abort
 from logmart.plans.layers import Warehouse
@@ -75,3 +78,14 @@ def test_every_format_keeps_every_text(spark, scratch, format):
     assert save_as(df, name, scratch, "orc" if format != "orc" else "json").schema == df.schema
     with pytest.raises(ValueError):
         save_as(df, name, scratch, "xml")
+
+
+def test_cube_counts_visitors_without_holding_them(spark):
+    hits = spark.createDataFrame([("a", "d", None, "x", "s"), ("a", "d", None, "y", "s"), ("b", "d", "t", "x", "s"), ("-", "d", "t", "x", "s")],
+                                 "sessionid string, device string, topic string, location string, source string").withColumn("date", F.lit("2024-03-01").cast("date"))
+    cube = cube_by_date(hits)
+    found = {(r.dims, r.device, r.topic, r.location, r.source): (r.views, r.visitors) for r in cube.collect()}
+    assert found["", None, None, None, None] == (4, 2)
+    assert found["topic", None, None, None, None] == (2, 1) and found["topic", None, "t", None, None] == (2, 1)
+    assert found["device,location", "d", None, "x", None] == (3, 2)
+    assert len({key[0] for key in found}) == 16
