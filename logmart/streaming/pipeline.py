@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from logmart.functions.times import utc_hour_start
 from logmart.operators.dimensions import label_dimension
 from logmart.operators.enrich import classify_device_with, classify_topic
-from logmart.operators.parse import add_hit_time, parse_lines, rejected
+from logmart.operators.parse import add_hit_time, parse_lines, rejected, without_parsed_text
 from logmart.operators.visits import VISIT_GAP_MS
 from logmart.plans.incremental import file_day
 from logmart.plans.layers import CALENDAR, PARSED_COLUMNS, POSITION, Warehouse
@@ -30,6 +30,8 @@ STREAM_DETAIL_COLUMNS = [
     "source", "year", "month", "day",
 ]
 
+# Files that a task writing new lines holds open; it sorts only the lines of further days.
+OPEN_DAYS = 64
 
 Handler = Callable[[DataFrame, int], None]
 
@@ -59,7 +61,9 @@ class StreamJobs:
             days = [r.file_day for r in batch.select(file_day(F.col("file_name")).alias("file_day")).distinct().collect()]
             seen = batch.sparkSession.read.parquet(path).select(*POSITION, F.col("file_day").cast("string"), "epoch")
             first = without_positions(first, seen.where(F.col("file_day").isin(days) & (F.col("epoch") < epoch)))
-        lines = add_hit_time(parse_lines(first)).withColumn("epoch", F.lit(epoch).cast("long"))
+        # Written to all file days at once: sorting whole lines by day first would take a task gigabytes.
+        batch.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", OPEN_DAYS)
+        lines = without_parsed_text(add_hit_time(parse_lines(first))).withColumn("epoch", F.lit(epoch).cast("long"))
         lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_day", "epoch").parquet(path)
         return self.spark.read.schema(lines.schema).parquet(path).where(F.col("epoch") == epoch)
 

@@ -62,3 +62,6 @@ def test_stream_hourly_counts(spark, small, scratch):
     jobs.hourly_views()
     expected = Warehouse(spark, small).clean().groupBy(F.date_trunc("hour", "time").alias("window_start")).count()
     assert sorted(map(tuple, jobs.hourly_result().collect())) == sorted(map(tuple, expected.collect()))
+    # Lines that parsed are not stored a second time as text.
+    stored = spark.read.parquet(f"{scratch}/out/hourly_views/lines")
+    assert stored.where("layout_ok and time is not null and line is not null").count() == 0
