@@ -23,7 +23,7 @@ from logmart.plans.incremental import file_day
 from logmart.plans.layers import CALENDAR, PARSED_COLUMNS, POSITION, Warehouse
 from logmart.plans.visit_store import VisitStore
 from logmart.session import path_exists
-from logmart.sources.landing import LANDED_SCHEMA, distinct_positions, without_positions
+from logmart.sources.landing import LANDED_SCHEMA, distinct_positions
 
 STREAM_DETAIL_COLUMNS = [
     "file_name", "line_no", "ip", "sessionid", "time", "request", "status", "referer", "user_agent", "district",
@@ -56,11 +56,12 @@ class StreamJobs:
 
         Copies of a position share its file, so only positions of the same file days are compared.
         """
-        first = distinct_positions(batch).withColumn("file_day", file_day(F.col("file_name")))
+        seen = None
         if path_exists(self.spark, path):
             days = [r.file_day for r in batch.select(file_day(F.col("file_name")).alias("file_day")).distinct().collect()]
             seen = batch.sparkSession.read.parquet(path).select(*POSITION, F.col("file_day").cast("string"), "epoch")
-            first = without_positions(first, seen.where(F.col("file_day").isin(days) & (F.col("epoch") < epoch)))
+            seen = seen.where(F.col("file_day").isin(days) & (F.col("epoch") < epoch))
+        first = distinct_positions(batch, seen=seen).withColumn("file_day", file_day(F.col("file_name")))
         # Written to all file days at once: sorting whole lines by day first would take a task gigabytes.
         batch.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", OPEN_DAYS)
         lines = without_parsed_text(add_hit_time(parse_lines(first))).withColumn("epoch", F.lit(epoch).cast("long"))

@@ -84,3 +84,12 @@ def test_lines_without_copies_are_not_shuffled_to_find_copies(spark, scratch):
     marked = mark_repeated(read_landed(spark, scratch + "/access_log.parquet")).where("_repeated")
     assert 20 <= marked.count() < 60
     assert sorted((r.line_no, r.copies) for r in redelivered_lines(spark, scratch).collect()) == [(n, 2) for n in range(10)]
+
+
+def test_new_lines_are_not_shuffled_to_leave_out_earlier_ones(spark, scratch):
+    lines = spark.range(20_000).selectExpr("1L AS batch_id", "'f' AS file_name", "id AS line_no", "timestamp'2024-03-01' AS received_at", "'x' AS line")
+    lines.where("line_no >= 5000").union(lines.where("line_no between 5000 and 5009")).write.parquet(scratch + "/log")
+    landed, seen = read_landed(spark, scratch + "/log"), lines.where("line_no < 5020").select("line_no", "file_name")
+    assert 30 <= mark_repeated(landed, seen=seen).where("_repeated").count() < 90
+    for bits in (1 << 26, 8):
+        assert sorted(r.line_no for r in distinct_positions(landed, bits, seen).collect()) == list(range(5020, 20_000))
