@@ -1,6 +1,7 @@
 """Landing: one row per position without moving other lines, and line numbers of files read in parts."""
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -93,3 +94,13 @@ def test_new_lines_are_not_shuffled_to_leave_out_earlier_ones(spark, scratch):
     assert 30 <= mark_repeated(landed, seen=seen).where("_repeated").count() < 90
     for bits in (1 << 26, 8):
         assert sorted(r.line_no for r in distinct_positions(landed, bits, seen).collect()) == list(range(5020, 20_000))
+
+
+def test_landed_lines_are_stored_small(spark, scratch):
+    # Made-up log text: long lines that differ in a number.
+    with open(f"{scratch}/a.log", "w", encoding="utf-8") as handle:
+        handle.writelines(f'10.0.0.{i * 7919 % 251} v{i * 104729 % 99991} "GET /page/{i * 31 % 977}" "Agent/{i % 13}.0 (made up)"\n' for i in range(20_000))
+    land_log_files(spark, f"{scratch}/a.log", f"{scratch}/table", 1)
+    read_landed(spark, f"{scratch}/table").write.option("compression", "snappy").parquet(f"{scratch}/plain")
+    size = {name: sum(f.stat().st_size for f in Path(scratch, name).glob("*.parquet")) for name in ("table", "plain")}
+    assert size["table"] < 0.8 * size["plain"]
